@@ -7,14 +7,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on.  Timestamps are kept as TIMESTAMP_NTZ
+# Settings every job relies on.  Jobs cast to TIMESTAMP_NTZ explicitly
 # (wall-clock values without a zone); AQE re-plans joins and splits skewed
 # shuffle partitions at run time.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.ui.enabled": "false",
 }
 
