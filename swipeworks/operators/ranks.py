@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipeworks.session import checkpoint_root
+
 DEFAULT_BUCKETS = 64
 
 
@@ -119,6 +121,11 @@ def spearman(df: DataFrame, target: str, features: list[str], method: str = "spe
                  F.col(target).cast("double").alias("y")) for c in features
     ])).alias("__p")).select("__p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
     joint = pairs.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    # The joint table is read four times below and is much smaller than
+    # its input; a reliable checkpoint computes the input plan once and
+    # keeps the later plans short.
+    checkpoint_root(df.sparkSession)
+    joint = joint.checkpoint(eager=True)
     if method == "spearman":
         xs = rank_offsets(joint.groupBy("feature", "x").agg(F.sum("w").alias("n")), ["feature"], "x")
         ys = rank_offsets(joint.groupBy("feature", "y").agg(F.sum("w").alias("n")), ["feature"], "y")
