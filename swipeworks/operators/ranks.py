@@ -152,7 +152,9 @@ def weighted_pearson(t: DataFrame, by: list[str], x: str, y: str, w: str) -> Dat
         F.sum(F.col(w) * dy * dy).alias("__syy"))
     den = F.sqrt(F.col("__sxx") * F.col("__syy"))
     rho = F.when((F.col("__sxx") > 0) & (F.col("__syy") > 0), F.col("__sxy") / den)
-    return agg.select(*by, "n", F.least(F.greatest(rho, F.lit(-1.0)), F.lit(1.0)).alias("rho"))
+    # Clip rounding noise only; greatest/least would turn a NULL into a bound.
+    clipped = F.when(rho > 1.0, F.lit(1.0)).when(rho < -1.0, F.lit(-1.0)).otherwise(rho)
+    return agg.select(*by, "n", clipped.alias("rho"))
 
 
 def bucket_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
