@@ -8,6 +8,8 @@ with the data) take a shuffle join, where AQE splits a hot key's partition.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ class Lookup:
         self.table = table.persist(StorageLevel.MEMORY_AND_DISK)
         self.rows = self.table.count()
         self.broadcast = self.rows <= max_broadcast_rows
+        # Release the cached rows once nothing refers to this lookup.
+        weakref.finalize(self, _unpersist, self.table)
 
     def attach(self, df: DataFrame, how: str = "left") -> DataFrame:
         return attach(df, self.table, self.keys, null_safe=self.null_safe,
@@ -35,6 +39,14 @@ class Lookup:
         self.table.unpersist()
 
 
+def _unpersist(table: DataFrame) -> None:
+    """Drop a cached lookup; the session may already be stopped at exit."""
+    try:
+        table.unpersist()
+    except Exception:
+        pass
+
+
 def attach(df: DataFrame, table: DataFrame, keys: list[str], null_safe: bool = False,
            broadcast: bool = False, how: str = "left") -> DataFrame:
     """Left-join ``table`` to ``df`` on ``keys``; the row count never changes.

@@ -73,6 +73,25 @@ def vectors(df: DataFrame, features: list[str], fill: float, keep: list[str]) ->
     return df.select(*[k for k in keep if k not in features], *filled)
 
 
+# Tree learning runs several Spark jobs per tree level; below this many rows
+# per partition the per-task overhead outweighs the parallel work.
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
+def sized_for_training(data: DataFrame) -> DataFrame:
+    """Persist training vectors in about one partition per 100k rows (never more than now)."""
+    cached = data.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    now = cached.rdd.getNumPartitions()
+    want = max(1, min(now, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+    if want == now:
+        return cached
+    sized = cached.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    cached.unpersist()
+    return sized
+
+
 class _TabularModel:
     task: str
     label: str
@@ -105,11 +124,22 @@ class _TabularModel:
         # rows; keep them for the duration of the fit.
         train = _prepared(train).persist(StorageLevel.MEMORY_AND_DISK)
         table = self.training_table(train)
+        data = self.training_vectors(table)
+        self.fit_learner(data)
+        data.unpersist()
+        train.unpersist()
+        return self
+
+    def training_vectors(self, table: DataFrame, features: list[str] | None = None) -> DataFrame:
+        """Persisted (label, feature...) rows sized for tree learning."""
         label = F.col(self.label).cast("double")
         if self.label_transform == "log1p":
             label = F.log1p(label)
-        data = vectors(table.withColumn("__label", label), self.features, self.fill, ["__label"])
-        data = data.where(F.col("__label").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        data = vectors(table.withColumn("__label", label), features or self.features, self.fill, ["__label"])
+        return sized_for_training(data.where(F.col("__label").isNotNull()))
+
+    def fit_learner(self, data: DataFrame) -> "_TabularModel":
+        """Fit only the Spark ML pipeline on prepared training vectors."""
         self.train_rows = data.count()
         pipeline = Pipeline(stages=[
             VectorAssembler(inputCols=self.features, outputCol="features", handleInvalid="keep"),
@@ -117,8 +147,6 @@ class _TabularModel:
         start = time.time()
         self.model = pipeline.fit(data)
         self.train_seconds = time.time() - start
-        data.unpersist()
-        train.unpersist()
         return self
 
     def _require(self):

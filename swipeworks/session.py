@@ -20,10 +20,17 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "swipeworks", extra: dict | None = None) -> SparkSession:
-    """Create (or return) a session with the library's defaults."""
+                  app_name: str = "swipeworks", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create (or return) a session with the library's defaults.
+
+    In local mode the driver JVM runs every task, so its heap is the only
+    memory setting that matters; it applies only when this call starts the
+    JVM.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
