@@ -9,6 +9,7 @@ with the data) take a shuffle join, where AQE splits a hot key's partition.
 from __future__ import annotations
 
 import weakref
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -39,6 +40,19 @@ class Lookup:
         self.table.unpersist()
 
 
+@contextmanager
+def kept(df: DataFrame):
+    """Cache ``df`` while the block runs, unless the caller already cached it."""
+    if df.is_cached:
+        yield df
+        return
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _unpersist(table: DataFrame) -> None:
     """Drop a cached lookup; the session may already be stopped at exit."""
     try:

@@ -2,12 +2,11 @@
 
 The building block is a *value-count table*: one row per (group, distinct
 value) with the number of rows holding it.  Rank offsets ("rows holding a
-smaller value") are computed per group by splitting the value range into
-buckets at approximate quantiles of the distinct values, taking a running
-sum inside each bucket (a window partitioned by group and bucket) and adding
-the bucket's offset from a tiny per-bucket totals table.  A hot value is a
-single row of the value-count table, so skew in the data never reaches one
-task.
+smaller value") come from a running sum over that table.  When it is large
+it is range-partitioned into buckets of about a million distinct values; a
+window runs inside each bucket and a tiny per-bucket totals table supplies
+each bucket's offset.  A hot value is a single row of the value-count table,
+so skew in the data never reaches one task.
 
 From the offsets follow exact interpolated quantiles (pandas' default
 "linear" method) and average ranks for Spearman correlation.
@@ -15,12 +14,30 @@ From the offsets follow exact interpolated quantiles (pandas' default
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipeworks.session import checkpoint_root
 
-DEFAULT_BUCKETS = 64
+# Distinct values per range bucket when ranking, and the most buckets used.
+DISTINCT_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 16384
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for compact intermediate tables that later steps read several
+    times: the plan above them runs once, lineage is cut, and the files
+    survive the loss of an executor.  The temporary cache only feeds the
+    checkpoint write.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done
 
 
 def long_form(df: DataFrame, columns: list[str], value_type: str = "double",
@@ -32,30 +49,31 @@ def long_form(df: DataFrame, columns: list[str], value_type: str = "double",
     return stacked.where(F.col(value).isNotNull())
 
 
-def rank_offsets(counts: DataFrame, by: list[str], value: str = "v", weight: str = "n",
-                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def rank_offsets(counts: DataFrame, by: list[str], value: str = "v", weight: str = "n") -> DataFrame:
     """Add ``before``: the total weight of smaller values in the same group.
 
     ``counts`` holds one row per (by..., value) with a positive ``weight``.
+    It is materialised once; the number of range buckets follows from its
+    size (about ``DISTINCT_PER_BUCKET`` distinct values each), so a small
+    table takes one window per group and a large one never puts more than
+    a bucket's worth of values in one task.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    if by:
-        bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 1000).alias("__bounds"))
-        keyed = counts.join(bounds, by)
-    else:
-        # One group: its bucket bounds are a fixed-size list of literals.
-        edges = counts.agg(F.percentile_approx(value, probs, 1000)).first()[0] or []
-        keyed = counts.withColumn("__bounds", F.array(*[F.lit(float(e)) for e in edges])
-                                  if edges else F.array().cast("array<double>"))
-    keyed = keyed.withColumn(
-        "__bucket", F.size(F.filter(F.array_distinct("__bounds"), lambda x: x < F.col(value))))
-    keyed = keyed.drop("__bounds")
-    totals = keyed.groupBy(*by, "__bucket").agg(F.sum(weight).alias("__bn"))
+    counts = materialize(counts)
+    total = counts.count()
+    buckets = max(1, min(MAX_BUCKETS, -(-total // DISTINCT_PER_BUCKET)))
+    if buckets == 1:
+        w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.withColumn("before", F.coalesce(F.sum(weight).over(w), F.lit(0)))
+    # Range partitions are ordered by (group, value); once materialised the
+    # bucket ids are fixed, and within a group they rise with the value.
+    ranged = materialize(counts.repartitionByRange(buckets, *by, value)
+                         .withColumn("__bucket", F.spark_partition_id()))
+    totals = ranged.groupBy(*by, "__bucket").agg(F.sum(weight).alias("__bn"))
     wt = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*by, "__bucket", F.coalesce(F.sum("__bn").over(wt), F.lit(0)).alias("__boff"))
     wi = (Window.partitionBy(*by, "__bucket").orderBy(value)
           .rowsBetween(Window.unboundedPreceding, -1))
-    keyed = keyed.withColumn("__inb", F.coalesce(F.sum(weight).over(wi), F.lit(0)))
+    keyed = ranged.withColumn("__inb", F.coalesce(F.sum(weight).over(wi), F.lit(0)))
     out = keyed.join(totals, [*by, "__bucket"])
     return out.withColumn("before", F.col("__boff") + F.col("__inb")).drop("__boff", "__inb", "__bucket")
 
@@ -68,7 +86,7 @@ def exact_quantiles(long_df: DataFrame, probs: list[float], by: list[str],
     at the floor position plus the fraction times the gap to the value at
     the ceiling position.
     """
-    counts = long_df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(long_df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n")))
     ranked = rank_offsets(counts, by, value)
     sizes = counts.groupBy(*by).agg(F.sum("n").alias("__total"))
     targets = sizes.select(*by, "__total", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
@@ -77,14 +95,14 @@ def exact_quantiles(long_df: DataFrame, probs: list[float], by: list[str],
                              F.ceil(pos).cast("bigint").alias("__hi"),
                              (pos - F.floor(pos)).alias("__frac"))
     # Each target position k matches the distinct value whose row span
-    # [before, before + n) contains it; the match is an equi-join on the
-    # group plus a range filter over that group's value-count rows.
+    # [before, before + n) contains it: an equi-join on the group against
+    # a handful of target rows, then a range filter.
     picks = targets.select(*by, "p", F.explode(F.array(
         F.struct(F.lit(0).alias("side"), F.col("__lo").alias("k")),
         F.struct(F.lit(1).alias("side"), F.col("__hi").alias("k")))).alias("__t"))
     picks = picks.select(*by, "p", "__t.side", "__t.k")
-    hit = picks.join(ranked, by).where((F.col("k") >= F.col("before")) &
-                                       (F.col("k") < F.col("before") + F.col("n")))
+    hit = ranked.join(F.broadcast(picks), by).where((F.col("k") >= F.col("before")) &
+                                                    (F.col("k") < F.col("before") + F.col("n")))
     vals = hit.groupBy(*by, "p").agg(
         F.max(F.when(F.col("side") == 0, F.col(value))).alias("__vlo"),
         F.max(F.when(F.col("side") == 1, F.col(value))).alias("__vhi"))
@@ -93,12 +111,13 @@ def exact_quantiles(long_df: DataFrame, probs: list[float], by: list[str],
                       .alias("q"))
 
 
-def describe(df: DataFrame, columns: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column."""
     long_df = long_form(df, columns)
     moments = long_df.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
+    long_df = materialize(long_df)
     qs = exact_quantiles(long_df, [0.25, 0.5, 0.75], ["column_name"])
     piv = qs.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(n)
@@ -122,10 +141,8 @@ def spearman(df: DataFrame, target: str, features: list[str], method: str = "spe
     ])).alias("__p")).select("__p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
     joint = pairs.groupBy("feature", "x", "y").agg(F.count(F.lit(1)).alias("w"))
     # The joint table is read four times below and is much smaller than
-    # its input; a reliable checkpoint computes the input plan once and
-    # keeps the later plans short.
-    checkpoint_root(df.sparkSession)
-    joint = joint.checkpoint(eager=True)
+    # its input: compute it once.
+    joint = materialize(joint)
     if method == "spearman":
         xs = rank_offsets(joint.groupBy("feature", "x").agg(F.sum("w").alias("n")), ["feature"], "x")
         ys = rank_offsets(joint.groupBy("feature", "y").agg(F.sum("w").alias("n")), ["feature"], "y")

@@ -16,6 +16,7 @@ from swipeworks.functions import demographics as D
 from swipeworks.functions import geo as G
 from swipeworks.functions import time as T
 from swipeworks.operators import encoders as E
+from swipeworks.operators.lookup import kept
 from swipeworks.operators.repair import REPAIR_KEYS
 from swipeworks.plans.common import test_rows, train_rows, with_times
 
@@ -52,7 +53,10 @@ class AmountFeatures:
     """Fit the 24 amount features; ``fit`` takes distinct typed training rows."""
 
     def fit(self, train: DataFrame) -> "FittedAmountFeatures":
-        train = _prepared(train)
+        with kept(_prepared(train)) as train:
+            return self._fit(train)
+
+    def _fit(self, train: DataFrame) -> "FittedAmountFeatures":
         return FittedAmountFeatures(
             imputer=E.MeanImputer().fit(train),
             epoch_median=E.EpochMedianImputer().fit(train, T.epoch_seconds("ts")),
@@ -112,7 +116,10 @@ class FraudFeatures:
     """Fit the 44 fraud features; ``fit`` takes distinct typed training rows."""
 
     def fit(self, train: DataFrame) -> "FittedFraudFeatures":
-        train = _prepared(train)
+        with kept(_prepared(train)) as train:
+            return self._fit(train)
+
+    def _fit(self, train: DataFrame) -> "FittedFraudFeatures":
         age_train = train.withColumn("age", D.age_days("dob_date", "ts"))
         return FittedFraudFeatures(
             age=E.MedianImputer("age", 40.0).fit(age_train),

@@ -19,6 +19,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipeworks.operators.lookup import kept
 from swipeworks.operators.repair import REPAIR_KEYS, repair_predictions
 from swipeworks.session import checkpoint_root
 from swipeworks.plans.feature_sets import (
@@ -122,12 +123,11 @@ class _TabularModel:
     def fit(self, train: DataFrame) -> "_TabularModel":
         # Feature fitting runs one aggregation per statistic over the same
         # rows; keep them for the duration of the fit.
-        train = _prepared(train).persist(StorageLevel.MEMORY_AND_DISK)
-        table = self.training_table(train)
-        data = self.training_vectors(table)
+        with kept(_prepared(train)) as train:
+            table = self.training_table(train)
+            data = self.training_vectors(table)
         self.fit_learner(data)
         data.unpersist()
-        train.unpersist()
         return self
 
     def training_vectors(self, table: DataFrame, features: list[str] | None = None) -> DataFrame:

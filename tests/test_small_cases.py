@@ -144,3 +144,31 @@ def test_describe_quartiles(spark):
     assert got["count"] == len(vals)
     for name, p in (("q25", 25), ("q50", 50), ("q75", 75)):
         assert got[name] == pytest.approx(float(np.percentile(vals, p)))
+
+
+def test_ranks_with_many_buckets(spark, monkeypatch):
+    import random
+
+    import numpy as np
+
+    from swipeworks.operators import ranks
+    monkeypatch.setattr(ranks, "DISTINCT_PER_BUCKET", 7)
+    rnd = random.Random(3)
+    xs = [float(rnd.randrange(0, 60)) for _ in range(300)]
+    ys = [float(rnd.randrange(0, 2)) for _ in range(300)]
+    df = spark.createDataFrame(list(zip(xs, ys)), "x double, y double")
+    got = describe(df, ["x", "y"]).collect()
+    for r in got:
+        vals = xs if r["column_name"] == "x" else ys
+        for name, p in (("q25", 25), ("q50", 50), ("q75", 75)):
+            assert r[name] == pytest.approx(float(np.percentile(vals, p)))
+
+    def avg_rank(v):
+        order = sorted(v)
+        first = {}
+        for i, x in enumerate(order):
+            first.setdefault(x, i)
+        return [first[x] + (order.count(x) + 1) / 2 for x in v]
+
+    rho = float(np.corrcoef(avg_rank(xs), avg_rank(ys))[0, 1])
+    assert spearman(df, "y", ["x"]).first()["rho"] == pytest.approx(rho)
