@@ -19,6 +19,7 @@ records).  This is an upsert without rewriting the table on every batch.
 
 from __future__ import annotations
 
+import bisect
 import os
 
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from swipeworks.functions.time import parse_ts
+from swipeworks.functions.time import epoch_seconds, parse_ts
 from swipeworks.session import local_path, path_exists, scratch_path
 from swipeworks.sources.transactions import FEED_COLUMNS, table_path
 
@@ -87,15 +88,11 @@ def _locations(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop redeliveries: the first delivery of each trans_num within the horizon.
-
-    Watermarks need a zoned timestamp; the arrival time is only compared
-    with itself, so reading the wall clock in the session zone is harmless.
-    """
-    return (stream.withColumn("__arrival", F.col("received_at").cast("timestamp_ltz"))
-            .withWatermark("__arrival", REDELIVERY_HORIZON)
-            .dropDuplicatesWithinWatermark(["trans_num"]))
+def first_in_batch(batch: DataFrame) -> DataFrame:
+    """The lowest-sequence delivery of each trans_num in a micro-batch."""
+    cols = [c for c in batch.columns if c != "trans_num"]
+    first = batch.groupBy("trans_num").agg(F.min_by(F.struct(*cols), F.col("delivery_seq")).alias("__r"))
+    return first.select("trans_num", "__r.*")
 
 
 # ------------------------------------------------------------------ dedup
@@ -200,10 +197,14 @@ def feed_outlier_flags(spark: SparkSession, data_dir: str, out_dir: str | None =
     global_z = GlobalZScore().fit(train)
     table, ckpt = _locations(spark, "feed-outliers", out_dir)
     stream = read_feed_stream(spark, feed_path or table_path(data_dir, "txn_feed"), max_files_per_trigger)
-    scored = global_z.transform(group_z.transform(first_deliveries(stream)))
-    scored = scored.select("trans_num", "amt_z_cat", "amt_outlier_cat", "amt_z", "amt_outlier")
     keyed = KeyedTable(table, ["trans_num"], keep="earliest")
-    run_stream(scored, ckpt, keyed.write_batch)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        scored = global_z.transform(group_z.transform(first_in_batch(batch)))
+        keyed.write_batch(scored.select("trans_num", "amt_z_cat", "amt_outlier_cat", "amt_z", "amt_outlier"),
+                          batch_id)
+
+    run_stream(stream, ckpt, sink)
     return keyed.read(spark)
 
 
@@ -227,11 +228,12 @@ def feed_fraud_scoring(spark: SparkSession, data_dir: str, out_dir: str | None =
     keyed = KeyedTable(table, ["trans_num"], keep="earliest")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        labels = model.predict(batch)
-        keyed.write_batch(labels.join(batch.select("trans_num", "cc_num"), "trans_num")
+        first = first_in_batch(batch)
+        labels = model.predict(first)
+        keyed.write_batch(labels.join(first.select("trans_num", "cc_num"), "trans_num")
                           .select("trans_num", "cc_num", "is_fraud"), batch_id)
 
-    run_stream(first_deliveries(stream), ckpt, sink)
+    run_stream(stream, ckpt, sink)
     return keyed.read(spark)
 
 
@@ -267,7 +269,7 @@ def feed_merge_into_history(spark: SparkSession, data_dir: str, out_dir: str | N
     stream = read_feed_stream(spark, feed_path or table_path(data_dir, "txn_feed"), max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        new = history_rows(batch.dropDuplicates(["trans_num"]), "feed")
+        new = history_rows(first_in_batch(batch), "feed")
         known = spark.read.parquet(history).where(
             (F.col("source_batch") != F.lit(str(batch_id)))).select("trans_num").distinct()
         new.join(known, "trans_num", "left_anti").write.mode("overwrite").parquet(
@@ -280,73 +282,67 @@ def feed_merge_into_history(spark: SparkSession, data_dir: str, out_dir: str | N
 # ------------------------------------------------------------------ card velocity
 
 VELOCITY_OUT = "trans_num string, cc_num bigint, txn_1h bigint, txn_24h bigint, amt_24h double"
-VELOCITY_STATE = "trans_num array<string>, e array<bigint>, amt array<double>"
-# Card history kept in state: the longest window plus the latest arrival delay.
+VELOCITY_STATE = "trans_num array<string>, e array<bigint>, amt array<double>, untimed array<string>"
+# Card history kept in state: the longest window plus the redelivery horizon.
 VELOCITY_RETENTION_SECONDS = 24 * 3600 + 7 * 24 * 3600
 
 
 def _velocity(hist: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
-    """Counts for ``targets`` rows against the card history ``hist`` (both sorted)."""
+    """Counts for ``targets`` rows against the card history ``hist`` (sorted by e, trans_num)."""
     import numpy as np
     e = hist["e"].to_numpy()
-    keys = list(zip(hist["e"].to_numpy(), hist["trans_num"].to_numpy()))
+    order = list(zip(e.tolist(), hist["trans_num"].tolist()))
     csum = np.concatenate([[0.0], np.cumsum(hist["amt"].fillna(0.0).to_numpy())])
     out = []
-    for te, tn in zip(targets["e"].to_numpy(), targets["trans_num"].to_numpy()):
-        pos = _bisect(keys, (te, tn))
+    for te, tn in zip(targets["e"].tolist(), targets["trans_num"].tolist()):
+        pos = bisect.bisect_left(order, (te, tn))
         lo1 = int(np.searchsorted(e, te - 3600, side="left"))
         lo24 = int(np.searchsorted(e, te - 86400, side="left"))
         out.append((tn, pos - lo1, pos - lo24, float(csum[pos] - csum[lo24])))
     return pd.DataFrame(out, columns=["trans_num", "txn_1h", "txn_24h", "amt_24h"])
 
 
-def _bisect(keys, key) -> int:
-    lo, hi = 0, len(keys)
-    while lo < hi:
-        mid = (lo + hi) // 2
-        if keys[mid] < key:
-            lo = mid + 1
-        else:
-            hi = mid
-    return lo
-
-
 def _velocity_update(key, batches, state):
-    """Per card: merge new rows into the retained history, emit changed rows."""
+    """Per card: add first deliveries to the retained history, emit every changed row."""
+    import numpy as np
     cc = key[0]
     new = pd.concat(list(batches), ignore_index=True)
     if state.exists:
-        t, e, a = state.get
+        t, e, a, u = state.get
         hist = pd.DataFrame({"trans_num": list(t), "e": list(e), "amt": list(a)})
+        untimed = set(u)
     else:
-        hist = pd.DataFrame({"trans_num": [], "e": [], "amt": []})
-    new = new[["trans_num", "e", "amt"]]
-    new = new[~new["trans_num"].isin(set(hist["trans_num"]))].drop_duplicates("trans_num")
-    if len(new) == 0:
-        yield pd.DataFrame({"trans_num": [], "cc_num": [], "txn_1h": [], "txn_24h": [], "amt_24h": []})
-        return
-    hist = pd.concat([hist, new], ignore_index=True)
-    hist["e"] = hist["e"].astype("int64")
-    hist = hist.sort_values(["e", "trans_num"], kind="mergesort").reset_index(drop=True)
-    # Rows whose counts change: the new rows and every row up to a day after one.
-    first_new = int(new["e"].min())
-    affected = hist[hist["e"] >= first_new]
-    affected = affected[affected["trans_num"].isin(set(new["trans_num"])) |
-                        _within_day_after(affected["e"], new["e"])]
-    result = _velocity(hist, affected)
-    result.insert(1, "cc_num", cc)
-    horizon = int(hist["e"].max()) - VELOCITY_RETENTION_SECONDS
-    kept = hist[hist["e"] >= horizon]
-    state.update((kept["trans_num"].tolist(), kept["e"].astype("int64").tolist(), kept["amt"].tolist()))
-    yield result
-
-
-def _within_day_after(rows_e: pd.Series, new_e: pd.Series) -> pd.Series:
-    import numpy as np
-    ne = np.sort(new_e.to_numpy())
-    idx = np.searchsorted(ne, rows_e.to_numpy(), side="right")
-    prev = np.where(idx > 0, ne[np.maximum(idx - 1, 0)], -np.inf)
-    return pd.Series((rows_e.to_numpy() - prev) <= 86400, index=rows_e.index)
+        hist = pd.DataFrame({"trans_num": pd.Series([], dtype=object), "e": pd.Series([], dtype="int64"),
+                             "amt": pd.Series([], dtype=float)})
+        untimed = set()
+    new = new.sort_values("delivery_seq", kind="mergesort").drop_duplicates("trans_num")
+    new = new[~new["trans_num"].isin(set(hist["trans_num"]) | untimed)]
+    no_time = new[new["e"].isna()]
+    timed = new[new["e"].notna()][["trans_num", "e", "amt"]].copy()
+    timed["e"] = timed["e"].astype("int64")
+    parts = []
+    if len(no_time):
+        parts.append(pd.DataFrame({"trans_num": no_time["trans_num"], "cc_num": cc,
+                                   "txn_1h": None, "txn_24h": None, "amt_24h": None}))
+        untimed |= set(no_time["trans_num"])
+    if len(timed):
+        hist = pd.concat([hist, timed], ignore_index=True)
+        hist["e"] = hist["e"].astype("int64")
+        hist = hist.sort_values(["e", "trans_num"], kind="mergesort").reset_index(drop=True)
+        # Rows whose counts change: the new rows and any row up to a day after one.
+        ne = np.sort(timed["e"].to_numpy())
+        he = hist["e"].to_numpy()
+        idx = np.searchsorted(ne, he, side="right")
+        prev = np.where(idx > 0, ne[np.maximum(idx - 1, 0)], np.iinfo(np.int64).min // 2)
+        affected = hist[(he - prev <= 86400) & (he >= ne[0])]
+        counted = _velocity(hist, affected)
+        counted.insert(1, "cc_num", cc)
+        parts.append(counted)
+        hist = hist[hist["e"] >= int(hist["e"].max()) - VELOCITY_RETENTION_SECONDS]
+    state.update((hist["trans_num"].tolist(), hist["e"].astype("int64").tolist(), hist["amt"].tolist(),
+                  sorted(untimed)))
+    if parts:
+        yield pd.concat(parts, ignore_index=True)
 
 
 def feed_card_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -354,43 +350,35 @@ def feed_card_velocity(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Per arriving transaction, its card's transactions in the previous hour and day.
 
     Stateful per card with ``applyInPandasWithState``: the state keeps the
-    card's recent history (a day plus the redelivery horizon), so a late
-    row is counted for the rows after it and its own counts see the rows
-    before it; every changed row is re-emitted and the latest version per
+    card's recent history (a day plus the redelivery horizon) and the
+    transactions already seen, so a redelivery is ignored, a late row is
+    counted for the rows after it, and its own counts see the rows before
+    it.  Every changed row is re-emitted and the latest version per
     trans_num wins.  A card's state is bounded by time, not by its volume.
     Rows without a readable time get NULL counts.
     """
     table, ckpt = _locations(spark, "feed-velocity", out_dir)
     stream = read_feed_stream(spark, feed_path or table_path(data_dir, "txn_feed"), max_files_per_trigger)
-    rows = first_deliveries(stream).withColumn("ts", parse_ts())
-    timed = rows.where(F.col("ts").isNotNull()).select(
-        "cc_num", "trans_num", F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                                F.col("ts")).alias("e"), "amt")
-    counted = timed.groupBy("cc_num").applyInPandasWithState(
+    rows = stream.withColumn("ts", parse_ts()).select(
+        "cc_num", "trans_num", "delivery_seq", epoch_seconds("ts").alias("e"), "amt")
+    counted = rows.groupBy("cc_num").applyInPandasWithState(
         _velocity_update, VELOCITY_OUT, VELOCITY_STATE, "append", GroupStateTimeout.NoTimeout)
-    untimed = rows.where(F.col("ts").isNull()).select(
-        "trans_num", "cc_num", F.lit(None).cast("bigint").alias("txn_1h"),
-        F.lit(None).cast("bigint").alias("txn_24h"), F.lit(None).cast("double").alias("amt_24h"))
     keyed = KeyedTable(table, ["trans_num"], keep="latest")
-    run_stream(counted, f"{ckpt}/timed", keyed.write_batch)
-    untimed_table = KeyedTable(f"{table}_untimed", ["trans_num"], keep="latest")
-    run_stream(untimed, f"{ckpt}/untimed", untimed_table.write_batch)
-    parts = [t.read(spark) for t in (keyed, untimed_table) if path_exists(spark, t.path)]
-    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return out.select("trans_num", "cc_num", "txn_1h", "txn_24h", "amt_24h")
+    run_stream(counted, ckpt, keyed.write_batch)
+    return keyed.read(spark).select("trans_num", "cc_num", "txn_1h", "txn_24h", "amt_24h")
 
 
 _SQL_TS = ("CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
            "THEN try_strptime(trim({c}), '%Y-%m-%d %H:%M:%S') END")
-_FIRST = """(SELECT trans_num, arg_min(received_at, delivery_seq) AS received_at,
-    arg_min(trans_date_trans_time, delivery_seq) AS trans_date_trans_time, arg_min(cc_num, delivery_seq) AS cc_num,
-    arg_min(category, delivery_seq) AS category, arg_min(merchant, delivery_seq) AS merchant,
-    arg_min(amt, delivery_seq) AS amt FROM txn_feed GROUP BY trans_num)"""
+_FIRST = """(SELECT trans_num, arg_min_null(received_at, delivery_seq) AS received_at,
+    arg_min_null(trans_date_trans_time, delivery_seq) AS trans_date_trans_time, arg_min_null(cc_num, delivery_seq) AS cc_num,
+    arg_min_null(category, delivery_seq) AS category, arg_min_null(merchant, delivery_seq) AS merchant,
+    arg_min_null(amt, delivery_seq) AS amt FROM txn_feed GROUP BY trans_num)"""
 
 # DuckDB statements giving the expected final result of the jobs above.
 FEED_DEDUP_SQL = """
-SELECT trans_num, min(delivery_seq) AS first_seq, arg_min(received_at, delivery_seq) AS first_received_at,
-       count(*) AS deliveries, arg_min(cc_num, delivery_seq) AS cc_num, arg_min(amt, delivery_seq) AS amt
+SELECT trans_num, min(delivery_seq) AS first_seq, arg_min_null(received_at, delivery_seq) AS first_received_at,
+       count(*) AS deliveries, arg_min_null(cc_num, delivery_seq) AS cc_num, arg_min_null(amt, delivery_seq) AS amt
 FROM txn_feed GROUP BY trans_num
 """
 
@@ -416,12 +404,12 @@ SELECT trans_num, cc_num, CASE WHEN ts IS NOT NULL THEN txn_1h END AS txn_1h,
 FROM o
 """
 
-FEED_OUTLIER_FLAGS_SQL = """
+FEED_OUTLIER_FLAGS_SQL = f"""
 WITH t AS (SELECT DISTINCT * FROM card_txn_train),
 s AS (SELECT category, avg(amt) AS m, stddev_samp(amt) AS sd FROM t GROUP BY category),
 g AS (SELECT avg(amt) AS m, CASE WHEN stddev_samp(amt) IS NULL OR stddev_samp(amt) = 0 THEN 1.0
                                  ELSE stddev_samp(amt) END AS sd FROM t),
-f AS (SELECT DISTINCT trans_num, category, amt FROM txn_feed),
+f AS (SELECT trans_num, category, amt FROM {_FIRST}),
 z AS (SELECT f.trans_num, CASE WHEN s.sd IS NULL OR s.sd = 0 THEN NULL ELSE (f.amt - s.m) / s.sd END AS zc,
              (f.amt - g.m) / g.sd AS zg
       FROM f LEFT JOIN s ON f.category = s.category CROSS JOIN g)

@@ -51,3 +51,9 @@ def test_scoring_once_per_transaction(spark, sf001, split_feed, tmp_path):
     n = duck(sf001, "SELECT count(DISTINCT trans_num) AS n FROM txn_feed")["n"][0]
     assert len(out) == n and out["trans_num"].is_unique
     assert set(out["is_fraud"]) <= {0, 1}
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_stream_on_odd_rows(spark, odd_dir, tmp_path, job, sql):
+    """Redeliveries in the odd feed may differ; the first delivery must win."""
+    assert_same(job(spark, odd_dir, out_dir=str(tmp_path / "o")), duck(odd_dir, sql))
