@@ -172,3 +172,62 @@ SELECT DISTINCT trans_num,
     AS distance_km
 FROM card_txn_train
 """
+
+CALENDAR_FLAGS_SQL = f"""
+WITH t AS (SELECT DISTINCT trans_num, {SQL_PARSED_TS} AS ts FROM card_txn_train)
+SELECT trans_num, CASE WHEN month(ts) IN (3, 6, 9, 12) THEN 1 ELSE 0 END AS is_quarter,
+       CASE WHEN isodow(ts) >= 6 THEN 1 ELSE 0 END AS is_weekend
+FROM t
+"""
+
+CYCLIC_ENCODING_SQL = f"""
+WITH t AS (SELECT DISTINCT trans_num, {SQL_PARSED_TS} AS ts FROM card_txn_train)
+SELECT trans_num, sin(2 * pi() * hour(ts) / 24.0) AS hour_sin, cos(2 * pi() * hour(ts) / 24.0) AS cos_hour,
+       sin(2 * pi() * month(ts) / 12.0) AS month_sin, cos(2 * pi() * month(ts) / 12.0) AS month_cos
+FROM t
+"""
+
+DAYPART_SQL = f"""
+WITH t AS (SELECT DISTINCT trans_num, hour({SQL_PARSED_TS}) AS h FROM card_txn_train)
+SELECT trans_num,
+  CASE WHEN h IN (22, 23, 0, 1, 2, 3) THEN 'night' WHEN h BETWEEN 4 AND 9 THEN 'morning'
+       WHEN h BETWEEN 10 AND 17 THEN 'day' ELSE 'evening' END AS hour_bin,
+  CAST(CASE WHEN h IN (22, 23, 0, 1, 2, 3) THEN 0 WHEN h BETWEEN 4 AND 9 THEN 1
+       WHEN h BETWEEN 10 AND 17 THEN 2 ELSE 3 END AS INT) AS hour_bin_code
+FROM t
+"""
+
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT DISTINCT trans_num, {SQL_PARSED_TS} AS ts, {SQL_PARSED_DOB} AS dob FROM card_txn_train
+"""
+
+AGE_BINS_SQL = f"""
+WITH t AS (SELECT DISTINCT trans_num, {SQL_PARSED_TS} AS ts, {SQL_PARSED_DOB} AS d FROM card_txn_train),
+a AS (SELECT trans_num, CASE WHEN date_diff('second', CAST(d AS TIMESTAMP), ts) < 0 THEN 0.0
+        ELSE date_diff('second', CAST(d AS TIMESTAMP), ts) / (365.25 * 86400) END AS age FROM t)
+SELECT trans_num, age, CAST(CASE WHEN age >= 18 AND age < 25 THEN 0 WHEN age >= 25 AND age < 35 THEN 1
+  WHEN age >= 35 AND age < 50 THEN 2 WHEN age >= 50 AND age < 65 THEN 3 WHEN age >= 65 AND age < 100 THEN 4
+  ELSE -1 END AS INT) AS age_bin
+FROM a
+"""
+
+STUDY_BINS_SQL = f"""
+WITH t AS (SELECT DISTINCT trans_num, hour({SQL_PARSED_TS}) AS h, {SQL_PARSED_DOB} AS d FROM card_txn_train),
+a AS (SELECT trans_num, h, CAST(floor(date_diff('day', d, DATE '2021-01-01') / 365.0) AS INT) AS age_study FROM t)
+SELECT trans_num, age_study,
+  CAST(CASE WHEN age_study IS NULL THEN NULL WHEN age_study <= 25 THEN 0 WHEN age_study <= 35 THEN 1
+       WHEN age_study <= 45 THEN 2 WHEN age_study <= 60 THEN 3 ELSE 4 END AS INT) AS age_group,
+  CAST(CASE WHEN h IS NULL THEN NULL WHEN h <= 3 THEN 0 WHEN h <= 9 THEN 1 WHEN h <= 17 THEN 2 ELSE 3 END AS INT)
+    AS hour_bin_ord
+FROM a
+"""
+
+GEO_DISTANCE_SQL = """
+SELECT DISTINCT trans_num, lat - merch_lat AS lat_diff, long - merch_long AS long_diff,
+       sqrt(pow(lat - merch_lat, 2) + pow(long - merch_long, 2)) AS distance_approx
+FROM card_txn_train
+"""
+
+LOG_POPULATION_SQL = """
+SELECT DISTINCT trans_num, ln(1 + CAST(city_pop AS DOUBLE)) AS city_pop_log FROM card_txn_train
+"""

@@ -183,3 +183,61 @@ def dataset_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None
     schema = ("table_name string, column_name string, dtype string, example_value string, "
               "n_unique_non_na bigint, is_na bigint, n_unique_dup bigint, parseable_date_pos boolean")
     return spark.read.schema(schema).option("header", True).csv(f"{out}/column_profile")
+
+
+DISTINCT_TRAIN = "(SELECT DISTINCT * FROM card_txn_train)"
+SQL_TS = ("CASE WHEN regexp_full_match(trim(trans_date_trans_time), "
+          "'\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+          "THEN try_strptime(trim(trans_date_trans_time), '%Y-%m-%d %H:%M:%S') END")
+
+# DuckDB statements giving the expected result of the jobs above.
+DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, "
+    f"quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max FROM {DISTINCT_TRAIN}"
+    for c in NUMERIC_COLUMNS)
+
+CLASS_BALANCE_SQL = f"""
+SELECT is_fraud, count(*) AS count, count(*) / sum(count(*)) OVER () AS share FROM {DISTINCT_TRAIN} GROUP BY is_fraud
+"""
+
+VOLUME_BY_HOUR_SQL = f"""
+WITH h AS (SELECT hour({SQL_TS}) AS hour FROM {DISTINCT_TRAIN})
+SELECT CAST(g.hour AS INT) AS hour, count(h.hour) AS count
+FROM range(24) g(hour) LEFT JOIN h ON h.hour = g.hour GROUP BY g.hour
+"""
+
+FRAUD_RATE_BY_HOUR_SQL = f"""
+WITH h AS (SELECT hour({SQL_TS}) AS hour, is_fraud FROM {DISTINCT_TRAIN})
+SELECT CAST(g.hour AS INT) AS hour, count(*) FILTER (WHERE h.is_fraud = 1) AS positives, count(h.hour) AS total,
+       CASE WHEN count(h.hour) = 0 THEN 0.0
+            ELSE 100.0 * count(*) FILTER (WHERE h.is_fraud = 1) / count(h.hour) END AS rate_pct
+FROM range(24) g(hour) LEFT JOIN h ON h.hour = g.hour GROUP BY g.hour
+"""
+
+TRAVEL_SEASONALITY_SQL = f"""
+WITH t AS (SELECT month({SQL_TS}) AS m, amt FROM {DISTINCT_TRAIN} WHERE category = 'travel' AND {SQL_TS} IS NOT NULL)
+SELECT CAST(g.m AS INT) AS month, count(t.m) AS n, avg(t.amt) AS mean_amt
+FROM range(1, 13) g(m) LEFT JOIN t ON t.m = g.m GROUP BY g.m
+"""
+
+ROW_SUMMARY_SQL = """
+WITH g AS (SELECT count(*) AS n FROM card_txn_train GROUP BY ALL_COLUMNS_PLACEHOLDER),
+s AS (SELECT sum(n) AS total, count(*) AS uniq FROM g)
+SELECT 'total_rows' AS metric, CAST(total AS BIGINT) AS count FROM s
+UNION ALL SELECT 'duplicate_rows', CAST(total - uniq AS BIGINT) FROM s
+UNION ALL SELECT 'unique_rows', CAST(uniq AS BIGINT) FROM s
+UNION ALL SELECT 'column_count', 22 FROM s
+""".replace("ALL_COLUMNS_PLACEHOLDER", ", ".join(c for c in (
+    "trans_num trans_date_trans_time cc_num merchant category amt first last gender street city state zip lat "
+    "long city_pop job dob unix_time merch_lat merch_long is_fraud").split()))
+
+HISTOGRAMS_SQL = "\nUNION ALL\n".join(f"""
+SELECT * FROM (WITH v AS (SELECT CAST({c} AS DOUBLE) AS v FROM {DISTINCT_TRAIN} WHERE {c} IS NOT NULL),
+r AS (SELECT min(v) AS a, max(v) AS b FROM v),
+b AS (SELECT CASE WHEN r.a = r.b THEN 0 ELSE least(CAST(floor((v - r.a) * {n} / (r.b - r.a)) AS INT), {n - 1}) END
+             AS bin FROM v CROSS JOIN r),
+g AS (SELECT CAST(i AS INT) AS bin FROM r, range(CASE WHEN r.a = r.b THEN 1 ELSE {n} END) t(i))
+SELECT '{c}' AS column_name, g.bin, r.a + g.bin * (r.b - r.a) / {n} AS lo, r.a + (g.bin + 1) * (r.b - r.a) / {n} AS hi,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS count
+FROM g CROSS JOIN r)""" for c, n in HISTOGRAM_BINS.items())

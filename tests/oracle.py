@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB statement over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -25,6 +26,8 @@ def _value(v):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if not isinstance(v, (str, bytes, list, tuple)):
         try:
             if pd.isna(v):
