@@ -151,3 +151,30 @@ SELECT trans_num,
     AS hour_freq_for_card
 FROM t
 """
+
+CARD_ZSCORE_SQL = f"""
+WITH t AS (SELECT trans_num, amt, avg(amt) OVER (PARTITION BY cc_num) AS m,
+                  stddev_samp(amt) OVER (PARTITION BY cc_num) AS sd FROM {DISTINCT_TRAIN})
+SELECT trans_num, CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE (amt - m) / sd END AS amt_zscore_user,
+       CASE WHEN m = 0 THEN NULL ELSE amt / m END AS amt_vs_user_mean
+FROM t
+"""
+
+HOUR_SHARE_SQL = f"""
+WITH t AS (SELECT trans_num, cc_num, hour({SQL_TS}) AS h,
+             CASE WHEN regexp_full_match(dob, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast(dob AS DATE) END AS d
+           FROM {DISTINCT_TRAIN}),
+a AS (SELECT *, floor(date_diff('day', d, DATE '2021-01-01') / 365.0) AS ay FROM t),
+g AS (SELECT *, CASE WHEN ay IS NULL THEN NULL WHEN ay <= 25 THEN 0 WHEN ay <= 35 THEN 1 WHEN ay <= 45 THEN 2
+                     WHEN ay <= 60 THEN 3 ELSE 4 END AS grp FROM a)
+SELECT trans_num,
+  CASE WHEN h IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY cc_num, h) END AS user_hour_freq,
+  count(*) OVER (PARTITION BY cc_num) AS user_total_txn,
+  CASE WHEN h IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY cc_num, h) / count(*) OVER (PARTITION BY cc_num) END
+    AS user_hour_share,
+  CASE WHEN h IS NULL OR grp IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY grp, h) END AS agebin_hour_freq,
+  CASE WHEN grp IS NULL THEN NULL ELSE count(*) OVER (PARTITION BY grp) END AS agebin_hour_total,
+  CASE WHEN h IS NULL OR grp IS NULL THEN NULL
+       ELSE count(*) OVER (PARTITION BY grp, h) / count(*) OVER (PARTITION BY grp) END AS agebin_hour_share
+FROM g
+"""

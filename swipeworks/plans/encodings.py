@@ -289,3 +289,85 @@ f AS (SELECT CASE WHEN s.sd IS NOT NULL AND s.sd <> 0 AND abs((t.amt - s.m) / s.
 SELECT amt_outlier_cat, amt_outlier, amt_outlier_robust, is_fraud, count(*) AS count
 FROM f GROUP BY ALL
 """
+
+SQL_TS = ("CASE WHEN regexp_full_match(trim(trans_date_trans_time), "
+          "'\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+          "THEN try_strptime(trim(trans_date_trans_time), '%Y-%m-%d %H:%M:%S') END")
+SQL_DOB = "CASE WHEN regexp_full_match(dob, '\\d{4}-\\d{2}-\\d{2}') THEN try_cast(dob AS DATE) END"
+SQL_FOLD = "CAST(('0x' || substr(md5('k:' || trans_num), 1, 8)) AS BIGINT) % 5"
+
+TRAVEL_MONTH_MEAN_SQL = f"""
+WITH m AS (SELECT month({SQL_TS}) AS m, avg(amt) AS v FROM {DISTINCT_TRAIN}
+           WHERE category = 'travel' AND {SQL_TS} IS NOT NULL GROUP BY 1)
+SELECT t.trans_num, m.v AS travel_month_mean
+FROM (SELECT trans_num, month({SQL_TS}) AS m FROM {DISTINCT_TEST}) t LEFT JOIN m ON t.m = m.m
+"""
+
+CATEGORY_DAYPART_RATIOS_SQL = f"""
+WITH tr AS (SELECT category, amt,
+              CASE WHEN hour({SQL_TS}) IN (22, 23, 0, 1, 2, 3) THEN 0 WHEN hour({SQL_TS}) BETWEEN 4 AND 9 THEN 1
+                   WHEN hour({SQL_TS}) BETWEEN 10 AND 17 THEN 2 ELSE 3 END AS dp FROM {DISTINCT_TRAIN}),
+te AS (SELECT trans_num, category, amt,
+              CASE WHEN hour({SQL_TS}) IN (22, 23, 0, 1, 2, 3) THEN 0 WHEN hour({SQL_TS}) BETWEEN 4 AND 9 THEN 1
+                   WHEN hour({SQL_TS}) BETWEEN 10 AND 17 THEN 2 ELSE 3 END AS dp FROM {DISTINCT_TEST}),
+s AS (SELECT category, dp, avg(amt) AS m, median(amt) AS med FROM tr GROUP BY 1, 2)
+SELECT te.trans_num, CASE WHEN s.m <> 0 THEN te.amt / s.m END AS amt_vs_catHour_mean,
+       CASE WHEN s.med <> 0 THEN te.amt / s.med END AS amt_vs_catHour_median
+FROM te LEFT JOIN s ON te.category = s.category AND te.dp = s.dp
+"""
+
+EPOCH_SECONDS_SQL = f"""
+WITH m AS (SELECT coalesce(median(epoch({SQL_TS})), 0) AS m FROM {DISTINCT_TRAIN} WHERE {SQL_TS} IS NOT NULL)
+SELECT t.trans_num, coalesce(CAST(epoch({SQL_TS}) AS DOUBLE), m.m) AS unix_time FROM {DISTINCT_TEST} t CROSS JOIN m
+"""
+
+IMPUTE_AGE_MEDIAN_SQL = f"""
+WITH tr AS (SELECT date_diff('day', {SQL_DOB}, CAST({SQL_TS} AS DATE)) / 365.25 AS age FROM {DISTINCT_TRAIN}),
+m AS (SELECT CASE WHEN median(age) IS NULL OR median(age) = 0 THEN 40.0 ELSE median(age) END AS m
+      FROM tr WHERE age IS NOT NULL)
+SELECT trans_num, coalesce(date_diff('day', {SQL_DOB}, CAST({SQL_TS} AS DATE)) / 365.25, m.m) AS age
+FROM {DISTINCT_TEST} CROSS JOIN m
+"""
+
+ORDINAL_CODES_SQL = f"""
+WITH c AS (SELECT category AS v, CAST(row_number() OVER (ORDER BY category) - 1 AS INT) AS code
+           FROM (SELECT DISTINCT category FROM {DISTINCT_TRAIN} WHERE category IS NOT NULL)),
+j AS (SELECT job AS v, CAST(row_number() OVER (ORDER BY job) - 1 AS INT) AS code
+      FROM (SELECT DISTINCT job FROM {DISTINCT_TRAIN} WHERE job IS NOT NULL)),
+s AS (SELECT state AS v, CAST(row_number() OVER (ORDER BY state) - 1 AS INT) AS code
+      FROM (SELECT DISTINCT state FROM {DISTINCT_TRAIN} WHERE state IS NOT NULL)),
+m AS (SELECT merchant AS v, CAST(row_number() OVER (ORDER BY merchant) - 1 AS INT) AS code
+      FROM (SELECT DISTINCT merchant FROM {DISTINCT_TRAIN} WHERE merchant IS NOT NULL))
+SELECT t.trans_num, c.code AS category_code, j.code AS job_code, s.code AS state_code, m.code AS merchant_code
+FROM {DISTINCT_TEST} t LEFT JOIN c ON t.category = c.v LEFT JOIN j ON t.job = j.v
+LEFT JOIN s ON t.state = s.v LEFT JOIN m ON t.merchant = m.v
+"""
+
+OOF_CARD_MEAN_SQL = f"""
+WITH tr AS (SELECT trans_num, cc_num, amt, {SQL_FOLD} AS fold FROM {DISTINCT_TRAIN}),
+g AS (SELECT avg(amt) AS g FROM tr),
+tot AS (SELECT cc_num, sum(amt) AS s, count(*) AS n FROM tr GROUP BY cc_num),
+f AS (SELECT cc_num, fold, sum(amt) AS s, count(*) AS n FROM tr GROUP BY cc_num, fold)
+SELECT 'train' AS split, tr.trans_num,
+       coalesce(CASE WHEN tot.n - f.n > 0 THEN (tot.s - f.s) / (tot.n - f.n) END, g.g) AS cust_mean_amt
+FROM tr JOIN tot USING (cc_num) JOIN f USING (cc_num, fold) CROSS JOIN g
+UNION ALL
+SELECT 'test', t.trans_num, coalesce(tot.s / tot.n, g.g)
+FROM {DISTINCT_TEST} t LEFT JOIN tot USING (cc_num) CROSS JOIN g
+"""
+
+INTERACTION_FEATURES_SQL = f"""
+WITH g AS (SELECT avg(amt) AS m, CASE WHEN stddev_samp(amt) IS NULL OR stddev_samp(amt) = 0 THEN 1.0
+                                     ELSE stddev_samp(amt) END AS sd FROM {DISTINCT_TRAIN}),
+s AS (SELECT category, avg(amt) AS m, stddev_samp(amt) AS sd FROM {DISTINCT_TRAIN} GROUP BY category),
+t AS (SELECT trans_num, category, amt, lat, long, merch_lat, merch_long, hour({SQL_TS}) AS h,
+             CASE WHEN date_diff('second', CAST({SQL_DOB} AS TIMESTAMP), {SQL_TS}) < 0 THEN 0.0
+                  ELSE date_diff('second', CAST({SQL_DOB} AS TIMESTAMP), {SQL_TS}) / (365.25 * 86400) END AS age
+      FROM {DISTINCT_TEST})
+SELECT t.trans_num,
+  sqrt(pow(lat - merch_lat, 2) + pow(long - merch_long, 2)) / (age + 1) AS dist_age_ratio,
+  (CASE WHEN h IN (22, 23, 0, 1, 2, 3) THEN 1.0 ELSE 0.0 END) * (t.amt - g.m) / g.sd AS is_fraud_time_amt_z,
+  (CASE WHEN s.sd IS NULL OR s.sd = 0 THEN NULL ELSE (t.amt - s.m) / s.sd END)
+    * (CASE WHEN h IN (22, 23) THEN 1.0 ELSE 0.0 END) AS amt_z_cat_peak
+FROM t CROSS JOIN g LEFT JOIN s ON t.category = s.category
+"""
