@@ -178,3 +178,11 @@ SELECT trans_num,
        ELSE count(*) OVER (PARTITION BY grp, h) / count(*) OVER (PARTITION BY grp) END AS agebin_hour_share
 FROM g
 """
+
+CARD_SUMMARY_SQL = f"""
+WITH c AS (SELECT cc_num, avg(amt) AS cust_mean_amt, stddev_samp(amt) AS cust_std_amt,
+                  CAST(count(*) AS DOUBLE) AS cust_txn_count FROM {DISTINCT_TRAIN} GROUP BY cc_num)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{s}' AS statistic, count({s}) AS n, avg({s}) AS mean, stddev_samp({s}) AS std, min({s}) AS min, "
+    f"quantile_cont({s}, 0.25) AS q25, quantile_cont({s}, 0.5) AS q50, quantile_cont({s}, 0.75) AS q75, "
+    f"max({s}) AS max FROM c" for s in ("cust_mean_amt", "cust_std_amt", "cust_txn_count"))

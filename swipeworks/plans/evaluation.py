@@ -109,3 +109,14 @@ SELECT s.model_name, count(*) AS n, count(*) FILTER (WHERE t.is_fraud = 1) AS ac
 FROM {DISTINCT_SCORES} s JOIN {DISTINCT_TEST} t USING (trans_num)
 WHERE s.fraud_pred IS NOT NULL GROUP BY s.model_name
 """
+
+MODEL_LEADERBOARD_SQL = f"""
+WITH r AS ({RMSE_BY_MODEL_SQL}), f AS ({MACRO_F1_BY_MODEL_SQL}),
+s AS (SELECT model_name, 'rmse' AS metric, rmse AS score FROM r
+      UNION ALL SELECT model_name, 'macro_f1', macro_f1 FROM f),
+j AS (SELECT s.*, g.task, g.family FROM s LEFT JOIN model_grid g USING (model_name))
+SELECT task, CAST(row_number() OVER (PARTITION BY task ORDER BY CASE WHEN metric = 'rmse' THEN score ELSE -score END,
+                                     model_name) AS INT) AS rank,
+       model_name, family, metric, score
+FROM j
+"""

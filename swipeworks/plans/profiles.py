@@ -241,3 +241,57 @@ g AS (SELECT CAST(i AS INT) AS bin FROM r, range(CASE WHEN r.a = r.b THEN 1 ELSE
 SELECT '{c}' AS column_name, g.bin, r.a + g.bin * (r.b - r.a) / {n} AS lo, r.a + (g.bin + 1) * (r.b - r.a) / {n} AS hi,
        (SELECT count(*) FROM b WHERE b.bin = g.bin) AS count
 FROM g CROSS JOIN r)""" for c, n in HISTOGRAM_BINS.items())
+
+_TEXT_COLUMNS = ["trans_num", "trans_date_trans_time", "merchant", "category", "first", "last", "gender",
+                 "street", "city", "state", "job", "dob"]
+
+TOP_VALUES_SQL = f"""
+WITH t AS {DISTINCT_TRAIN}, n AS (SELECT count(*) AS n FROM t),
+s AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM t" for c in _TEXT_COLUMNS)}),
+c AS (SELECT column_name, value, count(*) AS count FROM s WHERE value IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value) AS rank,
+             count(*) OVER (PARTITION BY column_name) AS n_unique FROM c)
+SELECT column_name, CAST(rank AS INT) AS rank, n_unique, value, count, 100.0 * count / n.n AS pct
+FROM r CROSS JOIN n WHERE rank <= 5
+"""
+
+_BAND_CASE = "CASE " + " ".join(
+    (f"WHEN age >= {lo} AND age <= {hi} THEN '{lo}-{hi}'" if i == 0 else
+     f"WHEN age > {lo} AND age <= {hi} THEN '{lo}-{hi}'")
+    for i, (lo, hi) in enumerate(zip(D.REPORT_AGE_EDGES[:-1], D.REPORT_AGE_EDGES[1:]))) + " END"
+
+AGE_BAND_STATS_SQL = f"""
+WITH t AS (SELECT category, amt, date_diff('day', CASE WHEN regexp_full_match(dob, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                 THEN try_cast(dob AS DATE) END, CAST({SQL_TS} AS DATE)) / 365.25 AS age FROM {DISTINCT_TRAIN}),
+b AS (SELECT category, amt, {_BAND_CASE} AS band FROM t),
+s AS (SELECT category, band, count(*) AS n, avg(amt) AS m, stddev_samp(amt) AS sd FROM b
+      WHERE band IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT c.category, v.band FROM (SELECT DISTINCT category FROM {DISTINCT_TRAIN}) c
+      CROSS JOIN (VALUES {", ".join(f"('{x}')" for x in D.report_age_labels())}) v(band))
+SELECT g.category, g.band, coalesce(s.n, 0) AS n, CASE WHEN coalesce(s.n, 0) >= 50 THEN s.m END AS mean_amt,
+       CASE WHEN coalesce(s.n, 0) >= 50 THEN s.sd END AS std_amt
+FROM g LEFT JOIN s ON g.category = s.category AND g.band = s.band
+"""
+
+MONTHLY_CATEGORY_PIVOT_SQL = f"""
+WITH y AS (SELECT category, amt, last_day({SQL_TS}) AS me FROM {DISTINCT_TRAIN} WHERE year({SQL_TS}) = 2020),
+cells AS (SELECT category, me, avg(amt) AS m, count(*) AS n FROM y GROUP BY 1, 2),
+span AS (SELECT category, min(me) AS lo, max(me) AS hi FROM cells GROUP BY 1),
+months AS (SELECT DISTINCT category, last_day(CAST(g AS DATE)) AS me
+           FROM span, generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP), CAST(hi AS TIMESTAMP),
+                                      INTERVAL 1 MONTH) s(g))
+SELECT months.me AS month_end, months.category, cells.m AS mean_amt, coalesce(cells.n, 0) AS n
+FROM months LEFT JOIN cells ON months.category = cells.category AND months.me = cells.me
+"""
+
+WINSORIZED_HISTOGRAM_SQL = f"""
+WITH q AS (SELECT quantile_cont(amt, 0.01) AS p1, quantile_cont(amt, 0.99) AS p99 FROM {DISTINCT_TRAIN}),
+c AS (SELECT is_fraud, CASE WHEN q.p1 = q.p99 THEN 0
+        ELSE least(CAST(floor((least(greatest(amt, q.p1), q.p99) - q.p1) * 50 / (q.p99 - q.p1)) AS INT), 49) END AS bin
+      FROM {DISTINCT_TRAIN} CROSS JOIN q WHERE amt IS NOT NULL),
+g AS (SELECT CAST(f AS INT) AS is_fraud, CAST(b AS INT) AS bin FROM range(2) x(f), range(50) y(b))
+SELECT g.is_fraud, g.bin, q.p1 + g.bin * (q.p99 - q.p1) / 50 AS lo,
+       q.p1 + g.bin * (q.p99 - q.p1) / 50 + (q.p99 - q.p1) / 50 AS hi,
+       (SELECT count(*) FROM c WHERE c.is_fraud = g.is_fraud AND c.bin = g.bin) AS count
+FROM g CROSS JOIN q
+"""
