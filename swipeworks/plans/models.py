@@ -74,20 +74,27 @@ def vectors(df: DataFrame, features: list[str], fill: float, keep: list[str]) ->
     return df.select(*[k for k in keep if k not in features], *filled)
 
 
-# Tree learning runs several Spark jobs per tree level; below this many rows
-# per partition the per-task overhead outweighs the parallel work.
-ROWS_PER_TRAINING_PARTITION = 100_000
+# Tree learning runs several Spark jobs per tree level.  Measured locally,
+# partitions of about this many rows balance per-task overhead against
+# parallel histogram work (one partition per 100k rows was twice as slow).
+ROWS_PER_TRAINING_PARTITION = 12_000
 
 
 def sized_for_training(data: DataFrame) -> DataFrame:
-    """Persist training vectors in about one partition per 100k rows (never more than now)."""
+    """Persist training vectors in about one partition per 12k rows.
+
+    The count never exceeds the larger of the current partitioning and the
+    cluster's default parallelism, so big inputs keep their partitioning.
+    """
     cached = data.persist(StorageLevel.MEMORY_AND_DISK)
     rows = cached.count()
     now = cached.rdd.getNumPartitions()
-    want = max(1, min(now, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+    cap = max(now, data.sparkSession.sparkContext.defaultParallelism)
+    want = max(1, min(cap, -(-rows // ROWS_PER_TRAINING_PARTITION)))
     if want == now:
         return cached
-    sized = cached.coalesce(want).persist(StorageLevel.MEMORY_AND_DISK)
+    sized = cached.coalesce(want) if want < now else cached.repartition(want)
+    sized = sized.persist(StorageLevel.MEMORY_AND_DISK)
     sized.count()
     cached.unpersist()
     return sized
