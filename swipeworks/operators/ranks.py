@@ -184,3 +184,31 @@ def bucket_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
             .when(raw >= bins, F.lit(bins - 1))
             .when(raw < 0, F.lit(0))
             .otherwise(raw))
+
+
+# Groups up to this many rows get exact interpolated percentiles; larger
+# groups use a bounded sketch, whose nearest-rank answer then lies within
+# one hundredth of the target rank.
+EXACT_GROUP_ROWS = 10_000
+
+
+def group_quantiles(df: DataFrame, key: str, value: str, probs: list[float],
+                    accuracy: int = 10000, exact_rows: int | None = None) -> DataFrame:
+    """(key, p, n, q): per-group quantiles, exact for small groups, sketched for large ones.
+
+    Small groups hold at most ``exact_rows`` values in one aggregation
+    buffer; large groups keep a fixed-size sketch, so memory per group is
+    bounded either way.
+    """
+    exact_rows = EXACT_GROUP_ROWS if exact_rows is None else exact_rows
+    base = df.where(F.col(value).isNotNull())
+    sizes = base.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    tagged = base.join(sizes, key)
+    small = (tagged.where(F.col("n") <= exact_rows).groupBy(key, "n")
+             .agg(F.percentile(value, probs).alias("__qs")))
+    large = (tagged.where(F.col("n") > exact_rows).groupBy(key, "n")
+             .agg(F.percentile_approx(value, probs, accuracy).cast("array<double>").alias("__qs")))
+    both = small.unionByName(large)
+    out = both.select(key, "n", F.posexplode("__qs").alias("__i", "q"))
+    p = F.element_at(F.array(*[F.lit(float(x)) for x in probs]), F.col("__i") + 1)
+    return out.select(key, p.alias("p"), "n", "q")

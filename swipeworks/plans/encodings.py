@@ -14,6 +14,7 @@ from swipeworks.functions import geo as G
 from swipeworks.functions import time as T
 from swipeworks.operators import encoders as E
 from swipeworks.operators.lookup import Lookup
+from swipeworks.operators.ranks import group_quantiles
 from swipeworks.plans.common import test_rows, train_rows
 
 
@@ -170,14 +171,14 @@ def outlier_flag_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_category_medians(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Held-out amount over an approximate training category median.
+    """Held-out amount over a bounded-memory training category median.
 
-    ``percentile_approx`` keeps a bounded sketch per category instead of
-    every distinct value, for tables too large for exact medians; its rank
-    error is about 1/accuracy.
+    Small categories get the exact median, large ones a
+    ``percentile_approx`` sketch (rank error about 1/accuracy); one estimate
+    serves every row of a category.
     """
     train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
-    med = train.groupBy("category").agg(F.percentile_approx("amt", 0.5, accuracy).alias("__med"))
+    med = group_quantiles(train, "category", "amt", [0.5], accuracy).select("category", F.col("q").alias("__med"))
     df = Lookup(med, ["category"]).attach(test)
     return df.select("trans_num", F.try_divide(F.col("amt"), F.when(F.col("__med") != 0, F.col("__med")))
                      .alias("amt_vs_cat_median"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swipeworks.functions import demographics as D
 from swipeworks.operators import profile as P
-from swipeworks.operators.ranks import describe, exact_quantiles, long_form
+from swipeworks.operators.ranks import describe, exact_quantiles, group_quantiles, long_form
 from swipeworks.plans.common import train_rows
 from swipeworks.session import scratch_path
 from swipeworks.sources.sinks import write_csv
@@ -155,13 +155,14 @@ def travel_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate amount percentiles per category from bounded sketches."""
+    """Amount percentiles per category with bounded memory per category.
+
+    Categories up to ``EXACT_GROUP_ROWS`` rows get exact interpolated
+    percentiles; larger ones a ``percentile_approx`` sketch.
+    """
     probs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
-    agg = train_rows(spark, data_dir).groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("amt", probs, accuracy).alias("qs"))
-    out = agg.select("category", "n", F.posexplode("qs").alias("i", "amt_q"))
-    p = F.element_at(F.array(*[F.lit(x) for x in probs]), F.col("i") + 1)
-    return out.select("category", p.alias("p"), "n", "amt_q")
+    out = group_quantiles(train_rows(spark, data_dir), "category", "amt", probs, accuracy)
+    return out.select("category", "p", "n", F.col("q").alias("amt_q"))
 
 
 def dataset_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
