@@ -1,6 +1,6 @@
 """Exploration reports over the training table, and the profiling job.
 
-Charts of the exploration notebook are re-expressed as the tables of
+Exploration charts are re-expressed as the tables of
 numbers behind them.
 """
 

@@ -1,4 +1,4 @@
-"""Model jobs: output contracts, trivial-baseline checks and tuning laws."""
+"""Model jobs: output shape, trivial-baseline checks and tuning laws."""
 
 import os
 
