@@ -45,6 +45,19 @@ AMOUNT_REQUIRED = ["trans_num", "trans_date_trans_time", "cc_num", "merchant", "
 FRAUD_REQUIRED = AMOUNT_REQUIRED + ["amt", "unix_time"]
 
 
+# Statistics of one feature set are independent aggregation jobs over the
+# same cached rows; submitting a few at once keeps the cluster busy.
+FIT_THREADS = 4
+
+
+def fit_concurrently(fits: dict) -> dict:
+    """Run independent encoder fits from driver threads; returns name -> fitted."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+        futures = {name: pool.submit(fn) for name, fn in fits.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _prepared(df: DataFrame) -> DataFrame:
     return df if "ts" in df.columns else with_times(df)
 
@@ -57,16 +70,16 @@ class AmountFeatures:
             return self._fit(train)
 
     def _fit(self, train: DataFrame) -> "FittedAmountFeatures":
-        return FittedAmountFeatures(
-            imputer=E.MeanImputer().fit(train),
-            epoch_median=E.EpochMedianImputer().fit(train, T.epoch_seconds("ts")),
-            travel=E.SegmentMonthMean().fit(train),
-            codes=E.OrdinalEncoder().fit(train),
-            moments=E.CategoryMoments().fit(train),
-            merchant_count=E.CountEncoder("merchant", "__merchant_count").fit(train),
-            category_count=E.CountEncoder("category", "__category_count").fit(train),
-            card_mean=E.OutOfFoldMean().fit(train),
-        )
+        return FittedAmountFeatures(**fit_concurrently({
+            "imputer": lambda: E.MeanImputer().fit(train),
+            "epoch_median": lambda: E.EpochMedianImputer().fit(train, T.epoch_seconds("ts")),
+            "travel": lambda: E.SegmentMonthMean().fit(train),
+            "codes": lambda: E.OrdinalEncoder().fit(train),
+            "moments": lambda: E.CategoryMoments().fit(train),
+            "merchant_count": lambda: E.CountEncoder("merchant", "__merchant_count").fit(train),
+            "category_count": lambda: E.CountEncoder("category", "__category_count").fit(train),
+            "card_mean": lambda: E.OutOfFoldMean().fit(train),
+        }))
 
 
 class FittedAmountFeatures:
@@ -121,18 +134,18 @@ class FraudFeatures:
 
     def _fit(self, train: DataFrame) -> "FittedFraudFeatures":
         age_train = train.withColumn("age", D.age_days("dob_date", "ts"))
-        return FittedFraudFeatures(
-            age=E.MedianImputer("age", 40.0).fit(age_train),
-            group_z=E.GroupZScore().fit(train),
-            global_z=E.GlobalZScore().fit(train),
-            robust_z=E.RobustZScore().fit(train),
-            cat_ratio=E.GroupRatio("category", "amt_vs_cat_mean", "amt_vs_cat_median").fit(train),
-            daypart_ratio=E.GroupRatio(["category", "__daypart"], "amt_vs_catHour_mean",
-                                       "amt_vs_catHour_median").fit(train, E.daypart_key()),
-            city_freq=E.FrequencyEncoder("city", "city_freq").fit(train),
-            merchant_mean=E.MeanEncoder("merchant", "merchant_mean_amt").fit(train),
-            job_mean=E.MeanEncoder("job", "job_mean_amt").fit(train),
-        )
+        return FittedFraudFeatures(**fit_concurrently({
+            "age": lambda: E.MedianImputer("age", 40.0).fit(age_train),
+            "group_z": lambda: E.GroupZScore().fit(train),
+            "global_z": lambda: E.GlobalZScore().fit(train),
+            "robust_z": lambda: E.RobustZScore().fit(train),
+            "cat_ratio": lambda: E.GroupRatio("category", "amt_vs_cat_mean", "amt_vs_cat_median").fit(train),
+            "daypart_ratio": lambda: E.GroupRatio(["category", "__daypart"], "amt_vs_catHour_mean",
+                                                  "amt_vs_catHour_median").fit(train, E.daypart_key()),
+            "city_freq": lambda: E.FrequencyEncoder("city", "city_freq").fit(train),
+            "merchant_mean": lambda: E.MeanEncoder("merchant", "merchant_mean_amt").fit(train),
+            "job_mean": lambda: E.MeanEncoder("job", "job_mean_amt").fit(train),
+        }))
 
 
 class FittedFraudFeatures:
