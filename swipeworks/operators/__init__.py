@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out operators: encoders, lookups, behaviour, ranks, profiles, repair, metrics."""
