@@ -16,6 +16,7 @@ from swipeworks.operators import encoders as E
 from swipeworks.operators.lookup import Lookup
 from swipeworks.operators.ranks import group_quantiles
 from swipeworks.plans.common import test_rows, train_rows
+from swipeworks.plans.feature_sets import fit_concurrently
 
 
 def impute_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +135,9 @@ def robust_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance over age, night flag times global z, category z times late flag."""
     train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
-    df = E.GlobalZScore().fit(train).transform(test)
-    df = E.GroupZScore().fit(train).transform(df)
+    fitted = fit_concurrently({"global": lambda: E.GlobalZScore().fit(train),
+                               "group": lambda: E.GroupZScore().fit(train)})
+    df = fitted["group"].transform(fitted["global"].transform(test))
     h = F.hour("ts")
     age = D.age_elapsed("dob_date", "ts")
     return df.select(
@@ -163,9 +165,12 @@ def category_outlier_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_flag_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows by their three outlier flags and fraud label."""
     train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
-    df = E.GroupZScore().fit(train).transform(test.select("trans_num", "category", "amt", "is_fraud"))
-    df = E.GlobalZScore().fit(train).transform(df)
-    df = E.RobustZScore().fit(train).transform(df)
+    fitted = fit_concurrently({"group": lambda: E.GroupZScore().fit(train),
+                               "global": lambda: E.GlobalZScore().fit(train),
+                               "robust": lambda: E.RobustZScore().fit(train)})
+    df = test.select("trans_num", "category", "amt", "is_fraud")
+    for name in ("group", "global", "robust"):
+        df = fitted[name].transform(df)
     return (df.groupBy("amt_outlier_cat", "amt_outlier", "amt_outlier_robust", "is_fraud")
             .agg(F.count(F.lit(1)).alias("count")))
 
