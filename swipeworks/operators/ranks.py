@@ -14,11 +14,10 @@ From the offsets follow exact interpolated quantiles (pandas' default
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipeworks.session import checkpoint_root
+from swipeworks.session import store
 
 # Distinct values per range bucket when ranking, and the most buckets used.
 DISTINCT_PER_BUCKET = 1_000_000
@@ -26,18 +25,8 @@ MAX_BUCKETS = 16384
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
-
-    Used for compact intermediate tables that later steps read several
-    times: the plan above them runs once, lineage is cut, and the files
-    survive the loss of an executor.  The temporary cache only feeds the
-    checkpoint write.
-    """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    done = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return done
+    """Compute a compact intermediate table once; see :func:`swipeworks.session.store`."""
+    return store(df, "ranks")
 
 
 def long_form(df: DataFrame, columns: list[str], value_type: str = "double",

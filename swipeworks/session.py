@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+import swipeworks
+
+# Functions that run in Python workers travel with the job, so executors need
+# no copy of this package.
+cloudpickle.register_pickle_by_value(swipeworks)
 
 # Settings every job relies on.  Jobs cast to TIMESTAMP_NTZ explicitly
 # (wall-clock values without a zone); AQE re-plans joins and splits skewed
@@ -43,72 +49,58 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when the setting
-    is absent (local runs and tests) a fresh folder under the system
-    temporary directory is chosen and recorded in the session.
+    The cluster names it in ``spark.checkpoint.dir``.  Without the setting a
+    session in one local process gets a fresh temporary folder; any other
+    session is refused, because its executors could not read such a folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not (context.master == "local" or context.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         root = tempfile.mkdtemp(prefix="swipeworks-ckpt-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder name under the shared checkpoint root."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be checked with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new, unique path under this session's folder in the shared checkpoint root.
 
+    The session's folder is removed when its JVM ends.
+    """
+    folder = f"{checkpoint_root(spark).rstrip('/')}/swipeworks-{spark.sparkContext.applicationId}"
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+        fs.deleteOnExit(hpath)
+    return f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop file system."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it from there.
+
+    The plan above runs once, its lineage is cut, and the files survive the
+    loss of an executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-_SHIPPED: set = set()
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its Hadoop file system (the default one without a scheme)."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.exists(hpath)
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per session).
 
-    Jobs that run Python on executors (grouped pandas state functions)
-    need the package there; it is zipped into the shared checkpoint folder
-    and added with ``addPyFile``, which also reaches executors that join
-    later.
-    """
-    import zipfile
-
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    package = os.path.dirname(os.path.abspath(__file__))
-    folder = local_path(scratch_path(spark, "python-package"))
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "swipeworks.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(package):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its Hadoop file system."""
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from swipeworks.functions.time import epoch_seconds, parse_ts
-from swipeworks.session import local_path, path_exists, scratch_path, ship_package
+from swipeworks.session import is_folder, path_exists, scratch_path
 from swipeworks.sources.transactions import FEED_COLUMNS, table_path
 
 FEED_SCHEMA = ", ".join(f"{n} {t}" for n, t in FEED_COLUMNS)
@@ -45,8 +45,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lp = local_path(path)
-    if "://" in path or os.path.isdir(lp):
+    if is_folder(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -357,7 +356,6 @@ def feed_card_velocity(spark: SparkSession, data_dir: str, out_dir: str | None =
     trans_num wins.  A card's state is bounded by time, not by its volume.
     Rows without a readable time get NULL counts.
     """
-    ship_package(spark)
     table, ckpt = _locations(spark, "feed-velocity", out_dir)
     stream = read_feed_stream(spark, feed_path or table_path(data_dir, "txn_feed"), max_files_per_trigger)
     rows = stream.withColumn("ts", parse_ts()).select(
