@@ -7,9 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipeworks.llm import decontaminate, language, mixing, nearest, simhash, token_store
+from swipeworks.llm import (
+    decontaminate,
+    html_text,
+    language,
+    mixing,
+    nearest,
+    pseudo_likelihood,
+    simhash,
+    surrogates,
+    token_store,
+)
 from swipeworks.session import scratch_path
 
+# Surrogates are reproducible for whoever knows the key; set a secret one for real data.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "change me")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -59,3 +72,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near duplicates."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def surrogate_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    return surrogates.replace_entities(table(spark, data_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(table(spark, data_dir, "pages"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a word model trained on all documents."""
+    return pseudo_likelihood.score_texts(table(spark, data_dir, "documents"))
