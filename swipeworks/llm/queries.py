@@ -14,6 +14,7 @@ from swipeworks.llm import (
     mixing,
     nearest,
     pseudo_likelihood,
+    repeats,
     simhash,
     surrogates,
     token_store,
@@ -87,3 +88,11 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a word model trained on all documents."""
     return pseudo_likelihood.score_texts(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that occur anywhere else."""
+    found = repeats.remove_repeats(table(spark, data_dir, "documents"), keep_first=False)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda a, x: a + x["last"] - x["first"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

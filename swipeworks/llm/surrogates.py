@@ -20,16 +20,19 @@ from swipeworks.session import store
 # Java patterns by type, tried in this order at each place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+[\p{L}]{2,}",
-    "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\p{N})",
-    "secret": r"(?<![\p{L}\p{N}])(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,}(?![\p{L}\p{N}])",
-    "card": r"(?<![\p{L}\p{N}.+-])(?:\d{4}[ -]){3}\d{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.+-])\d{15,16}(?![\p{L}\p{N}])",
-    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\p{L}\p{N}])"
-             r"|(?<![\p{L}\p{N}+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
-    "name": r"(?<![\p{L}\p{N}])(?:Mr|Mrs|Ms|Miss|Mme|Mlle|Monsieur|Madame|Herr|Frau|Señor|Señora|Sr|Sra|господин|госпожа)"
+    "ip": r"(?=[0-9])(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\p{N})",
+    "secret": r"(?=[0-9a-f]{32})(?<![\p{L}\p{N}])(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,}(?![\p{L}\p{N}])",
+    "card": r"(?=[0-9]{4})(?<![\p{L}\p{N}.+-])(?:\d{4}[ -]){3}\d{4}(?![\p{L}\p{N}])|(?=[0-9]{15})(?<![\p{L}\p{N}.+-])\d{15,16}(?![\p{L}\p{N}])",
+    "iban": r"(?=[A-Z]{2}[0-9])(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    "ssn": r"(?=[0-9]{3}-)(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
+    "phone": r"(?=[+])(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\p{L}\p{N}])"
+             r"|(?=[(0-9])(?<![\p{L}\p{N}+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
+    "name": r"(?=[HMFSг])(?<![\p{L}\p{N}])(?:Mr|Mrs|Ms|Miss|Mme|Mlle|Monsieur|Madame|Herr|Frau|Señor|Señora|Sr|Sra|господин|госпожа)"
             r"\.? \p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?",
 }
+# What a text with any of them must hold; this is quick to rule out.
+SIGNS = (r"@|[0-9][0-9 .()-]{5}|[0-9a-f]{32}|[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"
+         r"|(?:[HMS]rs?|M[sm]e?|Miss|Mlle|Monsieur|Madame|Herr|Frau|Señora?|Sra|господин|госпожа)\.? \p{Lu}")
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 # Titles that tell a woman's name.
@@ -156,9 +159,11 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     replaced.  The same key gives the same surrogates for the same documents.
     """
     docs = docs.drop("n_replaced", "_found", "_new")
-    found = F.regexp_extract_all(F.col("text"), F.lit(f"({ANY})"), F.lit(1))
-    clean = docs.where(~F.coalesce(F.col("text").rlike(ANY), F.lit(False)))
-    marked = docs.where(F.col("text").rlike(ANY)).withColumn("_found", found)
+    text = F.col("text")
+    has_any = F.coalesce(text.rlike(SIGNS), F.lit(False)) & F.coalesce(text.rlike(ANY), F.lit(False))
+    clean = docs.where(~has_any)
+    marked = store(docs.where(has_any).withColumn("_found", F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1))),
+                   "marked")
 
     # Documents with the same entities share one list, and copies cost nothing more.
     lists = store(marked.groupBy("_found").agg(F.count("*").alias("n")).select("_found"), "entity-lists")
@@ -170,7 +175,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         F.col("text").alias("entity"), in_notation(F.col("kind"), F.col("text"), F.col("drawn")).alias("new"))
     placed = lists.select("_found", F.posexplode("_found").alias("place", "entity")).join(chosen, "entity")
     news = placed.groupBy("_found").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new"))
-    between = F.split(F.col("text"), ANY, -1)
+    between = F.split(text, ANY, -1)
     rebuilt = F.array_join(F.transform(between, lambda x, i: F.concat(
         x, F.coalesce(F.get(F.col("_new.new"), i), F.lit("")))), "")
     done = marked.join(news, "_found").withColumn("n_replaced", F.size("_found")).withColumn("text", rebuilt)
