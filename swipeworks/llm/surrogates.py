@@ -30,9 +30,8 @@ PATTERNS = {
     "name": r"(?=[HMFSг])(?<![\p{L}\p{N}])(?:Mr|Mrs|Ms|Miss|Mme|Mlle|Monsieur|Madame|Herr|Frau|Señor|Señora|Sr|Sra|господин|госпожа)"
             r"\.? \p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?",
 }
-# What a text with any of them must hold; this is quick to rule out.
-SIGNS = (r"@|[0-9][0-9 .()-]{5}|[0-9a-f]{32}|[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}"
-         r"|(?:[HMS]rs?|M[sm]e?|Miss|Mlle|Monsieur|Madame|Herr|Frau|Señora?|Sra|господин|госпожа)\.? \p{Lu}")
+# Every text with an entity holds one of these, and they are quickly ruled out.
+SIGNS = [r"[0-9@]", r"(?=[HMSFг])(?:[HMS]rs?|M[sm]e?|Miss|Mlle|Monsieur|Madame|Herr|Frau|Señora?|Sra|господин|госпожа)\.? \p{Lu}"]
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 # Titles that tell a woman's name.
@@ -160,7 +159,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """
     docs = docs.drop("n_replaced", "_found", "_new")
     text = F.col("text")
-    has_any = F.coalesce(text.rlike(SIGNS), F.lit(False)) & F.coalesce(text.rlike(ANY), F.lit(False))
+    has_any = F.coalesce((text.rlike(SIGNS[0]) | text.rlike(SIGNS[1])) & text.rlike(ANY), F.lit(False))
     clean = docs.where(~has_any)
     marked = store(docs.where(has_any).withColumn("_found", F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(1))),
                    "marked")
