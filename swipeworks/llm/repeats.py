@@ -30,8 +30,9 @@ from swipeworks.session import store
 LENGTH = 200
 GRAM = 32
 HALF = 128
-# Different pieces of one name that a bucket may hold, and pieces of a whole bucket.
-MOST_PIECES = 1000
+# Different pieces of one name that a bucket may take beside its usual pieces.  A piece has
+# some 280 bytes, and sorting takes about 80 bytes of memory for each.
+MOST_PIECES = 12_000
 BUCKET_PIECES = 8000
 PIECE = "doc bigint, row bigint, start bigint, n int, name bigint, piece bigint"
 
@@ -119,7 +120,7 @@ def bytes_of(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def find_pieces(docs: DataFrame) -> DataFrame:
     def run(batches):
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", 1 << 20):
             doc, start, n, name, piece = cut_pieces(*bytes_of(part))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc").take(pa.array(doc)), part.column("row").take(pa.array(doc)), pa.array(start),
@@ -207,7 +208,7 @@ def remove_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
     def cut_out(batches):
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", 1 << 20):
             spans, kept = [], []
             for text, hit in zip(part.column("text").to_pylist(), part.column("hits").to_pylist()):
                 covered = np.zeros(len(text) + 1, np.int32)
