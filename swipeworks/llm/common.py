@@ -43,7 +43,12 @@ def distinct_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     ends = lists.offsets.to_numpy()[1:].astype(np.int64) - lists.offsets[0].as_py()
     coded = lists.flatten().dictionary_encode()
-    return coded.indices.to_numpy(), coded.dictionary, ends
+    codes, empty = coded.indices.to_numpy(), pc.index(coded.dictionary, "").as_py()
+    if empty >= 0:
+        # An empty text, and white space at either end, give an empty word.
+        real = codes != empty
+        codes, ends = codes[real], np.concatenate([[0], np.cumsum(real)])[ends]
+    return codes, coded.dictionary, ends
 
 
 def spans_to_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

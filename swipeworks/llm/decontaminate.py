@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from swipeworks.llm.common import distinct_words, slices
+from swipeworks.llm.common import distinct_words, slices, spans_to_index
 
 # Highest edit distance in words, as a share of the item's words.
 MAX_EDITS = 0.2
@@ -128,26 +128,35 @@ class ItemIndex:
         keep[1:] &= key[1:] != key[:-1]
         return item[keep], start[keep]
 
-    def leaks(self, text: np.ndarray) -> list[dict]:
-        """The closest occurrence of every item found in one document's words."""
+    def leaks(self, words: np.ndarray, ends: np.ndarray) -> list[list[dict]]:
+        """The closest occurrence of every item in each of several documents, laid end to end."""
+        # Gaps wider than any item keep windows within one document.
+        gap = int(self.sizes.max()) + 1
+        lengths = np.diff(ends, prepend=0)
+        begins = ends - lengths + gap * np.arange(1, len(ends) + 1)
+        text = np.zeros(len(words) + gap * (len(ends) + 1), np.uint64)
+        text[spans_to_index(begins, lengths)] = words
         item, start = self.candidates(text)
-        if not len(item):
-            return []
-        begin = np.maximum(start, 0)
+        doc = np.searchsorted(begins + lengths, start, "right")
+        real = doc < len(ends)
+        item, doc = item[real], doc[real]
+        start = np.maximum(start[real], begins[doc])
         alike = np.zeros(len(item), bool)
         for walk, signed in zip(self.walks, self.signatures):
-            alike |= self.sign(text, begin, self.sizes[item], walk) == signed[item]
-        best: dict[int, tuple] = {}
-        for i, s in zip(item[alike].tolist(), begin[alike].tolist()):
-            if i in best and best[i][0] == 0:
+            alike |= self.sign(text, start, self.sizes[item], walk) == signed[item]
+        best: dict[tuple, tuple] = {}
+        for d, i, s in zip(doc[alike].tolist(), item[alike].tolist(), start[alike].tolist()):
+            if best.get((d, i), (1,))[0] == 0:
                 continue
-            slack = int(self.allowed[i])
-            low = max(0, s - slack)
-            edits, at = edit_distance(self.words[i], text[low:s + int(self.sizes[i]) + slack])
+            slack, begin = int(self.allowed[i]), int(begins[d])
+            low, high = max(begin, s - slack), min(begin + int(lengths[d]), s + int(self.sizes[i]) + slack)
+            edits, at = edit_distance(self.words[i], text[low:high])
             if edits <= slack:
-                best[i] = min(best.get(i, (edits, low + at)), (edits, low + at))
-        return [{"item_id": self.ids[i], "first_word": at, "edits": edits, "item_words": int(self.sizes[i])}
-                for i, (edits, at) in sorted(best.items())]
+                best[d, i] = min(best.get((d, i), (edits, low + at - begin)), (edits, low + at - begin))
+        found: list[list[dict]] = [[] for _ in ends]
+        for (d, i), (edits, at) in sorted(best.items()):
+            found[d].append({"item_id": self.ids[i], "first_word": at, "edits": edits, "item_words": int(self.sizes[i])})
+        return found
 
 
 def flag_leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
@@ -179,8 +188,7 @@ def search(docs: DataFrame, ids: list, words: list[np.ndarray], max_edits: float
     def run(batches):
         index = ItemIndex(ids, words, max_edits)
         for piece in slices(batches, "text"):
-            hashes, ends = word_hashes(piece.column("text"))
-            found = [index.leaks(hashes[a:b]) for a, b in zip(np.concatenate([[0], ends[:-1]]), ends)]
+            found = index.leaks(*word_hashes(piece.column("text")))
             if any(found):
                 found = [old + new for old, new in zip(piece.column("leaks").to_pylist(), found)]
                 kind = piece.schema.field("leaks").type

@@ -128,7 +128,7 @@ def number_words(docs: DataFrame) -> DataFrame:
 
     totals = docs.select("text").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     # A list of fixed length.
-    common = [r["word"] for r in totals.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()]
+    common = [r["word"] for r in totals.where("n > 0").orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()]
     known = pa.array(common, pa.string())
 
     def numbered(batches):

@@ -27,14 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipeworks.llm.common import distinct_words, slices, spans_to_index
+from swipeworks.llm.common import distinct_words, slices
 
 BLOCK = 4096
 SEGMENT_TOKENS = 1 << 20
 # Share of a block's values that the packed width must hold.
 PACKED_SHARE = 0.98
 # Distinct words whose ids a task remembers between batches.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 
 HEADER = "<IBHH"
 SEGMENT_SCHEMA = ("shard int, shard_offset bigint, n_tokens bigint, doc_ids array<bigint>, "
@@ -103,12 +103,11 @@ class TextEncoder:
         new = [w for w in words if w not in self.known]
         self.known.update(zip(new, self._encode(new)))
         each = [self.known[w] for w in words]
-        flat = np.frombuffer(b"".join(each), "<u4")
-        sizes = np.array([len(x) // 4 for x in each], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        lengths = sizes[codes]
-        total = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], ends])]
-        return flat[spans_to_index(starts[codes], lengths)], np.diff(total)
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        ids = pa.array(np.frombuffer(b"".join(each), "<u4"))
+        by_word = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]), ids)
+        total = np.concatenate([[0], np.cumsum(sizes[codes])])[np.concatenate([[0], ends])]
+        return by_word.take(pa.array(codes)).flatten().to_numpy(), np.diff(total)
 
 
 def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
