@@ -52,6 +52,7 @@ class WindowNetwork:
             value = random.normal(0, 0.1, shape) if flat is None else flat[at:at + size].reshape(shape)
             setattr(self, name, np.array(value, np.float32))
             at += size
+        self.seen = {name: np.ones(shape, np.float32) for name, shape in SHAPES.items()}
 
     def flat(self) -> np.ndarray:
         return np.concatenate([getattr(self, name).ravel() for name in SHAPES])
@@ -85,19 +86,20 @@ class WindowNetwork:
         inner[rows, member] -= 1
         back = (outer @ self.groups.T + np.einsum("nw,nhw->nh", inner, own)) * (1 - hidden ** 2)
         to_words = (back @ self.sides.T).reshape(-1, EMBEDDING)
-        rate = np.float32(RATE)
-        self.groups -= rate * hidden.T @ outer / 16
-        self.group_bias -= rate * outer.sum(0) / 16
+        members, member_bias = np.zeros_like(self.members), np.zeros_like(self.member_bias)
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        for g in range(GROUPS):
+        for g in np.flatnonzero(np.diff(ends)):
             some = order[ends[g]:ends[g + 1]]
-            if len(some):
-                self.members[g] -= rate * hidden[some].T @ inner[some] / 16
-                self.member_bias[g] -= rate * inner[some].sum(0) / 16
-        self.sides -= rate * seen.T @ back / 16
-        self.bias -= rate * back.sum(0) / 16
-        np.subtract.at(self.words, context.ravel(), rate * to_words / 16)
+            members[g], member_bias[g] = hidden[some].T @ inner[some], inner[some].sum(0)
+        words = np.zeros_like(self.words)
+        np.add.at(words, context.ravel(), to_words)
+        slopes = {"words": words, "sides": seen.T @ back, "bias": back.sum(0), "groups": hidden.T @ outer,
+                  "group_bias": outer.sum(0), "members": members, "member_bias": member_bias}
+        # Steps shrink with the slopes a weight has seen, so that frequent words don't overshoot.
+        for name, slope in slopes.items():
+            self.seen[name] += slope * slope
+            getattr(self, name)[...] -= np.float32(RATE) * slope / np.sqrt(self.seen[name])
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
