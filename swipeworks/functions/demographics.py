@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swipeworks.functions.time import _c
+from swipeworks.functions.time import _c, seconds_between
 
 SECONDS_PER_YEAR = 365.25 * 86400.0
 STUDY_AS_OF = "2021-01-01"
@@ -17,7 +17,7 @@ def age_elapsed(dob_date, ts) -> Column:
     Negative ages are raised to 0; a missing input gives NULL (a plain
     ``greatest`` would turn NULL into 0).
     """
-    secs = F.timestamp_diff("SECOND", _c(dob_date).cast("timestamp_ntz"), _c(ts))
+    secs = seconds_between(_c(dob_date).cast("timestamp_ntz"), ts)
     age = secs.cast("double") / F.lit(SECONDS_PER_YEAR)
     return F.when(age < 0, F.lit(0.0)).otherwise(age)
 

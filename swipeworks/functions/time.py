@@ -24,21 +24,26 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def strip(text: Column) -> Column:
+    """Text without white space at either end."""
+    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+
+
 def parse_ts(col="trans_date_trans_time") -> Column:
     """Trimmed ``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ, else NULL."""
-    text = F.trim(_c(col))
+    text = strip(_c(col))
     return F.when(text.rlike(TS_LAYOUT), text.try_cast("timestamp_ntz"))
 
 
 def parse_date(col="dob", trim: bool = False) -> Column:
     """``yyyy-MM-dd`` text naming a real date to DATE, else NULL."""
-    text = F.trim(_c(col)) if trim else _c(col)
+    text = strip(_c(col)) if trim else _c(col)
     return F.when(text.rlike(DATE_LAYOUT), text.try_cast("date"))
 
 
 def is_date_text(col) -> Column:
     """True when trimmed text reads as a real ``yyyy-MM-dd`` date or time."""
-    text = F.trim(_c(col))
+    text = strip(_c(col))
     as_date = F.when(text.rlike(DATE_LAYOUT), text.try_cast("date"))
     as_ts = F.when(text.rlike(TS_LAYOUT), text.try_cast("timestamp_ntz"))
     return F.coalesce(as_date.isNotNull() | as_ts.isNotNull(), F.lit(False))
@@ -149,4 +154,14 @@ def study_hour_band(h: Column) -> Column:
 
 def epoch_seconds(ts) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a wall-clock timestamp."""
-    return F.timestamp_diff("SECOND", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), _c(ts))
+    return seconds_between(F.lit(EPOCH_TEXT).cast("timestamp_ntz"), ts)
+
+
+def seconds_between(start, end) -> Column:
+    """Whole seconds between two wall-clock timestamps, the same in every session time zone."""
+    return (_c(end) - _c(start)).cast("bigint")
+
+
+def hour_start(ts) -> Column:
+    """The wall-clock hour that holds a timestamp of whole seconds."""
+    return _c(ts) - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(_c(ts)), F.second(_c(ts)))

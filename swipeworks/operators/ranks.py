@@ -14,7 +14,9 @@ From the offsets follow exact interpolated quantiles (pandas' default
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipeworks.session import store
@@ -102,12 +104,12 @@ def exact_quantiles(long_df: DataFrame, probs: list[float], by: list[str],
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column."""
-    long_df = long_form(df, columns)
-    moments = long_df.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    long_df = materialize(long_df)
-    qs = exact_quantiles(long_df, [0.25, 0.5, 0.75], ["column_name"])
+    values = {c: F.col(c).cast("double") for c in columns}
+    moments = df.agg(*[F.struct(
+        F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max")).alias(f"m{i}") for i, (c, v) in enumerate(values.items())])
+    moments = moments.select(F.inline(F.array(*[f"m{i}" for i in range(len(columns))])))
+    qs = exact_quantiles(long_form(df, columns), [0.25, 0.5, 0.75], ["column_name"])
     piv = qs.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(n)
           for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
@@ -121,7 +123,7 @@ def spearman(df: DataFrame, target: str, features: list[str], method: str = "spe
     Returns (feature, n, rho).  With ``method='spearman'`` both columns are
     replaced by average ranks (ties share the mean position) computed over
     the rows where both are present; ``'pearson'`` uses the raw values.
-    rho is NULL when either side is constant.  The work runs on the joint
+    rho is NULL when either side is constant, and n 0 without such rows.  The work runs on the joint
     value-count table (feature, x, y) -> rows, never on raw rows.
     """
     pairs = df.select(F.explode(F.array(*[
@@ -140,7 +142,9 @@ def spearman(df: DataFrame, target: str, features: list[str], method: str = "spe
         joint = joint.join(xs, ["feature", "x"]).join(ys, ["feature", "y"])
     else:
         joint = joint.withColumn("rx", F.col("x")).withColumn("ry", F.col("y"))
-    return weighted_pearson(joint, ["feature"], "rx", "ry", "w").select("feature", "n", "rho")
+    found = weighted_pearson(joint, ["feature"], "rx", "ry", "w")
+    every = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return every.join(found, "feature", "left").select("feature", F.coalesce("n", F.lit(0)).alias("n"), "rho")
 
 
 def weighted_pearson(t: DataFrame, by: list[str], x: str, y: str, w: str) -> DataFrame:
@@ -163,41 +167,20 @@ def weighted_pearson(t: DataFrame, by: list[str], x: str, y: str, w: str) -> Dat
     return agg.select(*by, "n", clipped.alias("rho"))
 
 
-def bucket_index(v: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """Equal-width bin floor((v - lo) * bins / (hi - lo)); the maximum in the last bin.
-
-    All values fall in bin 0 when lo = hi.
-    """
-    raw = F.floor((v - lo) * F.lit(bins) / (hi - lo)).cast("int")
-    return (F.when(hi == lo, F.lit(0))
-            .when(raw >= bins, F.lit(bins - 1))
-            .when(raw < 0, F.lit(0))
-            .otherwise(raw))
-
-
-# Groups up to this many rows get exact interpolated percentiles; larger
-# groups use a bounded sketch, whose nearest-rank answer then lies within
-# one hundredth of the target rank.
-EXACT_GROUP_ROWS = 10_000
+# Width of the value bins of approximate quantiles, relative to the value.
+BIN_WIDTH = 0.01
 
 
-def group_quantiles(df: DataFrame, key: str, value: str, probs: list[float],
-                    accuracy: int = 10000, exact_rows: int | None = None) -> DataFrame:
-    """(key, p, n, q): per-group quantiles, exact for small groups, sketched for large ones.
+def group_quantiles(df: DataFrame, key: str, value: str, probs: list[float], width: float = BIN_WIDTH) -> DataFrame:
+    """(key, p, n, q): per-group quantiles, off by at most half of ``width``.
 
-    Small groups hold at most ``exact_rows`` values in one aggregation
-    buffer; large groups keep a fixed-size sketch, so memory per group is
-    bounded either way.
+    Values are counted in bins whose width is a fixed share of the value,
+    with zero and negative values apart, so a group of any size takes a few
+    thousand counts at most.
     """
-    exact_rows = EXACT_GROUP_ROWS if exact_rows is None else exact_rows
-    base = df.where(F.col(value).isNotNull())
+    v = F.col(value).cast("double")
+    step = math.log1p(width)
+    middle = F.signum(v) * F.exp((F.floor(F.log(F.abs(v)) / step) + 0.5) * step)
+    base = df.where(v.isNotNull()).select(key, F.when(v == 0, F.lit(0.0)).otherwise(middle).alias("v"))
     sizes = base.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    tagged = base.join(sizes, key)
-    small = (tagged.where(F.col("n") <= exact_rows).groupBy(key, "n")
-             .agg(F.percentile(value, probs).alias("__qs")))
-    large = (tagged.where(F.col("n") > exact_rows).groupBy(key, "n")
-             .agg(F.percentile_approx(value, probs, accuracy).cast("array<double>").alias("__qs")))
-    both = small.unionByName(large)
-    out = both.select(key, "n", F.posexplode("__qs").alias("__i", "q"))
-    p = F.element_at(F.array(*[F.lit(float(x)) for x in probs]), F.col("__i") + 1)
-    return out.select(key, p.alias("p"), "n", "q")
+    return exact_quantiles(base, probs, [key]).join(sizes, key).select(key, "p", "n", "q")

@@ -69,6 +69,11 @@ def trailing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                         "prior_30_days", "count_30_days")
 
 
+def card_velocity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live feed's hourly and daily card counts, over the training table."""
+    return B.card_velocity(train_rows(spark, data_dir))
+
+
 def card_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution across cards of per-card mean, deviation and count."""
     per_card = train_rows(spark, data_dir).groupBy("cc_num").agg(
@@ -186,3 +191,13 @@ WITH c AS (SELECT cc_num, avg(amt) AS cust_mean_amt, stddev_samp(amt) AS cust_st
     f"SELECT '{s}' AS statistic, count({s}) AS n, avg({s}) AS mean, stddev_samp({s}) AS std, min({s}) AS min, "
     f"quantile_cont({s}, 0.25) AS q25, quantile_cont({s}, 0.5) AS q50, quantile_cont({s}, 0.75) AS q75, "
     f"max({s}) AS max FROM c" for s in ("cust_mean_amt", "cust_std_amt", "cust_txn_count"))
+
+CARD_VELOCITY_HISTORY_SQL = f"""
+WITH t AS (SELECT trans_num, cc_num, amt, {SQL_TS} AS ts FROM {DISTINCT_TRAIN}),
+p AS (SELECT a.trans_num, count(*) FILTER (WHERE b.ts >= a.ts - INTERVAL 1 HOUR) AS h, count(*) AS d, sum(b.amt) AS s
+      FROM t a JOIN t b ON a.cc_num = b.cc_num AND (b.ts, b.trans_num) < (a.ts, a.trans_num) AND b.ts >= a.ts - INTERVAL 24 HOUR
+      WHERE a.ts IS NOT NULL AND b.ts IS NOT NULL GROUP BY a.trans_num)
+SELECT t.trans_num, cc_num, CASE WHEN ts IS NOT NULL THEN coalesce(h, 0) END AS txn_1h,
+       CASE WHEN ts IS NOT NULL THEN coalesce(d, 0) END AS txn_24h, CASE WHEN ts IS NOT NULL THEN coalesce(s, 0) END AS amt_24h
+FROM t LEFT JOIN p USING (trans_num)
+"""

@@ -175,15 +175,10 @@ def outlier_flag_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def approx_category_medians(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Held-out amount over a bounded-memory training category median.
-
-    Small categories get the exact median, large ones a
-    ``percentile_approx`` sketch (rank error about 1/accuracy); one estimate
-    serves every row of a category.
-    """
+def approx_category_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out amount over its training category's median, estimated within one per cent."""
     train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
-    med = group_quantiles(train, "category", "amt", [0.5], accuracy).select("category", F.col("q").alias("__med"))
+    med = group_quantiles(train, "category", "amt", [0.5]).select("category", F.col("q").alias("__med"))
     df = Lookup(med, ["category"]).attach(test)
     return df.select("trans_num", F.try_divide(F.col("amt"), F.when(F.col("__med") != 0, F.col("__med")))
                      .alias("amt_vs_cat_median"))

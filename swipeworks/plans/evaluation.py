@@ -78,6 +78,48 @@ def repair_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model_name", "trans_num", "amt")
 
 
+def repaired_rmse_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of each regression model before and after repair, over the same rows."""
+    scores = model_scores(spark, data_dir)
+    models = scores.where(F.col("amt_pred").isNotNull()).select("model_name").distinct()
+    train = train_rows(spark, data_dir)
+    test = MeanImputer(["city_pop"]).fit(train).transform(test_rows(spark, data_dir))
+    pairs = scores.join(models, "model_name").select("model_name", "trans_num", F.col("amt_pred").alias("pred")).join(
+        test.select("trans_num", F.col("amt").alias("actual"), *REPAIR_KEYS), "trans_num")
+    fixed = repair_predictions(pairs, "pred", REPAIR_KEYS, by=["model_name"], out="repaired")
+    scored = F.col("pred").isNotNull()
+    error = lambda c: F.sqrt(F.avg(F.when(scored, F.pow(F.col("actual") - F.col(c), F.lit(2.0)))))
+    return fixed.groupBy("model_name").agg(
+        F.count_if(scored).alias("n"), error("pred").alias("rmse_raw"), error("repaired").alias("rmse_repaired"),
+        F.count_if(~scored | (F.col("pred") <= 0)).alias("repaired")).where("n > 0")
+
+
+def amount_error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each regression model's error and non-positive predictions per spending category."""
+    scores = model_scores(spark, data_dir).where(F.col("amt_pred").isNotNull())
+    pairs = scores.join(test_rows(spark, data_dir).select("trans_num", "amt", "category"), "trans_num")
+    cells = pairs.groupBy("model_name", "category").agg(
+        F.count("*").alias("n"), F.count_if(F.col("amt_pred") <= 0).alias("nonpositive"),
+        F.sum(F.pow(F.col("amt") - F.col("amt_pred"), F.lit(2.0))).alias("error"))
+    whole = F.sum("error").over(Window.partitionBy("model_name"))
+    return cells.select("model_name", "category", "n", "nonpositive", F.sqrt(F.col("error") / F.col("n")).alias("rmse"),
+                        F.try_divide("error", F.when(whole != 0, whole)).alias("error_share"))
+
+
+def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's stored predictions cover every held-out transaction exactly once."""
+    scores = read_table(spark, data_dir, "model_scores").groupBy("model_name", "trans_num").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("amt_pred").isNotNull() | F.col("fraud_pred").isNotNull()).alias("filled"))
+    test = read_table(spark, data_dir, "card_txn_test").select("trans_num", F.lit(True).alias("known")).distinct()
+    models = scores.join(test, "trans_num", "left").groupBy("model_name").agg(
+        F.sum("rows").alias("score_rows"), (F.sum("rows") - F.count("*")).alias("repeated"),
+        F.count_if(F.col("known").isNull()).alias("unknown"), F.count("known").alias("found"),
+        F.count_if(F.col("known") & (F.col("filled") == 0)).alias("empty"))
+    out = models.withColumn("missing", F.lit(test.count()) - F.col("found"))
+    complete = (F.col("repeated") + F.col("unknown") + F.col("missing") + F.col("empty")) == 0
+    return out.select("model_name", "score_rows", "repeated", "unknown", "missing", "empty", complete.alias("complete"))
+
+
 DISTINCT_TEST = "(SELECT DISTINCT * FROM card_txn_test)"
 DISTINCT_SCORES = "(SELECT DISTINCT * FROM model_scores)"
 
@@ -120,3 +162,29 @@ SELECT task, CAST(row_number() OVER (PARTITION BY task ORDER BY CASE WHEN metric
        model_name, family, metric, score
 FROM j
 """
+
+REPAIRED_MODELS_SQL = f"""
+SELECT s.model_name, count(s.amt_pred) AS n, sqrt(avg(pow(t.amt - s.amt_pred, 2))) AS rmse_raw,
+       count(*) FILTER (WHERE s.amt_pred IS NULL OR s.amt_pred <= 0) AS repaired
+FROM {DISTINCT_SCORES} s JOIN {DISTINCT_TEST} t USING (trans_num)
+GROUP BY s.model_name HAVING count(s.amt_pred) > 0
+"""
+
+AMOUNT_ERROR_BY_CATEGORY_SQL = f"""
+WITH c AS (SELECT s.model_name, t.category, count(*) AS n, count(*) FILTER (WHERE s.amt_pred <= 0) AS nonpositive,
+                  sum(pow(t.amt - s.amt_pred, 2)) AS e
+           FROM {DISTINCT_SCORES} s JOIN {DISTINCT_TEST} t USING (trans_num) WHERE s.amt_pred IS NOT NULL GROUP BY ALL)
+SELECT model_name, category, n, nonpositive, sqrt(e / n) AS rmse,
+       e / nullif(sum(e) OVER (PARTITION BY model_name), 0) AS error_share FROM c
+"""
+
+PREDICTION_COVERAGE_SQL = """
+WITH t AS (SELECT DISTINCT trans_num FROM card_txn_test),
+s AS (SELECT model_name, trans_num, count(*) AS c, count(amt_pred) + count(fraud_pred) AS f FROM model_scores GROUP BY ALL),
+m AS (SELECT s.model_name, CAST(sum(c) AS BIGINT) AS score_rows, CAST(sum(c) - count(*) AS BIGINT) AS repeated,
+             count(*) FILTER (WHERE t.trans_num IS NULL) AS unknown,
+             (SELECT count(*) FROM t) - count(t.trans_num) AS missing,
+             count(*) FILTER (WHERE t.trans_num IS NOT NULL AND f = 0) AS empty
+      FROM s LEFT JOIN t USING (trans_num) GROUP BY s.model_name)
+SELECT *, repeated = 0 AND unknown = 0 AND missing = 0 AND empty = 0 AS complete FROM m
+"""

@@ -14,7 +14,7 @@ from swipeworks.operators import profile as P
 from swipeworks.operators.ranks import describe, exact_quantiles, group_quantiles, long_form
 from swipeworks.plans.common import train_rows
 from swipeworks.session import scratch_path
-from swipeworks.sources.sinks import write_csv
+from swipeworks.sources.sinks import read_csv, write_csv
 from swipeworks.sources.transactions import NUMERIC_COLUMNS, distinct_rows, read_raw
 
 HISTOGRAM_BINS = {c: (50 if c == "amt" else 30) for c in NUMERIC_COLUMNS}
@@ -111,6 +111,47 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.gaussian_density(df, "amt", "is_fraud", 200)
 
 
+def age_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of cardholder age, 200 grid points."""
+    ages = train_rows(spark, data_dir).select(D.age_days("dob_date", "ts").alias("age"), F.lit(0).alias("all"))
+    return P.gaussian_density(ages, "age", "all", 200).drop("all")
+
+
+def age_and_small_amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cardholder age in 100 bins and amounts below 500 in 40 bins."""
+    values = train_rows(spark, data_dir).select(
+        D.age_days("dob_date", "ts").alias("age"), F.when(F.col("amt") < 500, F.col("amt")).alias("amt_under_500"))
+    return P.histograms(values, {"age": 100, "amt_under_500": 40}).withColumnRenamed("column_name", "series")
+
+
+CODED_COLUMNS = ["cc_num", "category", "merchant", "city", "state", "job"]
+
+
+def unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of coded columns in held-out and live transactions that training never had."""
+    def stacked(df: DataFrame) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in CODED_COLUMNS])
+        return df.select("table_name", F.explode(pairs).alias("p")).select("table_name", "p.*")
+
+    live = read_raw(spark, data_dir, "txn_feed").groupBy("trans_num").agg(
+        F.min_by(F.struct(*CODED_COLUMNS), "delivery_seq").alias("r")).select(F.lit("txn_feed").alias("table_name"), "r.*")
+    held = distinct_rows(read_raw(spark, data_dir, "card_txn_test")).select(
+        F.lit("card_txn_test").alias("table_name"), *CODED_COLUMNS)
+    counts = stacked(held.union(live)).groupBy("table_name", "column_name", "value").agg(F.count("*").alias("n"))
+    known = stacked(read_raw(spark, data_dir, "card_txn_train").withColumn("table_name", F.lit("train"))).select(
+        "column_name", "value", F.lit(True).alias("known")).distinct()
+    unseen = F.col("value").isNotNull() & F.col("known").isNull()
+    found = counts.join(known, ["column_name", "value"], "left").groupBy("table_name", "column_name").agg(
+        F.count("value").alias("distinct_values"), F.count_if(unseen).alias("unseen_values"),
+        F.coalesce(F.sum(F.when(unseen, F.col("n"))), F.lit(0)).alias("unseen_rows"), F.sum("n").alias("total"))
+    every = spark.createDataFrame([(t, c) for t in ("card_txn_test", "txn_feed") for c in CODED_COLUMNS],
+                                  "table_name string, column_name string")
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return every.join(found, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", none("distinct_values"), none("unseen_values"), none("unseen_rows"),
+        (100.0 * F.col("unseen_rows") / F.col("total")).alias("unseen_pct"))
+
+
 def monthly_category_pivot(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
     """Mean amount per month of ``year`` and category, inner empty months NULL."""
     df = train_rows(spark, data_dir).where(F.year("ts") == year)
@@ -154,14 +195,10 @@ def travel_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("month", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean_amt")
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Amount percentiles per category with bounded memory per category.
-
-    Categories up to ``EXACT_GROUP_ROWS`` rows get exact interpolated
-    percentiles; larger ones a ``percentile_approx`` sketch.
-    """
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount percentiles per category, within one per cent, from counts in narrow value bins."""
     probs = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
-    out = group_quantiles(train_rows(spark, data_dir), "category", "amt", probs, accuracy)
+    out = group_quantiles(train_rows(spark, data_dir), "category", "amt", probs)
     return out.select("category", "p", "n", F.col("q").alias("amt_q"))
 
 
@@ -183,7 +220,7 @@ def dataset_profile_job(spark: SparkSession, data_dir: str, out_dir: str | None
     write_csv(summary.coalesce(1), f"{out}/row_summary")
     schema = ("table_name string, column_name string, dtype string, example_value string, "
               "n_unique_non_na bigint, is_na bigint, n_unique_dup bigint, parseable_date_pos boolean")
-    return spark.read.schema(schema).option("header", True).csv(f"{out}/column_profile")
+    return read_csv(spark, f"{out}/column_profile", schema)
 
 
 DISTINCT_TRAIN = "(SELECT DISTINCT * FROM card_txn_train)"
@@ -296,3 +333,22 @@ SELECT g.is_fraud, g.bin, q.p1 + g.bin * (q.p99 - q.p1) / 50 AS lo,
        (SELECT count(*) FROM c WHERE c.is_fraud = g.is_fraud AND c.bin = g.bin) AS count
 FROM g CROSS JOIN q
 """
+
+_AGE_SQL = ("datediff('day', CASE WHEN regexp_full_match(dob, '\\d{4}-\\d{2}-\\d{2}') THEN try_cast(dob AS DATE) END, "
+            f"CAST({SQL_TS} AS DATE)) / 365.25")
+
+AGE_DENSITY_CURVE_SQL = f"""
+WITH a AS (SELECT {_AGE_SQL} AS x FROM {DISTINCT_TRAIN}), v AS (SELECT x, count(*) AS w FROM a WHERE x IS NOT NULL GROUP BY x),
+s AS (SELECT count(x) AS n, stddev_samp(x) * pow(count(x), -0.2) AS h, min(x) AS lo, max(x) AS hi FROM a),
+g AS (SELECT CAST(i AS INT) AS point, lo - 3 * h + i * (hi - lo + 6 * h) / 199 AS x, n, h FROM s, range(200) r(i))
+SELECT point, g.x, sum(w * exp(-pow((g.x - v.x) / h, 2) / 2)) / any_value(n * h * sqrt(2 * pi())) AS density
+FROM g, v GROUP BY point, g.x
+"""
+
+UNSEEN_VALUES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values,
+       count(DISTINCT {c}) FILTER (WHERE {c} NOT IN (SELECT {c} FROM card_txn_train WHERE {c} IS NOT NULL)) AS unseen_values,
+       count(*) FILTER (WHERE {c} NOT IN (SELECT {c} FROM card_txn_train WHERE {c} IS NOT NULL)) AS unseen_rows,
+       100.0 * unseen_rows / count(*) AS unseen_pct
+FROM (SELECT trans_num, arg_min_null({c}, {o}) AS {c} FROM {t} GROUP BY trans_num)"""
+    for t, o in (("card_txn_test", "unix_time"), ("txn_feed", "delivery_seq")) for c in CODED_COLUMNS)

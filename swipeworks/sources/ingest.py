@@ -45,7 +45,7 @@ def clean(df: DataFrame, split: str) -> tuple[DataFrame, DataFrame]:
     rows = parsed.select(
         F.lit(split).alias("split"), "trans_num", F.col("__ts").alias("ts"),
         *[F.col("__dob").alias("dob") if c == "dob" else F.col(c) for c in CLEAN_COLUMNS[3:]],
-        F.date_format("__ts", "yyyy-MM").alias("ts_month"))
+        F.substring(F.col("__ts").cast("string"), 1, 7).alias("ts_month"))
     return rows, quarantine
 
 

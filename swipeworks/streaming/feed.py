@@ -19,21 +19,17 @@ records).  This is an upsert without rewriting the table on every batch.
 
 from __future__ import annotations
 
-import bisect
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from swipeworks.functions.time import epoch_seconds, parse_ts
+from swipeworks.functions.time import hour_start, parse_ts
+from swipeworks.operators.behaviour import card_velocity
 from swipeworks.session import is_folder, path_exists, scratch_path
 from swipeworks.sources.transactions import FEED_COLUMNS, table_path
 
 FEED_SCHEMA = ", ".join(f"{n} {t}" for n, t in FEED_COLUMNS)
-# How long after its first delivery a redelivery can still arrive.
-REDELIVERY_HORIZON = "7 days"
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -137,47 +133,38 @@ def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------------ hourly volume
 
-def feed_hourly_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Transactions, amount and late arrivals per event-time hour and category.
+def first_deliveries(spark: SparkSession, data_dir: str, name: str, columns: list[str], out_dir: str | None,
+                     feed_path: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    """Drain the feed into a table of first deliveries and return one row per trans_num.
 
-    Lateness depends on when the *first* delivery arrived, so each
-    micro-batch keeps the lowest-sequence delivery of every trans_num,
-    drops those already counted by earlier batches (an anti-join against
-    the recorded first deliveries of the redelivery horizon) and writes
-    partial hourly counts.  The keyed view sums the partials, so a late row
-    updates its own window whenever it arrives.
+    Each micro-batch writes the first delivery it holds of every transaction.
+    Reading keeps the lowest sequence over all batches, so a redelivery
+    changes nothing however late it comes, and no streaming state is kept.
     """
-    base = (out_dir or scratch_path(spark, "feed-hourly")).rstrip("/")
-    parts_path, seen_path, ckpt = f"{base}/table", f"{base}/seen", f"{base}/checkpoint"
+    table, ckpt = _locations(spark, name, out_dir)
     stream = read_feed_stream(spark, feed_path or table_path(data_dir, "txn_feed"), max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("trans_num").agg(F.min_by(
-            F.struct("received_at", "trans_date_trans_time", "category", "amt"), F.col("delivery_seq")).alias("r"))
-        first = first.select("trans_num", "r.*")
-        if path_exists(spark, seen_path):
-            horizon = batch.agg(F.min("received_at")).first()[0]
-            seen = (spark.read.parquet(seen_path)
-                    .where((F.col("_batch") != batch_id)
-                           & (F.col("received_at") >= F.lit(horizon) - F.expr(f"INTERVAL {REDELIVERY_HORIZON}")))
-                    .select("trans_num"))
-            first = first.join(seen, "trans_num", "left_anti")
-        first = first.persist()
-        first.select("trans_num", "received_at").write.mode("overwrite").parquet(f"{seen_path}/_batch={batch_id}")
-        rows = first.withColumn("ts", parse_ts()).where(F.col("ts").isNotNull())
-        late = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at")) > 600 * 1000000
-        part = rows.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"), "category").agg(
-            F.count(F.lit(1)).alias("transactions"), F.sum("amt").alias("total_amt"),
-            F.count_if(late).alias("late_rows"))
-        part.write.mode("overwrite").parquet(f"{parts_path}/_batch={batch_id}")
-        first.unpersist()
+        first_in_batch(batch.select("trans_num", "delivery_seq", *columns)).write.mode("overwrite").parquet(
+            f"{table}/_batch={batch_id}")
 
     run_stream(stream, ckpt, sink)
-    raw = spark.read.parquet(parts_path)
-    return raw.groupBy("window_start", "category").agg(
-        F.sum("transactions").alias("transactions"), F.sum("total_amt").alias("total_amt"),
-        F.sum("late_rows").alias("late_rows"))
+    return first_in_batch(spark.read.parquet(table).drop("_batch"))
+
+
+def feed_hourly_volume(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Transactions, amount and late arrivals per event-time hour and category.
+
+    Every transaction counts once, by its first delivery; a late one counts
+    in its own hour.
+    """
+    first = first_deliveries(spark, data_dir, "feed-hourly", ["received_at", "trans_date_trans_time", "category", "amt"],
+                             out_dir, feed_path, max_files_per_trigger)
+    rows = first.withColumn("ts", parse_ts()).where(F.col("ts").isNotNull())
+    late = F.col("received_at").cast("timestamp_ntz") - F.col("ts") > F.expr("INTERVAL '10' MINUTE")
+    return rows.groupBy(hour_start("ts").alias("window_start"), "category").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amt").alias("total_amt"), F.count_if(late).alias("late_rows"))
 
 
 # ------------------------------------------------------------------ outlier flags
@@ -280,91 +267,17 @@ def feed_merge_into_history(spark: SparkSession, data_dir: str, out_dir: str | N
 
 # ------------------------------------------------------------------ card velocity
 
-VELOCITY_OUT = "trans_num string, cc_num bigint, txn_1h bigint, txn_24h bigint, amt_24h double"
-VELOCITY_STATE = "trans_num array<string>, e array<bigint>, amt array<double>, untimed array<string>"
-# Card history kept in state: the longest window plus the redelivery horizon.
-VELOCITY_RETENTION_SECONDS = 24 * 3600 + 7 * 24 * 3600
-
-
-def _velocity(hist: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
-    """Counts for ``targets`` rows against the card history ``hist`` (sorted by e, trans_num)."""
-    import numpy as np
-    e = hist["e"].to_numpy()
-    order = list(zip(e.tolist(), hist["trans_num"].tolist()))
-    csum = np.concatenate([[0.0], np.cumsum(hist["amt"].fillna(0.0).to_numpy())])
-    out = []
-    for te, tn in zip(targets["e"].tolist(), targets["trans_num"].tolist()):
-        pos = bisect.bisect_left(order, (te, tn))
-        lo1 = int(np.searchsorted(e, te - 3600, side="left"))
-        lo24 = int(np.searchsorted(e, te - 86400, side="left"))
-        out.append((tn, pos - lo1, pos - lo24, float(csum[pos] - csum[lo24])))
-    return pd.DataFrame(out, columns=["trans_num", "txn_1h", "txn_24h", "amt_24h"])
-
-
-def _velocity_update(key, batches, state):
-    """Per card: add first deliveries to the retained history, emit every changed row."""
-    import numpy as np
-    cc = key[0]
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        t, e, a, u = state.get
-        hist = pd.DataFrame({"trans_num": list(t), "e": list(e), "amt": list(a)})
-        untimed = set(u)
-    else:
-        hist = pd.DataFrame({"trans_num": pd.Series([], dtype=object), "e": pd.Series([], dtype="int64"),
-                             "amt": pd.Series([], dtype=float)})
-        untimed = set()
-    new = new.sort_values("delivery_seq", kind="mergesort").drop_duplicates("trans_num")
-    new = new[~new["trans_num"].isin(set(hist["trans_num"]) | untimed)]
-    no_time = new[new["e"].isna()]
-    timed = new[new["e"].notna()][["trans_num", "e", "amt"]].copy()
-    timed["e"] = timed["e"].astype("int64")
-    parts = []
-    if len(no_time):
-        parts.append(pd.DataFrame({"trans_num": no_time["trans_num"], "cc_num": cc,
-                                   "txn_1h": None, "txn_24h": None, "amt_24h": None}))
-        untimed |= set(no_time["trans_num"])
-    if len(timed):
-        hist = pd.concat([hist, timed], ignore_index=True)
-        hist["e"] = hist["e"].astype("int64")
-        hist = hist.sort_values(["e", "trans_num"], kind="mergesort").reset_index(drop=True)
-        # Rows whose counts change: the new rows and any row up to a day after one.
-        ne = np.sort(timed["e"].to_numpy())
-        he = hist["e"].to_numpy()
-        idx = np.searchsorted(ne, he, side="right")
-        prev = np.where(idx > 0, ne[np.maximum(idx - 1, 0)], np.iinfo(np.int64).min // 2)
-        affected = hist[(he - prev <= 86400) & (he >= ne[0])]
-        counted = _velocity(hist, affected)
-        counted.insert(1, "cc_num", cc)
-        parts.append(counted)
-        hist = hist[hist["e"] >= int(hist["e"].max()) - VELOCITY_RETENTION_SECONDS]
-    state.update((hist["trans_num"].tolist(), hist["e"].astype("int64").tolist(), hist["amt"].tolist(),
-                  sorted(untimed)))
-    if parts:
-        yield pd.concat(parts, ignore_index=True)
-
-
 def feed_card_velocity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per arriving transaction, its card's transactions in the previous hour and day.
-
-    Stateful per card with ``applyInPandasWithState``: the state keeps the
-    card's recent history (a day plus the redelivery horizon) and the
-    transactions already seen, so a redelivery is ignored, a late row is
-    counted for the rows after it, and its own counts see the rows before
-    it.  Every changed row is re-emitted and the latest version per
-    trans_num wins.  A card's state is bounded by time, not by its volume.
-    Rows without a readable time get NULL counts.
+    """Per arriving transaction, its card's transactions in the previous hour and day of event time.
+
+    Counts are taken over the first deliveries of all transactions, so a late
+    row counts for those after it and a redelivery changes nothing.  Rows
+    without a readable time get NULL counts.
     """
-    table, ckpt = _locations(spark, "feed-velocity", out_dir)
-    stream = read_feed_stream(spark, feed_path or table_path(data_dir, "txn_feed"), max_files_per_trigger)
-    rows = stream.withColumn("ts", parse_ts()).select(
-        "cc_num", "trans_num", "delivery_seq", epoch_seconds("ts").alias("e"), "amt")
-    counted = rows.groupBy("cc_num").applyInPandasWithState(
-        _velocity_update, VELOCITY_OUT, VELOCITY_STATE, "append", GroupStateTimeout.NoTimeout)
-    keyed = KeyedTable(table, ["trans_num"], keep="latest")
-    run_stream(counted, ckpt, keyed.write_batch)
-    return keyed.read(spark).select("trans_num", "cc_num", "txn_1h", "txn_24h", "amt_24h")
+    first = first_deliveries(spark, data_dir, "feed-velocity", ["cc_num", "trans_date_trans_time", "amt"],
+                             out_dir, feed_path, max_files_per_trigger)
+    return card_velocity(first.select("trans_num", "cc_num", "amt", parse_ts().alias("ts")))
 
 
 _SQL_TS = ("CASE WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "

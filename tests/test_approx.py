@@ -23,10 +23,7 @@ def test_approx_column_profile(spark, sf001, odd_dir, folder):
             assert abs(row["approx_distinct"] - exact["d"]) <= 0.05 * exact["d"], c
 
 
-@pytest.mark.parametrize("exact_rows", [10_000, 200])
-def test_approx_amount_quantiles(spark, sf001, monkeypatch, exact_rows):
-    from swipeworks.operators import ranks
-    monkeypatch.setattr(ranks, "EXACT_GROUP_ROWS", exact_rows)
+def test_approx_amount_quantiles(spark, sf001):
     got = profiles.approx_amount_quantiles(spark, sf001).toPandas()
     data = duck(sf001, "SELECT category, amt FROM (SELECT DISTINCT * FROM card_txn_train)")
     for cat, grp in got.groupby("category"):
