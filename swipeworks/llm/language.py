@@ -29,6 +29,10 @@ ALPHABET = 5000
 # A document is rejected when its cross-entropy exceeds its language's highest
 # usual value by this factor.
 TOLERANCE = 1.25
+# Nats by which chance may raise the mean of one character; for n characters, by the root of n less.
+CHANCE = 6.0
+# Words with digits, such as numbers and keys, say little about the language.
+DIGIT_WEIGHT = 1e-6
 UNKNOWN = "und"
 PRIME = 0x9E3779B97F4A7C15
 
@@ -108,6 +112,7 @@ class LanguageModels:
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(cross-entropy per character and language, characters) of each text."""
         codes, words, ends = distinct_words(texts)
+        weight = np.where(pc.match_substring_regex(words, "[0-9]").to_numpy(zero_copy_only=False), DIGIT_WEIGHT, 1.0)
         words = pc.utf8_lower(words).to_pylist()
         if not words:
             return np.zeros((len(texts), len(self.models))), np.zeros(len(texts))
@@ -116,10 +121,10 @@ class LanguageModels:
         _, first, inverse = np.unique(ngrams[-1], return_index=True, return_inverse=True)
         few = [x[first] for x in ngrams], [x[first] for x in contexts]
         scores = np.stack([m.log_probabilities(*few) for m in self.models], axis=1)
-        by_word = sums_by_text(np.column_stack([scores, np.ones(len(scores))])[inverse], word_ends)
+        by_word = sums_by_text(np.column_stack([scores, np.ones(len(scores))])[inverse], word_ends) * weight[:, None]
         by_text = sums_by_text(by_word[codes], ends)
         chars = by_text[:, -1]
-        return -by_text[:, :-1] / np.maximum(chars, 1)[:, None], chars
+        return -by_text[:, :-1] / np.where(chars > 0, chars, 1.0)[:, None], chars
 
     def predict(self, texts: pa.Array, lettered: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """(language, score from 0 to 1, accepted) of each text; texts without letters are unknown."""
@@ -130,8 +135,9 @@ class LanguageModels:
         lowest = entropy[np.arange(len(best)), best]
         # Evidence grows with the text, up to about a sentence.
         odds = np.exp(-(entropy - lowest[:, None]) * np.minimum(chars, 60)[:, None])
+        limits = self.limits[best] + CHANCE / np.sqrt(np.maximum(chars, 1))
         names = [self.languages[i] if ok else UNKNOWN for i, ok in zip(best, lettered)]
-        return names, np.where(lettered, 1 / odds.sum(axis=1), 0.0), lettered & (lowest <= self.limits[best])
+        return names, np.where(lettered, 1 / odds.sum(axis=1), 0.0), lettered & (lowest <= limits)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -210,6 +210,10 @@ def test_languages(spark, data_root, docs, empty):
     held = language.identify(table, models).where(language.held_out(F.col("doc_id")))
     right, rows = held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
     assert rows > 100 and right > 0.97
+    word = table.where("lang = 'en'").orderBy("doc_id").first()["text"].split()[3]
+    short = [(1, f"{word} 4572244787104698 token=32bb02aa3b580bf8ab +1 (252) 555-8630"), (2, word), (3, "zqxj vkqz xxjw qqzk " * 20)]
+    kept = by_id(language.identify(spark.createDataFrame(short, "doc_id bigint, text string"), models))
+    assert [kept[i]["accepted"] for i in (1, 2, 3)] == [True, True, False]
     odd = by_id(language.identify(docs, models))
     assert all(odd[i]["lang_pred"] == "und" and not odd[i]["accepted"] for i in (2, 3, 4, 11))
     assert language.identify(empty, models).count() == 0
