@@ -20,6 +20,7 @@ run again and only committed files are ever read.
 from __future__ import annotations
 
 import struct
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +75,9 @@ class TextEncoder:
     """Encode whole texts with a ``tokenizers`` file given as JSON text.
 
     With ``words_apart`` every distinct word between white space is encoded
-    once; that is right only for tokenizers whose tokens never span white
-    space.  Otherwise texts are encoded as they are.
+    once, and the punctuation behind it apart; that is right only for
+    tokenizers whose tokens span neither.  Otherwise texts are encoded as
+    they are.
     """
 
     def __init__(self, tokenizer_json: str, words_apart: bool):
@@ -101,7 +103,13 @@ class TextEncoder:
         if len(self.known) > WORDS_KEPT:
             self.known = {}
         new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self._encode(new)))
+        # "end", "end." and "end," share the ids of "end".
+        heads = [w.rstrip(punctuation) for w in new]
+        heads = [h if h and h[-1].isalnum() else w for h, w in zip(heads, new)]
+        tails = [w[len(h):] for h, w in zip(heads, new)]
+        parts = list({*heads, *tails} - self.known.keys())
+        self.known.update(zip(parts, self._encode(parts)))
+        self.known.update((w, self.known[h] + self.known[t]) for w, h, t in zip(new, heads, tails) if t)
         each = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
         ids = pa.array(np.frombuffer(b"".join(each), "<u4"))

@@ -35,7 +35,7 @@ def texts():
     long = sentence(1, 20_000)
     passage = sentence(2, 60)
     return {0: sentence(3, 80), 1: sentence(3, 80), 2: None, 3: "", 4: " \t\n", 5: long, 6: sentence(3, 80) + " end",
-            7: "Ünï " + passage + " tail", 8: "other " + passage, 9: "a b", 10: "x" * 450, 11: "!?", 12: sentence(4, 300)}
+            7: "Ünï " + passage + " tail", 8: "other " + passage, 9: "a b, Don't \"quote.\" e\u0301. e.\u0301 ΟΔΟΣ. x--! 3.5%, 'tis ... it's' ²! 7), ½?", 10: "x" * 450, 11: "!?", 12: sentence(4, 300)}
 
 
 @pytest.fixture(scope="module")
