@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from swipeworks.functions.time import daypart_code
 from swipeworks.operators.lookup import Lookup, scalars
+from swipeworks.operators.ranks import exact_median, exact_quantiles
 
 
 def _div(num: Column, den: Column) -> Column:
@@ -62,7 +63,7 @@ class MedianImputer:
         self.default = default
 
     def fit(self, train: DataFrame) -> "FittedMedianImputer":
-        m = scalars(train, m=F.median(F.col(self.col)))["m"]
+        m = exact_median(train, F.col(self.col))
         if m is None or m == 0:
             m = self.default
         return FittedMedianImputer(self.col, float(m))
@@ -84,7 +85,7 @@ class EpochMedianImputer:
     """Epoch seconds from the parsed time; missing times take the training median."""
 
     def fit(self, train: DataFrame, epoch: Column) -> float:
-        m = scalars(train.where(epoch.isNotNull()), m=F.median(epoch))["m"]
+        m = exact_median(train, epoch)
         return 0.0 if m is None else float(m)
 
 
@@ -300,8 +301,9 @@ class GroupRatio:
 
     def fit(self, train: DataFrame, key_cols: dict[str, Column] | None = None) -> "FittedGroupRatio":
         src = train.withColumns(key_cols) if key_cols else train
-        stats = (src.where(F.col(self.keys[0]).isNotNull()).groupBy(*self.keys)
-                 .agg(F.avg(self.value).alias("__gm"), F.median(self.value).alias("__gmed")))
+        values = src.select(*self.keys, F.col(self.value).cast("double").alias("v")).dropna()
+        medians = exact_quantiles(values, [0.5], self.keys).select(*self.keys, F.col("q").alias("__gmed"))
+        stats = values.groupBy(*self.keys).agg(F.avg("v").alias("__gm")).join(medians, self.keys)
         return FittedGroupRatio(self, Lookup(stats, self.keys), key_cols)
 
 
@@ -393,10 +395,10 @@ class RobustZScore:
         self.value, self.out, self.flag_out, self.threshold = value, out, flag_out, threshold
 
     def fit(self, train: DataFrame) -> "FittedRobustZScore":
-        m = scalars(train, m=F.median(self.value))["m"]
+        m = exact_median(train, F.col(self.value))
         if m is None:
             raise ValueError("cannot fit a robust z-score on an empty table")
-        mad = scalars(train, d=F.median(F.abs(F.col(self.value) - F.lit(m))))["d"]
+        mad = exact_median(train, F.abs(F.col(self.value) - F.lit(m)))
         mad = mad if mad not in (None, 0.0) else 1.0
         return FittedRobustZScore(self, float(m), float(mad))
 

@@ -1,20 +1,21 @@
 """Attaching fitted lookup tables to transaction rows.
 
 A fitted statistic is a small DataFrame keyed by one or more columns.  It is
-materialised once (persisted, then counted) and broadcast only when that
-count is within ``BROADCAST_MAX_ROWS``; larger lookups (per-card tables grow
-with the data) take a shuffle join, where AQE splits a hot key's partition.
+computed once, stored in the session's shared folder, and broadcast only when
+its row count is within ``BROADCAST_MAX_ROWS``; larger lookups (per-card tables
+grow with the data) take a shuffle join, where AQE splits a hot key's partition.
 """
 
 from __future__ import annotations
 
-import weakref
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipeworks.session import store
+
 # Largest lookup that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 500_000
 
@@ -26,19 +27,14 @@ class Lookup:
                  max_broadcast_rows: int = BROADCAST_MAX_ROWS):
         self.keys = list(keys)
         self.null_safe = null_safe
-        self.table = table.persist(StorageLevel.MEMORY_AND_DISK)
+        self.table = store(table, "lookup")
         self.rows = self.table.count()
         self.broadcast = self.rows <= max_broadcast_rows
-        # Release the cached rows once nothing refers to this lookup.
-        weakref.finalize(self, _unpersist, self.table)
 
     def attach(self, df: DataFrame, how: str = "left") -> DataFrame:
         return attach(df, self.table, self.keys, null_safe=self.null_safe,
                       broadcast=self.broadcast, how=how)
 
-    def release(self) -> None:
-        self.table.unpersist()
-
 
 @contextmanager
 def kept(df: DataFrame):
@@ -53,14 +49,6 @@ def kept(df: DataFrame):
         cached.unpersist()
 
 
-def _unpersist(table: DataFrame) -> None:
-    """Drop a cached lookup; the session may already be stopped at exit."""
-    try:
-        table.unpersist()
-    except Exception:
-        pass
-
-
 def attach(df: DataFrame, table: DataFrame, keys: list[str], null_safe: bool = False,
            broadcast: bool = False, how: str = "left") -> DataFrame:
     """Left-join ``table`` to ``df`` on ``keys``; the row count never changes.

@@ -43,13 +43,12 @@ def long_form(df: DataFrame, columns: list[str], value_type: str = "double",
 def rank_offsets(counts: DataFrame, by: list[str], value: str = "v", weight: str = "n") -> DataFrame:
     """Add ``before``: the total weight of smaller values in the same group.
 
-    ``counts`` holds one row per (by..., value) with a positive ``weight``.
-    It is materialised once; the number of range buckets follows from its
-    size (about ``DISTINCT_PER_BUCKET`` distinct values each), so a small
+    ``counts`` holds one row per (by..., value) with a ``weight`` of 0 or
+    more, and is read several times, so callers pass a stored table.  The
+    number of range buckets follows from its size (about ``DISTINCT_PER_BUCKET`` distinct values each), so a small
     table takes one window per group and a large one never puts more than
     a bucket's worth of values in one task.
     """
-    counts = materialize(counts)
     total = counts.count()
     buckets = max(1, min(MAX_BUCKETS, -(-total // DISTINCT_PER_BUCKET)))
     if buckets == 1:
@@ -102,6 +101,13 @@ def exact_quantiles(long_df: DataFrame, probs: list[float], by: list[str],
                       .alias("q"))
 
 
+def exact_median(df: DataFrame, value) -> float | None:
+    """The median of all non-NULL values, interpolated; None without any."""
+    values = df.select(F.lit(0).alias("all"), value.cast("double").alias("v")).where("v IS NOT NULL")
+    found = exact_quantiles(values, [0.5], ["all"]).first()
+    return found["q"] if found else None
+
+
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per column."""
     values = {c: F.col(c).cast("double") for c in columns}
@@ -135,8 +141,8 @@ def spearman(df: DataFrame, target: str, features: list[str], method: str = "spe
     # its input: compute it once.
     joint = materialize(joint)
     if method == "spearman":
-        xs = rank_offsets(joint.groupBy("feature", "x").agg(F.sum("w").alias("n")), ["feature"], "x")
-        ys = rank_offsets(joint.groupBy("feature", "y").agg(F.sum("w").alias("n")), ["feature"], "y")
+        xs, ys = (rank_offsets(materialize(joint.groupBy("feature", side).agg(F.sum("w").alias("n"))), ["feature"], side)
+                  for side in ("x", "y"))
         xs = xs.select("feature", "x", (F.col("before") + (F.col("n") + 1) / 2.0).alias("rx"))
         ys = ys.select("feature", "y", (F.col("before") + (F.col("n") + 1) / 2.0).alias("ry"))
         joint = joint.join(xs, ["feature", "x"]).join(ys, ["feature", "y"])

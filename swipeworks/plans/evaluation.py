@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swipeworks.operators import metrics as M
 from swipeworks.operators.encoders import MeanImputer
+from swipeworks.operators.ranks import materialize, rank_offsets
 from swipeworks.operators.repair import REPAIR_KEYS, repair_predictions
 from swipeworks.plans.common import test_rows, train_rows
 from swipeworks.sources.transactions import read_table
@@ -120,6 +121,26 @@ def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model_name", "score_rows", "repeated", "unknown", "missing", "empty", complete.alias("complete"))
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classifier's precision, recall and macro F1 with every stored fraud score as the cut-off.
+
+    Running counts come from one row per distinct score, in value ranges, so
+    a model with many scores is never sorted in one task.
+    """
+    counts = materialize(matched(spark, data_dir, "fraud_score").groupBy("model_name", F.col("fraud_score").alias("threshold")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("is_fraud") == 1).alias("fraud")))
+    below = rank_offsets(counts, ["model_name"], "threshold").withColumnRenamed("before", "rows_below")
+    below = rank_offsets(materialize(below), ["model_name"], "threshold", "fraud")
+    # "before" now holds the fraud rows scored below the threshold: those it misses.
+    whole = counts.groupBy("model_name").agg(F.sum("n").alias("rows"), F.sum("fraud").alias("positives"))
+    cells = below.join(whole, "model_name").select(
+        "model_name", "threshold", "positives", (F.col("positives") - F.col("before")).alias("tp"),
+        (F.col("rows") - F.col("rows_below") - F.col("positives") + F.col("before")).alias("fp"),
+        F.col("before").alias("fn"), (F.col("rows_below") - F.col("before")).alias("tn"))
+    return cells.select("model_name", "threshold", "tp", "fp", (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
+                        F.try_divide("tp", "positives").alias("recall"), M.macro_f1_of_counts().alias("macro_f1"))
+
+
 DISTINCT_TEST = "(SELECT DISTINCT * FROM card_txn_test)"
 DISTINCT_SCORES = "(SELECT DISTINCT * FROM model_scores)"
 
@@ -188,3 +209,16 @@ m AS (SELECT s.model_name, CAST(sum(c) AS BIGINT) AS score_rows, CAST(sum(c) - c
       FROM s LEFT JOIN t USING (trans_num) GROUP BY s.model_name)
 SELECT *, repeated = 0 AND unknown = 0 AND missing = 0 AND empty = 0 AS complete FROM m
 """
+
+PRECISION_RECALL_CURVE_SQL = f"""
+WITH c AS (SELECT s.model_name, s.fraud_score AS threshold, count(*) FILTER (WHERE t.is_fraud = 1) AS p,
+                  count(*) FILTER (WHERE t.is_fraud = 0) AS n
+           FROM {DISTINCT_SCORES} s JOIN {DISTINCT_TEST} t USING (trans_num) WHERE s.fraud_score IS NOT NULL GROUP BY ALL),
+r AS (SELECT model_name, threshold, CAST(sum(p) OVER w AS BIGINT) AS tp, CAST(sum(n) OVER w AS BIGINT) AS fp,
+             sum(p) OVER (PARTITION BY model_name) AS pos, sum(n) OVER (PARTITION BY model_name) AS neg
+      FROM c WINDOW w AS (PARTITION BY model_name ORDER BY threshold DESC))
+SELECT model_name, threshold, tp, fp, tp / (tp + fp) AS precision, tp / nullif(pos, 0) AS recall,
+       CASE WHEN neg = 0 AND tp = pos THEN 2.0 * tp / (tp + fp + pos)
+            ELSE (2.0 * tp / (tp + fp + pos) + 2.0 * (neg - fp) / (2 * neg - fp + pos - tp)) / 2 END AS macro_f1
+FROM r
+"""

@@ -32,6 +32,26 @@ def test_end_to_end_beats_trivial_predictors(spark, sf001, tmp_path):
     assert files == ["amount_predictions", "fraud_predictions"]
 
 
+def test_imbalance_strategies_count_every_held_out_row(spark, sf001):
+    found = {r["strategy"]: r for r in jobs.imbalance_comparison(spark, sf001).collect()}
+    assert set(found) == {"none", "class_weights", "upsampled"}
+    labels = {r[0]: r[1] for r in common.test_rows(spark, sf001).groupBy("is_fraud").count().collect()}
+    for r in found.values():
+        assert r["tp"] + r["fn"] == labels.get(1, 0) and r["fp"] + r["tn"] == labels.get(0, 0)
+        assert 0 <= r["macro_f1"] <= 1
+    labelled = {name: r["tp"] + r["fp"] for name, r in found.items()}
+    # Giving fraud more weight makes the model label more rows as fraud, rightly or not.
+    assert labelled["class_weights"] > labelled["none"] and labelled["upsampled"] > labelled["none"]
+
+
+def test_model_decay_covers_the_next_year(spark, sf001):
+    found = {r["month"]: r for r in jobs.model_decay_by_month(spark, sf001).collect()}
+    later = common.train_rows(spark, sf001).where(F.year("ts") == 2020)
+    expected = {r[0]: (r[1], r[2]) for r in later.groupBy(F.month("ts")).agg(F.count("*"), F.sum("is_fraud")).collect()}
+    assert {m: (r["n"], r["actual_fraud"]) for m, r in found.items()} == expected
+    assert all(r["predicted_fraud"] <= r["n"] and 0 <= r["macro_f1"] <= 1 for r in found.values())
+
+
 def test_untrained_models_refuse_to_score(spark, sf001):
     test = common.test_rows(spark, sf001)
     with pytest.raises(NotTrainedError):
