@@ -34,8 +34,11 @@ BLOCK = 4096
 SEGMENT_TOKENS = 1 << 20
 # Share of a block's values that the packed width must hold.
 PACKED_SHARE = 0.98
-# Distinct words whose ids a task remembers between batches.
-WORDS_KEPT = 1_000_000
+# Distinct words whose ids a Python worker remembers between batches and tasks.
+WORDS_KEPT = 800_000
+# Words that one call of the tokenizer encodes, with this mark between them.
+WORDS_PER_CALL = 100
+MARK = "|"
 
 HEADER = "<IBHH"
 SEGMENT_SCHEMA = ("shard int, shard_offset bigint, n_tokens bigint, doc_ids array<bigint>, "
@@ -77,15 +80,16 @@ class TextEncoder:
     With ``words_apart`` every distinct word between white space is encoded
     once, and the punctuation behind it apart; that is right only for
     tokenizers whose tokens span neither.  Otherwise texts are encoded as
-    they are.
+    they are.  ``known`` holds the ids of words met before.
     """
 
-    def __init__(self, tokenizer_json: str, words_apart: bool):
+    def __init__(self, tokenizer_json: str, words_apart: bool, known: dict[str, bytes] | None = None):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.words_apart = words_apart
-        self.known: dict[str, bytes] = {}
+        self.known = {} if known is None else known
+        self.mark = self._encode([MARK])[0]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         import os
@@ -93,6 +97,21 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode many short words in few calls; words that hold the mark themselves are encoded alone."""
+        if len(self.mark) != 4:
+            return self._encode(words)
+        groups = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
+        out = []
+        for group, ids in zip(groups, self._encode([f" {MARK} ".join([*g, ""]) for g in groups])):
+            ends = np.flatnonzero(np.frombuffer(ids, "<u4") == np.frombuffer(self.mark, "<u4")) * 4
+            if len(ends) == len(group):
+                ends = ends.tolist()
+                out += [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
+            else:
+                out += self._encode(group)
+        return out
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, lengths): all token ids in order and the number of each text; null counts as empty."""
         if not self.words_apart:
@@ -101,14 +120,14 @@ class TextEncoder:
         codes, words, ends = distinct_words(texts)
         words = words.to_pylist()
         if len(self.known) > WORDS_KEPT:
-            self.known = {}
+            self.known.clear()
         new = [w for w in words if w not in self.known]
         # "end", "end." and "end," share the ids of "end".
         heads = [w.rstrip(punctuation) for w in new]
         heads = [h if h and h[-1].isalnum() else w for h, w in zip(heads, new)]
         tails = [w[len(h):] for h, w in zip(heads, new)]
         parts = list({*heads, *tails} - self.known.keys())
-        self.known.update(zip(parts, self._encode(parts)))
+        self.known.update(zip(parts, self._encode_words(parts)))
         self.known.update((w, self.known[h] + self.known[t]) for w, h, t in zip(new, heads, tails) if t)
         each = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
@@ -135,8 +154,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, w
     all kept, and an empty table gives an empty store.  Every document,
     however long, lies in one segment.
     """
+    # A worker loads a broadcast value once, so what one task adds to it serves the worker's next tasks.
+    known = docs.sparkSession.sparkContext.broadcast({})
+
     def segments(batches):
-        encode = TextEncoder(tokenizer_json, words_apart)
+        encode = TextEncoder(tokenizer_json, words_apart, known.value)
         shard, offset = TaskContext.get().partitionId(), 0
         doc_ids, ids, lengths = [], [], []
 
