@@ -183,7 +183,6 @@ def flag_leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS)
 
 def search(docs: DataFrame, ids: list, words: list[np.ndarray], max_edits: float) -> DataFrame:
     """Search one set of items and add what is found to ``leaks``, the last column."""
-    names = docs.columns
 
     def run(batches):
         index = ItemIndex(ids, words, max_edits)
@@ -192,7 +191,7 @@ def search(docs: DataFrame, ids: list, words: list[np.ndarray], max_edits: float
             if any(found):
                 found = [old + new for old, new in zip(piece.column("leaks").to_pylist(), found)]
                 kind = piece.schema.field("leaks").type
-                piece = pa.RecordBatch.from_arrays([*piece.columns[:-1], pa.array(found, kind)], names=names)
+                piece = pa.RecordBatch.from_arrays([*piece.columns[:-1], pa.array(found, kind)], schema=piece.schema)
             yield piece
     return docs.mapInArrow(run, docs.schema)
 

@@ -123,6 +123,21 @@ def test_leaked_items_with_edits(spark, docs, empty):
     assert decontaminate.leaked_items(docs, items.where("false")).count() == 0
 
 
+def test_leaks_in_some_batches_of_a_task(spark):
+    item = sentence(9, 40, 5000)
+    rows = [(i, item if i % 2 else "clean text without any item") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1")
+    try:
+        found = decontaminate.leaked_items(docs, items).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(r["doc_id"] for r in found) == [1, 3, 5]
+
+
 def test_edit_distance_matches_simple_table():
     random = np.random.default_rng(2)
     for _ in range(60):
