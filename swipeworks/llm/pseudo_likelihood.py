@@ -4,15 +4,20 @@ A small network sees the words on both sides of a masked word and gives the
 probability of every word of the vocabulary in its place.  A document's score
 is the sum of the log-probabilities of its words, each masked in turn.
 
-The vocabulary comes from word counts over all documents.  Training is data
-parallel: in every round each partition continues from the shared weights on
-its own documents, with every ``MASK_EVERY``-th word masked, and Spark
-averages the results.
+The vocabulary is every word above a minimum count over all documents, so it
+grows with them.  Rarer words are predicted as one of ``ENDINGS`` groups by
+their last letters; a word's share of its group follows from its own count.
+Training is data parallel: in every round each partition continues from the
+shared weights on its own documents, with every ``MASK_EVERY``-th word masked,
+and Spark averages the results.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -21,13 +26,12 @@ from pyspark.sql import functions as F
 from swipeworks.llm.common import distinct_words, slices
 from swipeworks.session import store
 
-# Words are numbered group by group; a word's probability is that of its group
-# times that of the word within it.
-GROUPS = 32
-GROUP_WORDS = 32
-VOCABULARY = GROUPS * GROUP_WORDS
-# The last group stands for all other words, told apart by their last letters.
-KNOWN_WORDS = VOCABULARY - GROUP_WORDS
+# Words this frequent are always numbered; in small collections the most frequent ones are as well.
+MIN_COUNT = 100
+LEAST_WORDS = 1000
+ENDINGS = 32
+# Branches of every node in the tree of words.
+BRANCHES = 32
 WINDOW = 2
 EMBEDDING = 16
 HIDDEN = 32
@@ -35,71 +39,123 @@ MASK_EVERY = 8
 ROUNDS = 2
 BATCH = 512
 RATE = 0.05
+# Weights that are averaged as one row.
+PAGE = 1 << 16
+# Words a training task should see for each word it has weights for, so that weights sent stay below the text's size.
+WORDS_PER_WEIGHTS = 100
+
+
+class WordTree:
+    """A Huffman tree: a word's probability is the product of those of the branches that lead to it."""
 
-SHAPES = {"words": (VOCABULARY + 1, EMBEDDING), "sides": (2 * WINDOW * EMBEDDING, HIDDEN), "bias": (HIDDEN,),
-          "groups": (HIDDEN, GROUPS), "group_bias": (GROUPS,), "members": (GROUPS, HIDDEN, GROUP_WORDS),
-          "member_bias": (GROUPS, GROUP_WORDS)}
+    def __init__(self, counts: np.ndarray):
+        self.words = len(counts)
+        # Unused leaves fill the deepest node.
+        leaves = self.words + (1 - self.words) % (BRANCHES - 1)
+        total = [*counts.tolist(), *[0] * (leaves - self.words)]
+        heap = [(n, i) for i, n in enumerate(total)]
+        heapq.heapify(heap)
+        parent, branch = [-1] * leaves, [0] * leaves
+        while len(heap) > 1:
+            below = [heapq.heappop(heap) for _ in range(BRANCHES)]
+            for b, (_, i) in enumerate(below):
+                parent[i], branch[i] = len(total), b
+            heapq.heappush(heap, (sum(n for n, _ in below), len(total)))
+            total.append(sum(n for n, _ in below))
+            parent.append(-1)
+            branch.append(0)
+        up, branch, total = np.array(parent), np.array(branch, np.int32), np.maximum(np.array(total, float), 1e-30)
+        self.nodes = len(total) - leaves
+        # The network starts from the words' plain frequencies.
+        self.bias = np.zeros((self.nodes, BRANCHES), np.float32)
+        inner = np.flatnonzero(up >= 0)
+        self.bias[up[inner] - leaves, branch[inner]] = np.log(total[inner] / total[up[inner]])
+        # (node, branch) of every word from its leaf upwards; -1 above the root.
+        self.levels, at = [], np.arange(self.words)
+        while (up[at] >= 0).any():
+            above = up[at]
+            self.levels.append((np.where(above >= 0, above - leaves, -1).astype(np.int32), branch[at]))
+            at = np.where(above >= 0, above, at)
 
 
 class WindowNetwork:
     """Predicts a word from ``WINDOW`` words on either side."""
 
-    def __init__(self, flat: np.ndarray | None = None):
+    def __init__(self, tree: WordTree, flat: np.ndarray | None = None):
+        self.tree = tree
+        self.shapes = {"words": (tree.words + 1, EMBEDDING), "sides": (2 * WINDOW * EMBEDDING, HIDDEN), "bias": (HIDDEN,),
+                       "members": (tree.nodes, HIDDEN, BRANCHES), "member_bias": (tree.nodes, BRANCHES)}
         random = np.random.default_rng(0)
         at = 0
-        for name, shape in SHAPES.items():
+        for name, shape in self.shapes.items():
             size = int(np.prod(shape))
-            value = random.normal(0, 0.1, shape) if flat is None else flat[at:at + size].reshape(shape)
+            if flat is not None:
+                value = flat[at:at + size].reshape(shape)
+            else:
+                value = tree.bias if name == "member_bias" else random.normal(0, 0.1, shape)
             setattr(self, name, np.array(value, np.float32))
             at += size
-        self.seen = {name: np.ones(shape, np.float32) for name, shape in SHAPES.items()}
+        self.seen: dict[str, np.ndarray] = {}
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([getattr(self, name).ravel() for name in SHAPES])
+        return np.concatenate([getattr(self, name).ravel() for name in self.shapes])
 
     def hidden(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         seen = self.words[context].reshape(len(context), -1)
         return seen, np.tanh(seen @ self.sides + self.bias)
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Log-probability of every target; targets are sorted by group for whole-matrix work."""
+        """Log-probability of every target; targets are sorted by node for whole-matrix work."""
         _, hidden = self.hidden(context)
-        group, member = target // GROUP_WORDS, target % GROUP_WORDS
-        out = log_softmax(hidden @ self.groups + self.group_bias)[np.arange(len(target)), group]
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        for g in range(GROUPS):
-            rows = order[ends[g]:ends[g + 1]]
-            if len(rows):
-                inner = log_softmax(hidden[rows] @ self.members[g] + self.member_bias[g])
-                out[rows] += inner[np.arange(len(rows)), member[rows]]
+        out = np.zeros(len(target))
+        for nodes, branches in self.tree.levels:
+            node, branch = nodes[target], branches[target]
+            order = np.argsort(node, kind="stable")
+            order = order[np.searchsorted(node[order], 0):]
+            starts = np.flatnonzero(np.diff(node[order], prepend=-1))
+            for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
+                rows = order[a:b]
+                inner = log_softmax(hidden[rows] @ self.members[node[rows[0]]] + self.member_bias[node[rows[0]]])
+                out[rows] += inner[np.arange(len(rows)), branch[rows]]
         return out
 
     def learn(self, context: np.ndarray, target: np.ndarray) -> None:
         """One step of gradient descent on a batch."""
         seen, hidden = self.hidden(context)
-        group, member, rows = target // GROUP_WORDS, target % GROUP_WORDS, np.arange(len(target))
-        outer = np.exp(log_softmax(hidden @ self.groups + self.group_bias))
-        outer[rows, group] -= 1
-        own = self.members[group]
-        inner = np.exp(log_softmax(np.einsum("nh,nhw->nw", hidden, own) + self.member_bias[group]))
-        inner[rows, member] -= 1
-        back = (outer @ self.groups.T + np.einsum("nw,nhw->nh", inner, own)) * (1 - hidden ** 2)
+        node = np.concatenate([nodes[target] for nodes, _ in self.tree.levels])
+        branch = np.concatenate([branches[target] for _, branches in self.tree.levels])
+        order = np.argsort(node, kind="stable")
+        order = order[np.searchsorted(node[order], 0):]
+        node, branch, rows = node[order], branch[order], order % len(target)
+        starts = np.flatnonzero(np.diff(node, prepend=-1))
+        used = node[starts]
+        inner, back = np.empty((len(node), BRANCHES), np.float32), np.zeros_like(hidden)
+        members = np.empty((len(used), HIDDEN, BRANCHES), np.float32)
+        for i, (a, b) in enumerate(zip(starts.tolist(), [*starts[1:].tolist(), len(node)])):
+            own, some = self.members[used[i]], hidden[rows[a:b]]
+            slope = np.exp(log_softmax(some @ own + self.member_bias[used[i]]))
+            slope[np.arange(b - a), branch[a:b]] -= 1
+            inner[a:b], members[i] = slope, some.T @ slope
+            # A word passes a node once, so no row comes twice.
+            back[rows[a:b]] += slope @ own.T
+        back *= 1 - hidden ** 2
         to_words = (back @ self.sides.T).reshape(-1, EMBEDDING)
-        members, member_bias = np.zeros_like(self.members), np.zeros_like(self.member_bias)
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        for g in np.flatnonzero(np.diff(ends)):
-            some = order[ends[g]:ends[g + 1]]
-            members[g], member_bias[g] = hidden[some].T @ inner[some], inner[some].sum(0)
-        words = np.zeros_like(self.words)
-        np.add.at(words, context.ravel(), to_words)
-        slopes = {"words": words, "sides": seen.T @ back, "bias": back.sum(0), "groups": hidden.T @ outer,
-                  "group_bias": outer.sum(0), "members": members, "member_bias": member_bias}
-        # Steps shrink with the slopes a weight has seen, so that frequent words don't overshoot.
-        for name, slope in slopes.items():
-            self.seen[name] += slope * slope
-            getattr(self, name)[...] -= np.float32(RATE) * slope / np.sqrt(self.seen[name])
+        around = context.ravel()
+        order = np.argsort(around, kind="stable")
+        firsts = np.flatnonzero(np.diff(around[order], prepend=-1))
+        self.step("words", np.add.reduceat(to_words[order], firsts), around[order][firsts])
+        self.step("sides", seen.T @ back)
+        self.step("bias", back.sum(0))
+        self.step("members", members, used)
+        self.step("member_bias", np.add.reduceat(inner, starts), used)
+
+    def step(self, name: str, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+        """Steps shrink with the slopes a weight has seen, so that frequent words don't overshoot."""
+        if name not in self.seen:
+            self.seen[name] = np.ones(self.shapes[name], np.float32)
+        total = self.seen[name][rows] + slope * slope
+        self.seen[name][rows] = total
+        getattr(self, name)[rows] -= np.float32(RATE) * slope / np.sqrt(total)
 
 
 def log_softmax(x: np.ndarray) -> np.ndarray:
@@ -107,77 +163,105 @@ def log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
-def contexts(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The words around each place, ``VOCABULARY`` beyond the document's ends."""
+def contexts(words: np.ndarray, ends: np.ndarray, outside: int) -> np.ndarray:
+    """The words around each place, ``outside`` beyond the document's ends."""
     lengths = np.diff(np.concatenate([[0], ends]))
     start, stop, place = np.repeat(ends - lengths, lengths), np.repeat(ends, lengths), np.arange(len(words))
     out = np.empty((len(words), 2 * WINDOW), np.int64)
     for i, step in enumerate([s for s in range(-WINDOW, WINDOW + 1) if s]):
         at = place + step
         inside = (at >= start) & (at < stop)
-        out[:, i] = np.where(inside, words[np.where(inside, at, 0)], VOCABULARY)
+        out[:, i] = np.where(inside, words[np.where(inside, at, 0)], outside)
     return out
 
 
-def number_words(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_words, numbers``: every text as 16-bit word numbers from the most frequent words of all texts."""
+def hashes_and_endings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's 64-bit hash and its group by the last two letters, whatever its case."""
+    from zlib import crc32
+
+    from xxhash import xxh64_intdigest
+    lower = pc.utf8_lower(words)
+    hashes = np.fromiter(map(xxh64_intdigest, lower.to_pylist()), np.uint64, len(lower)).view(np.int64)
+    tails = pc.utf8_slice_codeunits(lower, -2).dictionary_encode()
+    tail = np.array([crc32(x.encode()) % ENDINGS for x in tails.dictionary.to_pylist()], np.int64)
+    return hashes, tail[tails.indices.to_numpy()]
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``word, ending, n``: how often every word occurs in all texts, by its hash."""
     def counted(batches):
         for piece in slices(batches, "text", 16 << 20):
             codes, words, _ = distinct_words(piece.column("text"))
-            if len(words):
-                lower = pa.table({"word": pc.utf8_lower(words), "n": np.bincount(codes, minlength=len(words))})
-                yield from lower.group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
+            if len(codes):
+                n = np.bincount(codes, minlength=len(words))
+                hashes, endings = hashes_and_endings(words)
+                yield pa.RecordBatch.from_arrays([pa.array(x[n > 0]) for x in (hashes, endings, n)], names=["word", "ending", "n"])
+    return (docs.select("text").mapInArrow(counted, "word bigint, ending bigint, n bigint")
+            .groupBy("word", "ending").agg(F.sum("n").alias("n")))
+
 
-    totals = docs.select("text").mapInArrow(counted, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    # A list of fixed length.
-    common = [r["word"] for r in totals.where("n > 0").orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()]
-    known = pa.array(common, pa.string())
+def number_words(docs: DataFrame, known: np.ndarray) -> DataFrame:
+    """``doc_id, n_words, numbers, rare``: every text as 32-bit word numbers, and the hashes of words not in ``known``."""
+    order = np.argsort(known)
+    ordered = known[order]
 
     def numbered(batches):
         for piece in slices(batches, "text", 16 << 20):
             codes, words, ends = distinct_words(piece.column("text"))
-            lower = pc.utf8_lower(words)
-            number = pc.index_in(lower, value_set=known).to_numpy(zero_copy_only=False)
-            tails = pc.utf8_slice_codeunits(lower, -2).dictionary_encode()
-            from zlib import crc32
-            tail = np.array([crc32((x or "").encode()) % GROUP_WORDS for x in tails.dictionary.to_pylist()], np.int64)
-            other = KNOWN_WORDS + tail[tails.indices.to_numpy()] if len(words) else np.empty(0, np.int64)
-            each = np.where(np.isnan(number.astype(float)), other, np.nan_to_num(number.astype(float))).astype("<u2")[codes]
-            starts = np.concatenate([[0], ends[:-1]])
+            each = rare = np.empty(0, np.int64)
+            if len(codes):
+                hashes, endings = hashes_and_endings(words)
+                number = len(known) + endings
+                if len(known):
+                    at = np.minimum(np.searchsorted(ordered, hashes), len(known) - 1)
+                    number = np.where(ordered[at] == hashes, order[at], number)
+                each = number[codes]
+                rare = hashes[codes[each >= len(known)]]
+            rare_ends = np.concatenate([[0], np.cumsum(each >= len(known))])[np.concatenate([[0], ends])]
+            starts, packed = np.concatenate([[0], ends[:-1]]), each.astype("<u4")
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), pa.array(ends - starts),
-                 pa.array([each[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())],
-                names=["doc_id", "n_words", "numbers"])
-    return docs.mapInArrow(numbered, "doc_id bigint, n_words bigint, numbers binary")
+                 pa.array([packed[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(rare))],
+                names=["doc_id", "n_words", "numbers", "rare"])
+    return docs.mapInArrow(numbered, "doc_id bigint, n_words bigint, numbers binary, rare array<bigint>")
 
 
 def unpack(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    words = np.frombuffer(b"".join(piece.column("numbers").to_pylist()), "<u2").astype(np.int64)
+    words = np.frombuffer(b"".join(piece.column("numbers").to_pylist()), "<u4").astype(np.int64)
     return words, np.cumsum(piece.column("n_words").to_numpy())
 
 
-def train(numbered: DataFrame, rounds: int = ROUNDS) -> WindowNetwork:
+def train(numbered: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) -> WindowNetwork:
     """Train on all documents; without words the network stays as it began."""
-    network = WindowNetwork()
+    network = WindowNetwork(WordTree(counts))
+    tasks = max(1, int(counts.sum()) // (WORDS_PER_WEIGHTS * len(counts)))
+    texts = numbered.select("n_words", "numbers").coalesce(tasks)
     for turn in range(rounds):
         def learn(batches, network=network, turn=turn):
-            seen = 0
-            for piece in slices(batches, "numbers", 1 << 20):
+            seen, before = 0, network.flat()
+            for piece in slices(batches, "numbers", 2 << 20):
                 words, ends = unpack(piece)
                 masked = np.random.default_rng(turn).permutation(np.arange(turn, len(words), MASK_EVERY))
-                around = contexts(words, ends)
+                around = contexts(words, ends, network.tree.words)
                 for a in range(0, len(masked), BATCH):
                     network.learn(around[masked[a:a + BATCH]], words[masked[a:a + BATCH]])
                 seen += len(masked)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([network.flat()], pa.list_(pa.float32()))],
-                                                 names=["seen", "weights"])
+                change = (network.flat() - before).astype("<f2")
+                for page, a in enumerate(range(0, len(change), PAGE)):
+                    yield pa.RecordBatch.from_arrays([pa.array([page]), pa.array([float(seen)]), pa.array([change[a:a + PAGE].tobytes()])],
+                                                     names=["page", "seen", "change"])
 
-        parts = numbered.mapInArrow(learn, "seen double, weights array<float>")
-        means = (parts.select("seen", F.posexplode("weights").alias("place", "weight")).groupBy("place")
-                 .agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight")).toPandas())
+        def mean(rows: pd.DataFrame) -> pd.DataFrame:
+            total = sum(n * np.frombuffer(x, "<f2").astype(float) for n, x in zip(rows["seen"], rows["change"]))
+            return pd.DataFrame({"page": rows["page"].iloc[:1], "change": [(total / rows["seen"].sum()).astype("<f4").tobytes()]})
+
+        means = (texts.mapInArrow(learn, "page bigint, seen double, change binary").groupBy("page")
+                 .applyInPandas(mean, "page bigint, change binary").toPandas())
         if len(means):
-            network = WindowNetwork(means.sort_values("place")["weight"].to_numpy())
+            change = np.frombuffer(b"".join(means.sort_values("page")["change"]), "<f4")
+            network = WindowNetwork(network.tree, network.flat() + change)
     return network
 
 
@@ -186,17 +270,35 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
     Null texts and texts without words have sum 0 and a null mean.
     """
-    numbered = store(number_words(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))), "words")
-    network = train(numbered, rounds)
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    totals = store(count_words(docs), "word-counts")
+    top = totals.orderBy(F.desc("n")).limit(LEAST_WORDS).agg(F.min("n"), F.count("*")).first()
+    least = min(MIN_COUNT, max(2, top[0])) if top[1] == LEAST_WORDS else 2
+    known = totals.where(F.col("n") >= least).select("word", "n").orderBy(F.desc("n"), "word").toPandas()
+    endings = np.zeros(ENDINGS, np.int64)
+    for r in totals.where(F.col("n") < least).groupBy("ending").agg(F.sum("n").alias("n")).collect():
+        endings[r["ending"]] = r["n"]
+    # The row number joins what is summed apart.
+    numbered = store(number_words(docs, known["word"].to_numpy()).withColumn("row", F.monotonically_increasing_id()), "words")
+    network = train(numbered, np.concatenate([known["n"].to_numpy(), endings]), rounds)
+    share = np.concatenate([np.zeros(len(known)), -np.log(np.maximum(endings, 1))])
 
     def score(batches):
-        for piece in slices(batches, "numbers", 1 << 20):
+        for piece in slices(batches, "numbers", 2 << 20):
             words, ends = unpack(piece)
-            around = contexts(words, ends)
-            each = [network.log_probabilities(around[a:a + 16384], words[a:a + 16384]) for a in range(0, len(words), 16384)]
-            total = np.concatenate([[0.0], np.cumsum(np.concatenate([np.empty(0), *each]))])
+            around = contexts(words, ends, network.tree.words)
+            each = [network.log_probabilities(around[a:a + 131072], words[a:a + 131072]) for a in range(0, len(words), 131072)]
+            total = np.concatenate([[0.0], np.cumsum(np.concatenate([np.empty(0), *each]) + share[words])])
             sums = total[ends] - total[np.concatenate([[0], ends[:-1]])]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("n_words"), pa.array(sums)],
-                                             names=["doc_id", "n_words", "log_likelihood"])
-    return numbered.mapInArrow(score, "doc_id bigint, n_words bigint, log_likelihood double").withColumn(
+            yield pa.RecordBatch.from_arrays([piece.column("row"), piece.column("doc_id"), piece.column("n_words"), pa.array(sums)],
+                                             names=["row", "doc_id", "n_words", "log_likelihood"])
+
+    scored = numbered.select("row", "doc_id", "n_words", "numbers").mapInArrow(
+        score, "row bigint, doc_id bigint, n_words bigint, log_likelihood double")
+    # A rare word's share of its group is its count in that of the group; words that occur once add log 1.
+    rare = (numbered.select("row", F.explode("rare").alias("word"))
+            .join(totals.where((F.col("n") > 1) & (F.col("n") < least)).select("word", "n"), "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("more")))
+    return scored.join(rare, "row", "left").select(
+        "doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood")).withColumn(
         "per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

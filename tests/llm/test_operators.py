@@ -196,10 +196,21 @@ def test_pseudo_likelihood_learns(spark, docs, empty):
 
 
 def test_network_gives_probabilities():
-    network = pseudo_likelihood.WindowNetwork()
-    every = np.arange(pseudo_likelihood.VOCABULARY)
+    counts = np.random.default_rng(3).zipf(1.5, 3000).clip(1, 10 ** 6)
+    network = pseudo_likelihood.WindowNetwork(pseudo_likelihood.WordTree(counts))
+    every = np.arange(len(counts))
     context = np.tile([1, 2, 3, 4], (len(every), 1))
-    assert np.exp(network.log_probabilities(context, every)).sum() == pytest.approx(1, abs=1e-4)
+    for _ in range(2):
+        assert np.exp(network.log_probabilities(context, every)).sum() == pytest.approx(1, abs=1e-4)
+        network.learn(context[:500], every[:500])
+
+
+def test_invented_words_score_below_rare_ones(spark):
+    """The words are made up for the test; all end in the same letters."""
+    common = [" ".join(f"w{j}ing" for j in range(i % 7, 3000, 7)) for i in range(210)]
+    rows = [*enumerate(common), *[(1000 + i, "w1ing w2ing seldoming w3ing w4ing") for i in range(9)], (2000, "w1ing w2ing sledoming w3ing w4ing")]
+    found = by_id(pseudo_likelihood.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), rounds=1))
+    assert found[1000]["log_likelihood"] > found[2000]["log_likelihood"] + 1.5
 
 
 @pytest.mark.parametrize("most_pieces", [repeats.MOST_PIECES, 1])
