@@ -21,7 +21,7 @@ from swipeworks.session import store
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+[\p{L}]{2,}",
     "ip": r"(?=[0-9])(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\p{N})",
-    "secret": r"(?=[0-9a-f]{32})(?<![\p{L}\p{N}])(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,}(?![\p{L}\p{N}])",
+    "secret": r"(?=[0-9A-Fa-f]{32})(?<![\p{L}\p{N}])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![\p{L}\p{N}])",
     "card": r"(?=[0-9]{4})(?<![\p{L}\p{N}.+-])(?:\d{4}[ -]){3}\d{4}(?![\p{L}\p{N}])|(?=[0-9]{15})(?<![\p{L}\p{N}.+-])\d{15,16}(?![\p{L}\p{N}])",
     "iban": r"(?=[A-Z]{2}[0-9])(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ssn": r"(?=[0-9]{3}-)(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
@@ -62,7 +62,7 @@ def digits(text: Column) -> Column:
 
 def canonical(kind: Column, text: Column) -> Column:
     """What equal entities share in any notation."""
-    return (F.when(kind == "email", F.lower(text)).when(kind.isin("card", "ssn"), digits(text))
+    return (F.when(kind.isin("email", "secret"), F.lower(text)).when(kind.isin("card", "ssn"), digits(text))
             # A number with the country code 1 is the same without it.
             .when(kind == "phone", F.regexp_replace(digits(text), r"^1(?=\d{10}$)", ""))
             .when(kind == "iban", F.regexp_replace(text, " ", ""))
@@ -131,7 +131,7 @@ def in_notation(kind: Column, text: Column, form: Column) -> Column:
     return (F.when(kind.isin("card", "ssn", "phone"), spread)
             .when(kind == "iban", F.when(text.contains(" "), F.trim(F.regexp_replace(form, "(.{4})", "$1 "))).otherwise(form))
             .when(kind == "name", F.concat(F.regexp_extract(text, r"^\S+ ", 0), form))
-            .when((kind == "email") & (text == F.upper(text)), F.upper(form)).otherwise(form))
+            .when(kind.isin("email", "secret") & (text == F.upper(text)), F.upper(form)).otherwise(form))
 
 
 def assign(forms: DataFrame, key: str) -> DataFrame:

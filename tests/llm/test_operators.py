@@ -186,6 +186,15 @@ def test_surrogates(spark, docs, empty):
     assert surrogates.replace_entities(docs, "key").count() == docs.count()
 
 
+def test_secrets_in_either_case(spark):
+    """The secrets are made up for the test."""
+    secret = "9233a8ec" * 5
+    rows = [(1, f"token = {secret}."), (2, f"TOKEN = {secret.upper()}."), (3, f"Token = {secret[:9].upper()}{secret[9:]}.")]
+    found = by_id(surrogates.replace_entities(spark.createDataFrame(rows, "doc_id int, text string"), "key"))
+    new = re.fullmatch(r"token = ([0-9a-f]{40})\.", found[1]["text"])[1]
+    assert new != secret and found[2]["text"] == f"TOKEN = {new.upper()}." and found[3]["text"] == f"Token = {new}."
+
+
 def test_pseudo_likelihood_learns(spark, docs, empty):
     rows = [(i, "the cat sat on the mat " * 30) for i in range(1500)] + [(9000, "mat the on sat cat the " * 30), (9001, None)]
     found = by_id(pseudo_likelihood.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)))
