@@ -4,8 +4,10 @@ An item-sized window of a document is turned into a longer sequence by a
 random walk that repeats or skips words by their hash (the CGK embedding):
 texts a few edits apart give sequences that differ in few places.  Sampling a
 few places of it gives a signature, and repeating that with other walks and
-samples makes two close texts share a signature almost surely.  Pairs that
-share one are confirmed by their exact edit distance in words.
+samples makes two close texts share a signature almost surely.  Longer texts
+with as large a share of edits agree in fewer places, so the repeats and
+places follow from an item's length and ``TARGET_RECALL``.  Pairs that share a
+signature are confirmed by their exact edit distance in words.
 
 Windows are tried where the document shares enough three-word runs with the
 item; by counting, no text within the allowed distance shares fewer.
@@ -13,6 +15,9 @@ item; by counting, no text within the allowed distance shares fewer.
 
 from __future__ import annotations
 
+from functools import cache
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,8 +30,11 @@ from swipeworks.llm.common import distinct_words, slices, spans_to_index
 # Highest edit distance in words, as a share of the item's words.
 MAX_EDITS = 0.2
 RUN = 3
-REPEATS = 24
+# Share of items with the highest number of edits, spread at random, that share a signature.
+TARGET_RECALL = 0.99
+# Most places of a signature; fewer are sampled where more than REPEATS signatures would be needed.
 SAMPLED = 4
+REPEATS = 24
 # Words of items searched in one pass over the documents; more take further passes.
 WORDS_PER_PASS = 1_000_000
 LEAK = StructType([StructField(n, LongType()) for n in ("item_id", "first_word", "edits", "item_words")])
@@ -70,10 +78,47 @@ def edit_distance(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     return int(cost[end]), int(start[end])
 
 
+def embedding(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, factors: np.ndarray):
+    """The word at every step of a walk through each window, 0 beyond its end."""
+    at, step = np.zeros(len(starts), np.int64), 0
+    while True:
+        inside = at < sizes
+        symbol = np.where(inside, text[np.minimum(starts + at, len(text) - 1)], np.uint64(0))
+        yield symbol
+        at += ((symbol * factors[step % 64]) >> np.uint64(40) & np.uint64(1)).astype(np.int64) & inside
+        step += 1
+
+
+@cache
+def signatures_needed(size: int, max_edits: float) -> tuple[int, int]:
+    """(repeats, places) that reach ``TARGET_RECALL`` for items of ``size`` words, tried on random texts."""
+    random, pairs, walks = np.random.default_rng(5), 128, 8
+    first = random.integers(1, 1 << 63, (pairs, size), np.uint64)
+    second = np.empty_like(first)
+    for i, words in enumerate(first):
+        edited = words.tolist()
+        for kind in random.integers(0, 3, int(np.ceil(size * max_edits))):
+            at = int(random.integers(0, len(edited)))
+            # Replace, drop or add a word.
+            edited[at:at + (kind < 2)] = [] if kind == 1 else [int(random.integers(1, 1 << 63))]
+        second[i] = [*edited, *random.integers(1, 1 << 63, size).tolist()][:size]
+    factors = random.integers(1, 1 << 63, (64, pairs * walks), np.uint64) | np.uint64(1)
+    starts = np.repeat(np.arange(pairs) * size, walks)
+    both = [embedding(x.ravel(), starts, np.full(len(starts), size), factors) for x in (first, second)]
+    agree = sum((a == b).astype(float) for a, b in islice(zip(*both), 2 * size)) / (2 * size)
+    for places in range(SAMPLED, 0, -1):
+        miss, repeats = 1 - (agree ** places).reshape(pairs, walks).mean(1), 1
+        while (miss ** repeats).mean() > 1 - TARGET_RECALL and (places == 1 or repeats <= REPEATS):
+            repeats += 1
+        if repeats <= REPEATS:
+            break
+    return repeats, places
+
+
 class ItemIndex:
     """Signatures and three-word runs of the benchmark items."""
 
-    def __init__(self, ids: list[int], words: list[np.ndarray], max_edits: float):
+    def __init__(self, ids: list[int], words: list[np.ndarray], max_edits: float, needed: list[tuple[int, int]]):
         self.ids, self.words, self.max_edits = ids, words, max_edits
         self.sizes = np.array([len(w) for w in words], np.int64)
         self.allowed = np.floor(self.sizes * max_edits).astype(np.int64)
@@ -88,25 +133,28 @@ class ItemIndex:
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.run_keys >> np.uint64(42)] = True
         random = np.random.default_rng(7)
-        self.walks = [(random.integers(1, 1 << 63, 64, np.uint64) | np.uint64(1), np.sort(random.random(SAMPLED)))
-                      for _ in range(REPEATS)]
+        self.repeats, self.places = np.array(needed, np.int64).reshape(-1, 2).T
+        self.walks = [(random.integers(1, 1 << 63, 64, np.uint64) | np.uint64(1), random.random(SAMPLED))
+                      for _ in range(self.repeats.max(initial=0))]
         text = np.concatenate([np.empty(0, np.uint64), *words])
         starts = np.cumsum(self.sizes) - self.sizes
-        self.signatures = [self.sign(text, starts, self.sizes, walk) for walk in self.walks]
+        self.signatures = []
+        for turn, walk in enumerate(self.walks):
+            signed, some = np.zeros(len(words), np.uint64), self.repeats > turn
+            signed[some] = self.sign(text, starts[some], self.sizes[some], self.places[some], walk)
+            self.signatures.append(signed)
 
     @staticmethod
-    def sign(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, walk: tuple) -> np.ndarray:
-        """Signature of each window: sampled places of its embedding."""
+    def sign(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, places: np.ndarray, walk: tuple) -> np.ndarray:
+        """Signature of each window: so many sampled places of its embedding."""
         factors, shares = walk
-        at, signature = np.zeros(len(starts), np.int64), sizes.astype(np.uint64)
+        signature = sizes.astype(np.uint64)
         # A walk moves on at every other step on average, so twice the size covers the window.
         wanted = (shares[:, None] * 2 * sizes).astype(np.int64)
-        for step in range(int(wanted.max(initial=-1)) + 1):
-            inside = at < sizes
-            symbol = np.where(inside, text[np.minimum(starts + at, len(text) - 1)], np.uint64(0))
-            for places in wanted:
-                signature = np.where(places == step, (signature ^ symbol) * PRIME, signature)
-            at += ((symbol * factors[step % 64]) >> np.uint64(40) & np.uint64(1)).astype(np.int64) & inside
+        wanted[np.arange(SAMPLED)[:, None] >= places] = -1
+        for step, symbol in enumerate(islice(embedding(text, starts, sizes, factors), int(wanted.max(initial=-1)) + 1)):
+            for place in wanted:
+                signature = np.where(place == step, (signature ^ symbol) * PRIME, signature)
         return signature ^ signature >> np.uint64(31)
 
     def candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +190,10 @@ class ItemIndex:
         item, doc = item[real], doc[real]
         start = np.maximum(start[real], begins[doc])
         alike = np.zeros(len(item), bool)
-        for walk, signed in zip(self.walks, self.signatures):
-            alike |= self.sign(text, start, self.sizes[item], walk) == signed[item]
+        for turn, (walk, signed) in enumerate(zip(self.walks, self.signatures)):
+            rest = np.flatnonzero(~alike & (self.repeats[item] > turn))
+            some = item[rest]
+            alike[rest] = self.sign(text, start[rest], self.sizes[some], self.places[some], walk) == signed[some]
         best: dict[tuple, tuple] = {}
         for d, i, s in zip(doc[alike].tolist(), item[alike].tolist(), start[alike].tolist()):
             if best.get((d, i), (1,))[0] == 0:
@@ -183,9 +233,11 @@ def flag_leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS)
 
 def search(docs: DataFrame, ids: list, words: list[np.ndarray], max_edits: float) -> DataFrame:
     """Search one set of items and add what is found to ``leaks``, the last column."""
+    # Lengths are rounded up to a power of two, which needs no fewer signatures.
+    needed = [signatures_needed(1 << (len(w) - 1).bit_length(), max_edits) for w in words]
 
     def run(batches):
-        index = ItemIndex(ids, words, max_edits)
+        index = ItemIndex(ids, words, max_edits, needed)
         for piece in slices(batches, "text"):
             found = index.leaks(*word_hashes(piece.column("text")))
             if any(found):

@@ -123,6 +123,20 @@ def test_leaked_items_with_edits(spark, docs, empty):
     assert decontaminate.leaked_items(docs, items.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("size", [60, 250])
+def test_long_items_with_all_allowed_edits(spark, size):
+    """The edited copies are made up for the test."""
+    random, rows = np.random.default_rng(size), []
+    item = sentence(size, size, 10 ** 6).split()
+    for i in range(200):
+        copy = list(item)
+        for at in random.choice(size, size // 5, replace=False):
+            copy[at] = f"new{at}"
+        rows.append((i, "before it " + " ".join(copy) + " and after"))
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert decontaminate.leaked_items(spark.createDataFrame(rows, "doc_id bigint, text string"), items).count() >= 194
+
+
 def test_leaks_in_some_batches_of_a_task(spark):
     item = sentence(9, 40, 5000)
     rows = [(i, item if i % 2 else "clean text without any item") for i in range(6)]
