@@ -91,23 +91,25 @@ def pick(choices: list[str], seed: Column, at: int) -> Column:
     return F.element_at(F.array(*map(F.lit, choices)), (number(seed, at, len(choices)) + 1).cast("int"))
 
 
-def surname(script: str, seed: Column) -> Column:
-    return F.initcap(F.concat(*[pick(SYLLABLES[script], seed, at) for at in (9, 17, 25, 33)]))
+def surname(script: str, seed: Column, attempt: int) -> Column:
+    """Four syllables, and one more with every further attempt, so that free names never run out."""
+    more = [pick(SYLLABLES[script], F.sha2(F.concat(seed, F.lit(str(i))), 256), 1) for i in range(attempt)]
+    return F.initcap(F.concat(*[pick(SYLLABLES[script], seed, at) for at in (9, 17, 25, 33)], *more))
 
 
-def draw(kind: Column, form: Column, female: Column, key: str, attempt: Column) -> Column:
+def draw(kind: Column, form: Column, female: Column, key: str, attempt: int) -> Column:
     """The surrogate of a canonical form, in canonical form."""
-    seed = F.sha2(F.concat_ws("\x00", F.lit(key), kind, form, attempt.cast("string")), 256)
+    seed = F.sha2(F.concat_ws("\x00", F.lit(key), kind, form, F.lit(str(attempt))), 256)
     size = F.length(form)
     person = lambda script: F.concat(
         F.when(form.contains(" "), F.concat(F.when(female, pick(GIVEN[script, "female"], seed, 1)).otherwise(
-            pick(GIVEN[script, "male"], seed, 1)), F.lit(" "))).otherwise(""), surname(script, seed))
+            pick(GIVEN[script, "male"], seed, 1)), F.lit(" "))).otherwise(""), surname(script, seed, attempt))
     # Numbers with 555 after the area code and addresses in 10.0.0.0/8 belong to nobody.
     phone = F.concat(F.substring(form, F.lit(1), F.greatest(size - 10, F.lit(0))),
                      F.when(size >= 10, F.concat((number(seed, 1, 800) + 200).cast("string"), F.lit("555"),
                                                  digit_string(F.substring(seed, 9, 40), F.lit(4))))
                      .otherwise(digit_string(seed, size)))
-    return (F.when(kind == "email", F.concat(F.lower(surname("latin", seed)), F.lit("."), number(seed, 41, 10000).cast("string"),
+    return (F.when(kind == "email", F.concat(F.lower(surname("latin", seed, attempt)), F.lit("."), number(seed, 41, 10000).cast("string"),
                                              F.lit("@mail"), number(seed, 49, 100).cast("string"), F.lit(".example.net")))
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), *[number(seed, at, 256).cast("string") for at in (1, 9, 17)]))
             .when(kind == "secret", F.substring(F.concat(seed, F.sha2(seed, 256), F.repeat(seed, 64)), F.lit(1), size))
@@ -139,7 +141,7 @@ def assign(forms: DataFrame, key: str) -> DataFrame:
     taken = forms.select("kind", F.col("form").alias("drawn"), F.lit(True).alias("original"))
     open_, done, attempt = forms, [], 0
     while True:
-        new = open_.withColumn("drawn", draw(F.col("kind"), F.col("form"), F.col("female"), key, F.lit(attempt)))
+        new = open_.withColumn("drawn", draw(F.col("kind"), F.col("form"), F.col("female"), key, attempt))
         first = Window.partitionBy("kind", "drawn").orderBy("form")
         new = store(new.join(taken, ["kind", "drawn"], "left").withColumn(
             "free", F.col("original").isNull() & (F.row_number().over(first) == 1)).drop("original"), "surrogates")

@@ -209,6 +209,13 @@ def test_secrets_in_either_case(spark):
     assert new != secret and found[2]["text"] == f"TOKEN = {new.upper()}." and found[3]["text"] == f"Token = {new}."
 
 
+def test_surnames_do_not_run_out(spark, monkeypatch):
+    """With two syllables there are 16 surnames of four; the originals are made up for the test."""
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "den"])
+    forms = spark.createDataFrame([("name", f"Smith{i}", False) for i in range(40)], "kind string, form string, female boolean")
+    assert len({r["drawn"] for r in surrogates.assign(forms, "key").collect()}) == 40
+
+
 def test_pseudo_likelihood_learns(spark, docs, empty):
     rows = [(i, "the cat sat on the mat " * 30) for i in range(1500)] + [(9000, "mat the on sat cat the " * 30), (9001, None)]
     found = by_id(pseudo_likelihood.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)))
