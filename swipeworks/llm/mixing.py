@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from swipeworks.session import store
 
-# Words that the knapsack table covers; what lies above is filled greedily.
+# Units of the knapsack table: words, or several words each for a larger budget.
 KNAPSACK_WORDS = 1 << 16
+# Share of a budget that may stay open before documents are chosen afresh.
+OPEN_SHARE = 0.01
 # Documents that one ranking task should hold, at most about.
 DOCS_PER_BUCKET = 50_000
 
@@ -67,6 +69,26 @@ def knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
     return take
 
 
+def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """A knapsack for any budget: in coarse units first, then in finer ones for what rounding left."""
+    take, left = np.zeros(len(lengths), np.int64), budget
+    while left > 0:
+        unit = -(-left // KNAPSACK_WORDS)
+        more = knapsack(-(-lengths // unit), counts - take, left // unit)
+        take += more
+        left -= int((more * lengths).sum())
+        if unit == 1:
+            break
+        if not more.any():
+            # Only a document that rounding made too long can still fit.
+            for i in np.argsort(-lengths, kind="stable"):
+                more = min(int(counts[i] - take[i]), left // int(lengths[i]))
+                take[i] += more
+                left -= more * int(lengths[i])
+            break
+    return take
+
+
 def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """Documents to take of each length so that their words sum to about ``budget``, never over it."""
     total = int((lengths * counts).sum())
@@ -74,7 +96,8 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         return np.zeros(len(lengths), np.int64)
     if budget >= total:
         return counts.astype(np.int64)
-    take = np.floor(counts * (budget / total)).astype(np.int64)
+    share = np.floor(counts * (budget / total)).astype(np.int64)
+    take = share.copy()
     left = budget - int((take * lengths).sum())
     for i in np.argsort(-lengths, kind="stable"):
         if left <= KNAPSACK_WORDS:
@@ -83,9 +106,12 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         if more > 0:
             take[i] += more
             left -= more * int(lengths[i])
-    if left <= KNAPSACK_WORDS:
-        take += knapsack(lengths, counts - take, left)
-    return take
+    take += fill(lengths, counts - take, left)
+    words = lambda x: int((x * lengths).sum())
+    if budget - words(take) <= OPEN_SHARE * budget:
+        return take
+    # With few long documents an early choice can block a better one.
+    return max(take, share + fill(lengths, counts - share, budget - words(share)), fill(lengths, counts, budget), key=words)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total_share: float = 1.5,

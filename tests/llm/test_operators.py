@@ -323,6 +323,21 @@ def test_mix(spark, docs, empty):
     assert mixing.mix_sources(docs).count() == docs.count()
 
 
+def test_few_long_documents_fill_the_budget():
+    assert mixing.fit_counts(np.array([60_000, 61_000]), np.array([1, 1]), 90_000).tolist() == [0, 1]
+    random = np.random.default_rng(8)
+    for _ in range(60):
+        lengths = np.unique(random.integers(33_000, 400_000, 5))
+        counts = random.integers(1, 3, len(lengths))
+        budget = int(random.integers(33_000, (lengths * counts).sum()))
+        sums = {0}
+        for size, n in zip(lengths.tolist(), counts.tolist()):
+            sums = {s + size * k for s in sums for k in range(n + 1)}
+        take = mixing.fit_counts(lengths, counts, budget)
+        best = max(s for s in sums if s <= budget)
+        assert (take <= counts).all() and 0.985 * best <= (take * lengths).sum() <= budget
+
+
 def test_knapsack_is_exact():
     random = np.random.default_rng(4)
     for _ in range(40):
