@@ -22,7 +22,9 @@ from swipeworks.llm.common import map_slices
 # Elements within a line of text, and elements whose content is never text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr br img".split())
-SILENT = set("script style template noscript iframe object svg math head select textarea button".split())
+SILENT = set("script style template noscript iframe object svg math head title select textarea button".split())
+# Elements that can stand in a head; any other ends it, as text does.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # An open element that a new one of these closes.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -53,7 +55,15 @@ class BlockReader(HTMLParser):
             self.silent -= tag in SILENT
         del self.open[at:]
 
+    def end_head(self) -> None:
+        """Pages may leave out the tags that end a head and begin a body."""
+        if self.open and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+            self.end_block()
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag == "a":
@@ -87,6 +97,8 @@ class BlockReader(HTMLParser):
         self.end_block()
 
     def handle_data(self, data):
+        if data.strip():
+            self.end_head()
         if not self.silent:
             self.parts.append(data)
             self.linked += self.links * len(data)

@@ -298,6 +298,16 @@ def test_main_text(spark):
     assert [found[i]["text"] for i in (2, 3, 4)] == ["", "", ""]
 
 
+def test_head_without_end_tag():
+    """The pages are made up for the test."""
+    texts = lambda page: [text for _, text, _ in html_text.read_blocks(page)]
+    head = "<head><meta charset=utf-8><title>T</title><noscript><img src=x><p>no</p></noscript><style>p {}</style>"
+    assert texts(head + "<article><p>First.<p>Second.</article>") == ["First.", "Second."]
+    assert texts(head + "\n<a href=x>Link</a> and text") == ["Link and text"]
+    assert texts(head + "Plain text<title>U</title>") == ["Plain text"]
+    assert texts(head + "</head><body><p>First.") == ["First."]
+
+
 def test_main_text_of_held_out_pages():
     field = html_text.BlockField.train(html_text.labelled_pages(300))
     right = total = 0
