@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from swipeworks.llm.common import distinct_words, slices, sums_by_text
+from swipeworks.llm.common import distinct_words, free_name, slices, sums_by_text
 from swipeworks.session import store
 
 ORDER = 4
@@ -34,6 +34,8 @@ CHANCE = 6.0
 # Words with digits, such as numbers and keys, say little about the language.
 DIGIT_WEIGHT = 1e-6
 UNKNOWN = "und"
+# Text handled at a time; a character takes some 90 bytes while its n-grams are looked up.
+PIECE_BYTES = 1 << 20
 PRIME = 0x9E3779B97F4A7C15
 
 
@@ -120,8 +122,13 @@ class LanguageModels:
         # Characters with equal history are looked up once.
         _, first, inverse = np.unique(ngrams[-1], return_index=True, return_inverse=True)
         few = [x[first] for x in ngrams], [x[first] for x in contexts]
-        scores = np.stack([m.log_probabilities(*few) for m in self.models], axis=1)
-        by_word = sums_by_text(np.column_stack([scores, np.ones(len(scores))])[inverse], word_ends) * weight[:, None]
+        del ngrams, contexts
+        starts = np.concatenate([[0], word_ends[:-1]])
+        by_word = np.empty((len(words), len(self.models) + 1))
+        for i, model in enumerate(self.models):
+            by_word[:, i] = np.add.reduceat(model.log_probabilities(*few)[inverse], starts)
+        by_word[:, -1] = word_ends - starts
+        by_word *= weight[:, None]
         by_text = sums_by_text(by_word[codes], ends)
         chars = by_text[:, -1]
         return -by_text[:, :-1] / np.where(chars > 0, chars, 1.0)[:, None], chars
@@ -167,7 +174,7 @@ def train_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE)
         return models
 
     def usual(batches):
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", PIECE_BYTES):
             entropy, _ = models.entropies(piece.column("text"))
             place = [models.languages.index(x) for x in piece.column("lang").to_pylist()]
             yield pa.RecordBatch.from_arrays([piece.column("lang"), pa.array(entropy[np.arange(len(place)), place])],
@@ -185,17 +192,17 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     Null texts and texts without a letter are ``und``, with score 0, and not
     accepted.  Only the text is used.
     """
-    docs = docs.drop("lang_pred", "score", "accepted", "_lettered")
+    docs = docs.drop("lang_pred", "score", "accepted")
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()),
                          StructField("score", DoubleType()), StructField("accepted", BooleanType())])
 
     def run(batches):
-        for piece in slices(batches, "text"):
-            lettered = piece.column("_lettered").to_numpy(zero_copy_only=False)
+        for piece in slices(batches, "text", PIECE_BYTES):
+            lettered = piece.columns[-1].to_numpy(zero_copy_only=False)
             names, score, accepted = models.predict(piece.column("text"), lettered)
             yield pa.RecordBatch.from_arrays(
                 [*piece.columns[:-1], pa.array(names, pa.string()), pa.array(score), pa.array(accepted)],
                 names=schema.names)
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("_lettered", lettered).mapInArrow(run, schema)
+    return docs.withColumn(free_name(docs, "lettered"), lettered).mapInArrow(run, schema)
