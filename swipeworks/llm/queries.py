@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from swipeworks.llm import (
     decontaminate,
     html_text,
+    infill,
     language,
     mixing,
     nearest,
@@ -18,6 +19,7 @@ from swipeworks.llm import (
     simhash,
     surrogates,
     token_store,
+    whitening,
 )
 from swipeworks.session import scratch_path
 
@@ -96,3 +98,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda a, x: a + x["last"] - x["first"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their four strongest components, uncorrelated and with variance one."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, half of them rearranged to fill in a middle part, with checksums of the way there and back."""
+    found = infill.fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
