@@ -19,6 +19,7 @@ from swipeworks.llm import (
     simhash,
     surrogates,
     token_store,
+    toxicity,
     whitening,
 )
 from swipeworks.session import scratch_path
@@ -111,3 +112,10 @@ def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
                         F.sha2("output", 256).alias("output_sha256"),
                         F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from four fifths of the labelled ones."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, table(spark, data_dir, "labels")))
+    return found.select("doc_id", language.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
