@@ -45,7 +45,8 @@ STANDS_FOR = {
 AS_LETTER, LEFT_OUT, KEPT, DOUBLED, DRAWN_OUT = 1.0, 2.0, 12.0, 6.0, 1.0
 # So many single characters in a row may be one word with gaps.
 GAPPED = 3
-EDGES = ".,;:?!\"'()[]{}<>«»„“”‘’…¿¡-–—_/\\&#%*^~=|`´"
+# Signs around words; an exclamation mark before a word may be a letter.
+EDGES = ".,;:?\"'()[]{}<>«»„“”‘’…¿¡-–—_/\\&#%*^~=|`´"
 DISGUISED = "[^\\p{L}]|" + "|".join(c * 2 for c in map(chr, range(97, 123)))
 # The classifier learns from about this many labelled documents, and at most these many
 # features that occur in enough of them.
@@ -168,7 +169,7 @@ class Restorer:
 
 
 def clean_words(words: pa.Array) -> pa.Array:
-    return pc.utf8_trim(pc.utf8_lower(words), EDGES)
+    return pc.utf8_rtrim(pc.utf8_trim(pc.utf8_lower(words), EDGES), EDGES + "!")
 
 
 def learn_letters(docs: DataFrame) -> Restorer:
