@@ -94,3 +94,10 @@ def test_early_stopping_laws(spark, data_root, small_grid):
         assert its == [1, 2, 3]
         assert sum(1 for r in out if r["model_name"] == name and r["best"]) == 1
     assert all(r["validation_loss"] >= 0 for r in out)
+
+
+def test_backward_elimination_laws(spark, data_root):
+    out = sorted(tuning.backward_elimination(spark, os.path.join(data_root, "sf0.001"), steps=3).collect())
+    assert [(r["step"], r["n_features"]) for r in out] == [(0, 44), (1, 43), (2, 42), (3, 41)]
+    dropped = [r["dropped"] for r in out]
+    assert dropped[0] is None and len(set(dropped)) == 4 and all(0 <= r["macro_f1"] <= 1 for r in out)
