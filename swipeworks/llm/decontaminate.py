@@ -51,11 +51,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[real], np.concatenate([[0], np.cumsum(real)])[ends]
 
 
-def runs(words: np.ndarray) -> np.ndarray:
-    """Hash of the run of ``RUN`` words that starts at each place."""
-    count = max(0, len(words) - RUN + 1)
+def runs(words: np.ndarray, length: int = RUN) -> np.ndarray:
+    """Hash of the run of ``length`` words that starts at each place."""
+    count = max(0, len(words) - length + 1)
     out = np.zeros(count, np.uint64)
-    for i in range(RUN):
+    for i in range(length):
         out = (out ^ words[i:i + count]) * PRIME
         out ^= out >> np.uint64(29)
     return out
@@ -115,6 +115,11 @@ def signatures_needed(size: int, max_edits: float) -> tuple[int, int]:
     return repeats, places
 
 
+def shared_runs(size: int, max_edits: float) -> int:
+    """How many runs an item of ``size`` words keeps at least; each allowed edit spoils up to ``RUN`` of them."""
+    return size - RUN + 1 - RUN * int(np.floor(size * max_edits))
+
+
 class ItemIndex:
     """Signatures and three-word runs of the benchmark items."""
 
@@ -122,9 +127,15 @@ class ItemIndex:
         self.ids, self.words, self.max_edits = ids, words, max_edits
         self.sizes = np.array([len(w) for w in words], np.int64)
         self.allowed = np.floor(self.sizes * max_edits).astype(np.int64)
-        # Each edit spoils at most RUN of the item's runs.
-        self.needed = np.maximum(1, self.sizes - RUN + 1 - RUN * self.allowed)
-        found = [runs(w) for w in words]
+        self.needed = np.array([shared_runs(int(n), max_edits) for n in self.sizes], np.int64)
+        # Where that may spoil all runs, one of several parts still stays whole.
+        self.parts: dict[int, list[tuple[int, int, int]]] = {}
+        for item in np.flatnonzero(self.needed < 1).tolist():
+            place = 0
+            for part in np.array_split(words[item], self.allowed[item] + 1):
+                self.parts.setdefault(len(part), []).append((int(runs(part, len(part))[0]), item, place))
+                place += len(part)
+        found = [runs(w if n > 0 else w[:0]) for w, n in zip(words, self.needed)]
         keys = np.concatenate([np.empty(0, np.uint64), *found])
         order = np.argsort(keys, kind="stable")
         self.run_keys = keys[order]
@@ -176,6 +187,17 @@ class ItemIndex:
         keep[1:] &= key[1:] != key[:-1]
         return item[keep], start[keep]
 
+    def short_candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(items, starts) of windows that hold a whole part of a short item."""
+        items, starts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for length, parts in self.parts.items():
+            own = runs(text, length)
+            for key, item, place in parts:
+                at = np.flatnonzero(own == np.uint64(key)) - place
+                items.append(np.full(len(at), item))
+                starts.append(at)
+        return np.concatenate(items), np.concatenate(starts)
+
     def leaks(self, words: np.ndarray, ends: np.ndarray) -> list[list[dict]]:
         """The closest occurrence of every item in each of several documents, laid end to end."""
         # Gaps wider than any item keep windows within one document.
@@ -185,13 +207,22 @@ class ItemIndex:
         text = np.zeros(len(words) + gap * (len(ends) + 1), np.uint64)
         text[spans_to_index(begins, lengths)] = words
         item, start = self.candidates(text)
+        signed_ones = len(item)
+        short, places = self.short_candidates(text)
+        item, start, direct = np.append(item, short), np.append(start, places), np.arange(len(item) + len(short)) >= signed_ones
         doc = np.searchsorted(begins + lengths, start, "right")
         real = doc < len(ends)
-        item, doc = item[real], doc[real]
+        item, doc, alike = item[real], doc[real], direct[real]
         start = np.maximum(start[real], begins[doc])
-        alike = np.zeros(len(item), bool)
+        # Of a short item that allows no edits, a document's first occurrence says all.
+        exact = np.flatnonzero(alike & (self.allowed[item] == 0))
+        order = exact[np.lexsort((start[exact], item[exact], doc[exact]))]
+        again = np.zeros(len(order), bool)
+        again[1:] = (np.diff(item[order]) == 0) & (np.diff(doc[order]) == 0)
+        alike[order[again]] = False
+        tried = ~direct[real]
         for turn, (walk, signed) in enumerate(zip(self.walks, self.signatures)):
-            rest = np.flatnonzero(~alike & (self.repeats[item] > turn))
+            rest = np.flatnonzero(tried & ~alike & (self.repeats[item] > turn))
             some = item[rest]
             alike[rest] = self.sign(text, start[rest], self.sizes[some], self.places[some], walk) == signed[some]
         best: dict[tuple, tuple] = {}
@@ -212,20 +243,20 @@ class ItemIndex:
 def flag_leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
     """Add ``leaks`` to every document: the items it holds, each with place, edits and size in words.
 
-    Case and punctuation don't count.  Null texts hold nothing, and items of
-    fewer than three words, null ones included, are never found.  An existing
-    column ``leaks`` is replaced.  Items with a null id keep it.
+    Case and punctuation don't count.  Null texts hold nothing, and items
+    without words, null ones included, are never found.  An existing column
+    ``leaks`` is replaced.  Items with a null id keep it.
     """
     items = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text IS NOT NULL")
     words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     passes = max(1, -(-words // WORDS_PER_PASS))
-    docs = docs.drop("leaks", "_leaks").withColumn("leaks", F.array().cast(ArrayType(LEAK)))
+    docs = docs.drop("leaks").withColumn("leaks", F.array().cast(ArrayType(LEAK)))
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i).orderBy("item_id", "text").toArrow()
         hashes, ends = word_hashes(part["text"].combine_chunks())
         each = np.split(hashes, ends[:-1]) if len(ends) else []
         ids = part["item_id"].to_pylist()
-        long = [n for n, w in enumerate(each) if len(w) >= RUN]
+        long = [n for n, w in enumerate(each) if len(w)]
         if long:
             docs = search(docs, [ids[n] for n in long], [each[n] for n in long], max_edits)
     return docs
@@ -234,7 +265,8 @@ def flag_leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS)
 def search(docs: DataFrame, ids: list, words: list[np.ndarray], max_edits: float) -> DataFrame:
     """Search one set of items and add what is found to ``leaks``, the last column."""
     # Lengths are rounded up to a power of two, which needs no fewer signatures.
-    needed = [signatures_needed(1 << (len(w) - 1).bit_length(), max_edits) for w in words]
+    needed = [signatures_needed(1 << (len(w) - 1).bit_length(), max_edits) if shared_runs(len(w), max_edits) > 0 else (0, 1)
+              for w in words]
 
     def run(batches):
         index = ItemIndex(ids, words, max_edits, needed)

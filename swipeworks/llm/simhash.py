@@ -14,6 +14,7 @@ cost no more than one document.
 from __future__ import annotations
 
 from itertools import product
+from math import comb, prod
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 VANTAGE = 0x5A3C96F00F69C3A5
-# Larger than any distance within a group of bits plus the search radius.
-BASE = 100
+# Sending a row to another leaf takes about as long as so many comparisons within one.
+VISIT_COST = 30
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -59,20 +60,33 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
                       "doc_id bigint, fingerprint bigint")
 
 
+def tree_levels(count: int, max_bits: int = MAX_BITS) -> int:
+    """The number of levels at which ``count`` evenly spread fingerprints take the least visits and comparisons."""
+    def cost(levels: int) -> float:
+        # Moves to other leaves change distances by ``max_bits`` in all; half of them are enough.
+        moves = sum(comb(levels, k) * comb(max_bits, k) << k for k in range(max_bits + 1)) / 2
+        bits = [64 * (i + 1) // levels - 64 * i // levels for i in range(levels)]
+        share = prod(comb(2 * m, m) / 4 ** m for m in bits)
+        return moves * (VISIT_COST + count * share)
+    return min(range(2, 17), key=cost)
+
+
 def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Every pair ``a, b`` of the distinct ``fingerprint`` values that differ in 1 to ``max_bits`` bits, once."""
-    levels = max(2, -(-max(1, prints.count()).bit_length() // 4))
+    levels = tree_levels(prints.count(), max_bits)
+    # Larger than any distance within a group of bits plus the search radius on both sides.
+    base = -(-64 // levels) + 2 * max_bits + 1
     edges = [64 * i // levels for i in range(levels + 1)]
     leaf = F.lit(0).cast("bigint")
     for i, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
         mask = ((1 << high) - (1 << low)) & (1 << 64) - 1
         signed = mask - (1 << 64) if mask >> 63 else mask
-        leaf += F.bit_count((F.col("fingerprint").bitwiseXOR(F.lit(VANTAGE))).bitwiseAND(F.lit(signed))) * F.lit(BASE ** i)
+        leaf += F.bit_count((F.col("fingerprint").bitwiseXOR(F.lit(VANTAGE))).bitwiseAND(F.lit(signed))) * F.lit(base ** i)
     homes = prints.select(F.col("fingerprint").alias("a"), leaf.alias("leaf"))
     # Of two leaves within reach of each other only one visits the other.
     reach = [m for m in product(range(-max_bits, max_bits + 1), repeat=levels)
              if sum(map(abs, m)) <= max_bits and next((x for x in m if x), 1) > 0]
-    steps = [sum(x * BASE ** i for i, x in enumerate(m)) for m in reach]
+    steps = [sum(x * base ** i for i, x in enumerate(m)) for m in reach]
     visits = homes.select(F.col("a").alias("b"), "leaf", F.explode(F.array(*map(F.lit, steps))).alias("step")).select(
         "b", "step", (F.col("leaf") + F.col("step")).alias("leaf"))
     differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))

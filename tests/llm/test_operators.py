@@ -359,3 +359,16 @@ def test_knapsack_is_exact():
             sums = {s + size * k for s in sums for k in range(n + 1)}
         take = mixing.knapsack(lengths, counts, budget)
         assert (take <= counts).all() and (take * lengths).sum() == max(s for s in sums if s <= budget)
+
+
+def test_tree_levels_grow_with_the_fingerprints():
+    levels = [simhash.tree_levels(n) for n in (0, 1000, 10 ** 6, 10 ** 9, 10 ** 11)]
+    assert levels == sorted(levels) and levels[0] == 2 and levels[-1] > 10
+
+
+def test_short_items(spark, docs):
+    texts = ["a one two X four five b", "one, two three four five", "say YES now yes", "no", "two words here two words", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "one two three four five"), (2, "yes"), (3, "two words"), (4, "..."), (5, None)], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"], r["first_word"], r["edits"]) for r in decontaminate.leaked_items(rows, items).collect()}
+    assert found == {(0, 1, 1, 1), (1, 1, 0, 0), (2, 2, 1, 0), (4, 3, 0, 0)}
