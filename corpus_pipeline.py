@@ -33,17 +33,19 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item of three or more words; a shorter one shows no leak."""
     found = decontaminate.flag_leaks(docs, table(spark, data_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    return found.where(~F.exists("leaks", lambda leak: leak["item_words"] >= 3)).select(docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source meets its share of the words."""
-    times = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("times").alias("times"))
-    taken = docs.join(times.where("times > 0"), docs["doc_id"].eqNullSafe(times["taken_id"]))
-    return taken.withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select(
-        *[docs[c] for c in docs.columns])
+    # Rows that repeat a doc_id and source can't be told apart and share their number of turns evenly.
+    times = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source")).agg(
+        F.floor(F.avg("times")).cast("int").alias("times")).where("times > 0")
+    taken = docs.select(F.struct("*").alias("document"), "doc_id", "source").join(
+        times, F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_source")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("times")))).select("document.*")
 
 
 def packed_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
