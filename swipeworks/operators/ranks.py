@@ -129,9 +129,12 @@ def spearman(df: DataFrame, target: str, features: list[str], method: str = "spe
     Returns (feature, n, rho).  With ``method='spearman'`` both columns are
     replaced by average ranks (ties share the mean position) computed over
     the rows where both are present; ``'pearson'`` uses the raw values.
+    ``'kendall'`` gives tau-b; any other name raises ``ValueError``.
     rho is NULL when either side is constant, and n 0 without such rows.  The work runs on the joint
     value-count table (feature, x, y) -> rows, never on raw rows.
     """
+    if method not in ("spearman", "pearson", "kendall"):
+        raise ValueError(f"unknown correlation method: {method}")
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"),
                  F.col(target).cast("double").alias("y")) for c in features
@@ -140,6 +143,9 @@ def spearman(df: DataFrame, target: str, features: list[str], method: str = "spe
     # The joint table is read four times below and is much smaller than
     # its input: compute it once.
     joint = materialize(joint)
+    every = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    if method == "kendall":
+        return every.join(kendall_tau(joint), "feature", "left").select("feature", F.coalesce("n", F.lit(0)).alias("n"), "rho")
     if method == "spearman":
         xs, ys = (rank_offsets(materialize(joint.groupBy("feature", side).agg(F.sum("w").alias("n"))), ["feature"], side)
                   for side in ("x", "y"))
@@ -149,10 +155,44 @@ def spearman(df: DataFrame, target: str, features: list[str], method: str = "spe
     else:
         joint = joint.withColumn("rx", F.col("x")).withColumn("ry", F.col("y"))
     found = weighted_pearson(joint, ["feature"], "rx", "ry", "w")
-    every = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return every.join(found, "feature", "left").select("feature", F.coalesce("n", F.lit(0)).alias("n"), "rho")
 
 
+def kendall_tau(joint: DataFrame) -> DataFrame:
+    """(feature, n, rho): Kendall's tau-b from counts ``w`` of value pairs ``x, y`` by feature.
+
+    Pairs in the same order are counted as a merge sort would, all levels at
+    once.  Two different y ranks agree in their leading bits down to one bit,
+    where the smaller has 0 and the larger 1.  So for every bit, rows with
+    equal leading bits form a group, and each row with a 1 there counts the
+    rows with a 0 and a smaller x: a running sum in value ranges.  Pairs in
+    opposite order are what remains after all ties.
+    """
+    def ties(*columns: str) -> DataFrame:
+        same = joint.groupBy("feature", *columns).agg(F.sum("w").cast("double").alias("c"))
+        return same.groupBy("feature").agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("_".join(["tied", *columns])))
+
+    ranked = rank_offsets(materialize(joint.groupBy("feature", "y").agg(F.sum("w").alias("n"))), ["feature"], "y")
+    rows = joint.join(ranked.select("feature", "y", F.col("before").alias("rank")), ["feature", "y"])
+    largest = ranked.agg(F.max("before")).first()[0] or 0
+    bits = F.explode(F.array(*[F.lit(b) for b in range(max(1, int(largest).bit_length()))])).alias("bit")
+    rows = rows.select("feature", "x", "rank", "w", bits).select(
+        "feature", "bit", F.expr("shiftright(rank, bit + 1)").alias("head"), "x", "w", F.expr("shiftright(rank, bit) & 1 = 1").alias("upper"))
+    cells = materialize(rows.groupBy("feature", "bit", "head", "x").agg(
+        F.coalesce(F.sum(F.when(~F.col("upper"), F.col("w"))), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(F.col("upper"), F.col("w"))), F.lit(0)).alias("larger")))
+    rising = rank_offsets(cells, ["feature", "bit", "head"], "x").groupBy("feature").agg(
+        F.sum(F.col("larger").cast("double") * F.col("before")).alias("rising"))
+    found = joint.groupBy("feature").agg(F.sum("w").alias("n")).join(rising, "feature")
+    for columns in (("x",), ("y",), ("x", "y")):
+        found = found.join(ties(*columns), "feature")
+    pairs = F.col("n").cast("double") * (F.col("n") - 1) / 2
+    by_x, by_y = pairs - F.col("tied_x"), pairs - F.col("tied_y")
+    falling = by_x - F.col("tied_y") + F.col("tied_x_y") - F.col("rising")
+    tau = (F.col("rising") - falling) / (F.sqrt(by_x) * F.sqrt(by_y))
+    return found.select("feature", "n", F.when((by_x > 0) & (by_y > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), tau))).alias("rho"))
+
+
 def weighted_pearson(t: DataFrame, by: list[str], x: str, y: str, w: str) -> DataFrame:
     """Pearson correlation from weighted rows, centred for numerical stability."""
     mean = t.groupBy(*by).agg(F.sum(w).alias("n"),

@@ -120,6 +120,19 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of a comma-separated transaction export, one per record, by header name.
+
+    Spaces before a field are skipped, also before an opening quote; spaces
+    within quotes or after the text stay.  Quoted fields may hold commas,
+    doubled quotes and line breaks, so each file is read by one task; an empty
+    field is NULL.
+    """
+    raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", True).option("multiLine", True)
+           .option("escape", '"').csv(path))
+    return typed(raw, TRANSACTION_COLUMNS, path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A known table, checked and typed by column name."""
     return typed(read_raw(spark, data_dir, name), TABLE_LAYOUTS[name], name)
