@@ -21,8 +21,14 @@ from swipeworks.llm.common import map_slices
 
 # Elements within a line of text, and elements whose content is never text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-             "strong sub sup time tt u var wbr br img".split())
-SILENT = set("script style template noscript iframe object svg math head title select textarea button".split())
+             "strong sub sup time tt u var wbr br img object "
+             # formulas and drawings
+             "math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder "
+             "mover munderover mmultiscripts mtable mtr mtd semantics annotation svg g path circle rect line polyline "
+             "polygon ellipse text tspan defs use symbol".split())
+# Silent elements that can stand within a line and don't end it.
+WITHIN = set("script style template noscript iframe select textarea button".split())
+SILENT = WITHIN | {"head", "title"}
 # Elements that can stand in a head; any other ends it, as text does.
 IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -40,15 +46,15 @@ class BlockReader(HTMLParser):
         self.blocks: list[tuple[tuple, str, int]] = []
         self.open: list[tuple[str, tuple]] = []
         self.parts: list[str] = []
-        self.context: tuple = ()
+        # The open elements' features, gathered when a block's first text arrives.
+        self.context: tuple | None = None
         self.linked = self.links = self.silent = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             self.blocks.append((self.context, text, self.linked))
-        self.parts, self.linked = [], 0
-        self.context = tuple(dict.fromkeys(x for _, features in self.open for x in features))
+        self.parts, self.linked, self.context = [], 0, None
 
     def close_to(self, at: int) -> None:
         for tag, _ in self.open[at:]:
@@ -70,6 +76,10 @@ class BlockReader(HTMLParser):
             self.links = 1
         if tag in INLINE:
             return
+        if tag in WITHIN:
+            self.open.append((tag, (tag,)))
+            self.silent += 1
+            return
         if tag == "body" and self.silent:
             self.close_to(0)
         for at in range(len(self.open) - 1, -1, -1):
@@ -94,12 +104,15 @@ class BlockReader(HTMLParser):
             if self.open[at][0] == tag:
                 self.close_to(at)
                 break
-        self.end_block()
+        if tag not in WITHIN:
+            self.end_block()
 
     def handle_data(self, data):
         if data.strip():
             self.end_head()
         if not self.silent:
+            if self.context is None and data.strip():
+                self.context = tuple(dict.fromkeys(x for _, features in self.open for x in features))
             self.parts.append(data)
             self.linked += self.links * len(data)
 
@@ -130,7 +143,7 @@ MARKS = [("nav", ""), ("nav", "menu"), ("ul", "menu nav"), ("div", "navbar navig
          ("div", "cookie notice"), ("div", "consent banner"), ("p", "notice"), ("div", "alert"), ("form", ""),
          ("form", "newsletter subscribe"), ("div", "share social"), ("div", "related recommended"), ("footer", ""),
          ("footer", "site footer"), ("div", "footer copyright"), ("section", "comments"), ("div", "comment"),
-         ("ol", "comment list"), ("div", "reader comments discussion"), ("div", "popup modal"), ("div", "pagination")]
+         ("ol", "comment list"), ("div", "reader comments discussion"), ("div", "disqus thread"), ("div", "popup modal"), ("div", "pagination")]
 
 
 def labelled_pages(count: int = 400, seed: int = 3) -> list[str]:

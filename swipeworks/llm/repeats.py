@@ -175,7 +175,9 @@ def remove_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     ``spans`` are the removed byte ranges and ``kept`` the remaining bytes,
     which may begin or end within a character.  With ``keep_first`` the first
     copy stays, in the order of doc_id; otherwise all copies go.  Null texts
-    count as empty; texts under ``LENGTH`` bytes are never changed.
+    count as empty; texts under ``LENGTH`` bytes are never changed.  Rows that
+    repeat both doc_id and text are one document: with ``keep_first`` they keep
+    or lose the same passages.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     docs = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"))
@@ -191,6 +193,9 @@ def remove_repeats(docs: DataFrame, keep_first: bool = True) -> DataFrame:
         F.collect_list(F.struct("one.start", "n", "name", "piece", "different")).alias("wanted"))
     cut = docs.join(wanted, ["doc", "row"]).select("doc", "row", "text", F.explode("wanted").alias("w")).select(
         "doc", "row", "w.*", F.expr(f"substring(text, cast(w.start as int) + 1, w.n + {LENGTH - 1})").alias("text"))
+    if keep_first:
+        # Rows that are the same document twice would count as copies of each other.
+        cut = cut.dropDuplicates(["name", "piece"])
     cut = store(cut, "cut-pieces")
     found = store(compare_pieces(cut.where(F.col("different") <= MOST_PIECES), keep_first).union(
         count_windows(cut.where(F.col("different") > MOST_PIECES), keep_first)), "found")

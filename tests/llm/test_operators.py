@@ -372,3 +372,27 @@ def test_short_items(spark, docs):
     items = spark.createDataFrame([(1, "one two three four five"), (2, "yes"), (3, "two words"), (4, "..."), (5, None)], "item_id bigint, text string")
     found = {(r["doc_id"], r["item_id"], r["first_word"], r["edits"]) for r in decontaminate.leaked_items(rows, items).collect()}
     assert found == {(0, 1, 1, 1), (1, 1, 0, 0), (2, 2, 1, 0), (4, 3, 0, 0)}
+
+
+def test_formulas_and_buttons_stay_within_their_line():
+    page = "<article><p>Take <math><mi>x</mi><mo>=</mo><mn>2</mn></math> and <button>press</button><script>1</script> go on.</p><p>End.</p></article>"
+    assert [b[1] for b in html_text.read_blocks(page)] == ["Take x=2 and go on.", "End."]
+
+
+def test_deep_nesting_takes_linear_time():
+    blocks = html_text.read_blocks("<div class=a>" * 60_000 + "text")
+    assert [b[1:] for b in blocks] == [("text", 0)] and blocks[0][0] == ("div", ".a")
+
+
+def test_comment_threads_beside_the_article_go(spark):
+    text = "The river runs through the old town and many people walk along it. They come back every year."
+    page = f"<body><article><h1>River</h1><p>{text}</p></article><div id=disqus_thread><p>{text}</p></div></body>"
+    pages = spark.createDataFrame([(1, "u", page)], "page_id bigint, url string, html string")
+    assert html_text.extract_text(pages).first()["text"] == "River\n" + text
+
+
+def test_a_document_given_twice_keeps_its_first_passage(spark):
+    passage = sentence(2, 80)
+    rows = [(1, passage + " one"), (1, passage + " one"), (2, "two " + passage)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], passage in bytes(r["kept"]).decode()) for r in found) == [(1, True), (1, True), (2, False)]
