@@ -114,8 +114,12 @@ def top_values(df: DataFrame, columns: list[str], k: int = 5) -> DataFrame:
                       "count", (F.lit(100.0) * F.col("count") / F.lit(float(t))).alias("pct"))
 
 
-def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
-    """Equal-width histogram per column; every bin listed, empty ones with 0."""
+def histograms(df: DataFrame, bins: dict[str, int], edge_decimals: int | None = None) -> DataFrame:
+    """Equal-width histogram per column; every bin listed, empty ones with 0.
+
+    With ``edge_decimals`` places are rounded to so many decimals of a bin, so
+    that rounding noise moves no value that lies on an edge.
+    """
     cols = list(bins)
     long_df = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
@@ -124,7 +128,8 @@ def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
     rng = long_df.groupBy("column_name").agg(F.min("v").alias("a"), F.max("v").alias("b"))
     rng = rng.join(F.broadcast(spec), "column_name")
     binned = long_df.join(F.broadcast(rng), "column_name")
-    raw = F.floor((F.col("v") - F.col("a")) * F.col("nb") / (F.col("b") - F.col("a"))).cast("int")
+    place = (F.col("v") - F.col("a")) * F.col("nb") / (F.col("b") - F.col("a"))
+    raw = F.floor(place if edge_decimals is None else F.round(place, edge_decimals)).cast("int")
     binned = binned.withColumn("bin", F.when(F.col("a") == F.col("b"), F.lit(0))
                                .when(raw >= F.col("nb"), F.col("nb") - 1).otherwise(raw))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))

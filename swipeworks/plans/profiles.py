@@ -121,7 +121,7 @@ def age_and_small_amount_histograms(spark: SparkSession, data_dir: str) -> DataF
     """Cardholder age in 100 bins and amounts below 500 in 40 bins."""
     values = train_rows(spark, data_dir).select(
         D.age_days("dob_date", "ts").alias("age"), F.when(F.col("amt") < 500, F.col("amt")).alias("amt_under_500"))
-    return P.histograms(values, {"age": 100, "amt_under_500": 40}).withColumnRenamed("column_name", "series")
+    return P.histograms(values, {"age": 100, "amt_under_500": 40}, edge_decimals=9).withColumnRenamed("column_name", "series")
 
 
 CODED_COLUMNS = ["cc_num", "category", "merchant", "city", "state", "job"]
