@@ -19,7 +19,7 @@ from swipeworks.session import store
 
 # Java patterns by type, tried in this order at each place.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+[\p{L}]{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?![.])[\p{L}\p{N}.-]*\.\p{L}{2,}",
     "ip": r"(?=[0-9])(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\p{N})",
     "secret": r"(?=[0-9A-Fa-f]{32})(?<![\p{L}\p{N}])(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![\p{L}\p{N}])",
     "card": r"(?=[0-9]{4})(?<![\p{L}\p{N}.+-])(?:\d{4}[ -]){3}\d{4}(?![\p{L}\p{N}])|(?=[0-9]{15})(?<![\p{L}\p{N}.+-])\d{15,16}(?![\p{L}\p{N}])",
@@ -30,6 +30,8 @@ PATTERNS = {
     "name": r"(?=[HMFSг])(?<![\p{L}\p{N}])(?:Mr|Mrs|Ms|Miss|Mme|Mlle|Monsieur|Madame|Herr|Frau|Señor|Señora|Sr|Sra|господин|госпожа)"
             r"\.? \p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?",
 }
+# Draws of a surrogate before a type counts as having no free values left.
+MOST_ATTEMPTS = 12
 # Every text with an entity holds one of these, and they are quickly ruled out.
 SIGNS = [r"[0-9@]", r"(?=[HMSFг])(?:[HMS]rs?|M[sm]e?|Miss|Mlle|Monsieur|Madame|Herr|Frau|Señora?|Sra|господин|госпожа)\.? \p{Lu}"]
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -136,8 +138,19 @@ def in_notation(kind: Column, text: Column, form: Column) -> Column:
             .when(kind.isin("email", "secret") & (text == F.upper(text)), F.upper(form)).otherwise(form))
 
 
-def assign(forms: DataFrame, key: str) -> DataFrame:
-    """Give every ``kind, form, female`` row a surrogate that no other row and no original has."""
+def exchange(open_: DataFrame, key: str) -> DataFrame:
+    """Let forms of equal kind and length trade places: each takes the original of the next in a keyed order."""
+    order = Window.partitionBy("kind", F.length("form")).orderBy(F.sha2(F.concat(F.lit(key), F.col("form")), 256))
+    first = F.first("form").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return open_.withColumn("drawn", F.coalesce(F.lead("form").over(order), first))
+
+
+def assign(forms: DataFrame, key: str, most_attempts: int = MOST_ATTEMPTS) -> DataFrame:
+    """Give every ``kind, form, female`` row a surrogate that no other row and no original has.
+
+    Short numbers can run out of free values.  Those still without one after
+    ``most_attempts`` draws exchange their originals, so that they stay different.
+    """
     taken = forms.select("kind", F.col("form").alias("drawn"), F.lit(True).alias("original"))
     open_, done, attempt = forms, [], 0
     while True:
@@ -151,6 +164,9 @@ def assign(forms: DataFrame, key: str) -> DataFrame:
             return reduce(DataFrame.union, [x.select("kind", "form", "drawn") for x in done])
         taken = taken.union(done[-1].select("kind", "drawn", F.lit(True)))
         attempt += 1
+        if attempt == most_attempts:
+            done.append(exchange(open_, key))
+            return reduce(DataFrame.union, [x.select("kind", "form", "drawn") for x in done])
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:

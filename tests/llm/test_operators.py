@@ -396,3 +396,18 @@ def test_a_document_given_twice_keeps_its_first_passage(spark):
     rows = [(1, passage + " one"), (1, passage + " one"), (2, "two " + passage)]
     found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r["doc_id"], passage in bytes(r["kept"]).decode()) for r in found) == [(1, True), (1, True), (2, False)]
+
+
+def test_very_long_addresses(spark):
+    # Made up for the test: an address of very many labels, and one that ends a sentence.
+    rows = [(1, "a@" + "x." * 20_000), (2, "a@" + "x." * 20_000 + "org"), (3, "Write to ann@mail.example.org.")]
+    found = by_id(surrogates.replace_entities(spark.createDataFrame(rows, "doc_id bigint, text string"), "key"))
+    assert [found[i]["n_replaced"] for i in (1, 2, 3)] == [0, 1, 1]
+    assert found[3]["text"].startswith("Write to ") and found[3]["text"].endswith(".net.") and "ann@" not in found[3]["text"]
+
+
+def test_short_numbers_never_run_out(spark):
+    # All numbers of two digits are taken, so none is free.
+    forms = spark.range(100).select(F.lit("phone").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("form"), F.lit(False).alias("female"))
+    found = surrogates.assign(forms, "key", most_attempts=2).collect()
+    assert len({r["drawn"] for r in found}) == 100 and all(r["drawn"] != r["form"] and len(r["drawn"]) == 2 for r in found)
