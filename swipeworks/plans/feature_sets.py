@@ -196,3 +196,90 @@ def fraud_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 44 fraud features of the held-out rows, fitted on training rows."""
     fitted = FraudFeatures().fit(train_rows(spark, data_dir))
     return fitted.transform(test_rows(spark, data_dir), extra=()).select("trans_num", *FRAUD_FEATURES)
+
+
+SQL_TS = ("CASE WHEN regexp_full_match(trim(trans_date_trans_time), '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+          "THEN try_strptime(trim(trans_date_trans_time), '%Y-%m-%d %H:%M:%S') END")
+SQL_DOB = "CASE WHEN regexp_full_match(dob, '\\d{4}-\\d{2}-\\d{2}') THEN try_cast(dob AS DATE) END"
+SQL_ROWS = f"""
+train AS (SELECT DISTINCT * REPLACE (CAST(city_pop AS DOUBLE) AS city_pop), {SQL_TS} AS ts, {SQL_DOB} AS born FROM card_txn_train),
+test AS (SELECT DISTINCT * REPLACE (CAST(city_pop AS DOUBLE) AS city_pop), {SQL_TS} AS ts, {SQL_DOB} AS born FROM card_txn_test)"""
+
+
+def _codes_sql(column: str) -> str:
+    return (f"(SELECT {column}, CAST(row_number() OVER (ORDER BY {column}) - 1 AS INT) AS code "
+            f"FROM (SELECT DISTINCT {column} FROM train WHERE {column} IS NOT NULL))")
+
+
+# DuckDB statements giving the expected feature tables.
+AMOUNT_FEATURES_SQL = f"""
+WITH {SQL_ROWS},
+fill AS (SELECT avg(lat) AS lat, avg(long) AS long, avg(merch_lat) AS merch_lat, avg(merch_long) AS merch_long,
+                avg(city_pop) AS city_pop, avg(amt) AS amt, stddev_samp(amt) AS sd, coalesce(median(epoch(ts)), 0) AS unix_time
+         FROM train),
+filled AS (
+  SELECT t.* REPLACE (coalesce(t.lat, f.lat) AS lat, coalesce(t.long, f.long) AS long, coalesce(t.merch_lat, f.merch_lat) AS merch_lat,
+                      coalesce(t.merch_long, f.merch_long) AS merch_long, coalesce(t.city_pop, f.city_pop) AS city_pop,
+                      coalesce(epoch(t.ts), f.unix_time) AS unix_time),
+         f.amt AS all_mean, f.sd AS all_sd, greatest(epoch(t.ts) - epoch(CAST(t.born AS TIMESTAMP)), 0) / (365.25 * 86400) AS age_or_zero
+  FROM test t CROSS JOIN fill f),
+aged AS (
+  SELECT *, CASE WHEN ts IS NOT NULL AND born IS NOT NULL THEN age_or_zero END AS age,
+         sqrt(pow(lat - merch_lat, 2) + pow(long - merch_long, 2)) AS distance FROM filled),
+travel AS (SELECT month(ts) AS m, avg(amt) AS v FROM train WHERE category = 'travel' AND ts IS NOT NULL GROUP BY 1),
+kinds AS (SELECT category, avg(amt) AS m, nullif(stddev_samp(amt), 0) AS sd, count(*) AS n FROM train GROUP BY 1),
+shops AS (SELECT merchant, count(*) AS n FROM train GROUP BY 1),
+cards AS (SELECT cc_num, avg(amt) AS m FROM train GROUP BY 1)
+SELECT a.trans_num, hour(ts) AS trans_hour, month(ts) AS trans_month, year(ts) AS trans_year,
+       CASE WHEN month(ts) % 3 = 0 THEN 1 ELSE 0 END AS is_quarter, travel.v AS travel_month_mean, a.unix_time,
+       lat, long, merch_lat, merch_long, city_pop, age,
+       CASE WHEN age < 18 OR age >= 100 OR age IS NULL THEN -1 WHEN age < 25 THEN 0 WHEN age < 35 THEN 1
+            WHEN age < 50 THEN 2 WHEN age < 65 THEN 3 ELSE 4 END AS age_bin,
+       CASE WHEN distance < 1 THEN 0 WHEN distance < 10 THEN 1 WHEN distance < 50 THEN 2 WHEN distance < 200 THEN 3
+            WHEN distance < 1000 THEN 4 WHEN distance < 5000 THEN 5 WHEN distance IS NULL THEN -1 ELSE 6 END AS distance_bin,
+       distance / (age + 1) AS dist_age_ratio,
+       c.code AS category_code, j.code AS job_code, m.code AS merchant_code, s.code AS state_code,
+       CASE gender WHEN 'F' THEN 0.0 WHEN 'M' THEN 1.0 END AS gender_num,
+       coalesce(kinds.m, all_mean) AS category_mean_amt, coalesce(kinds.sd, all_sd) AS category_std_amt,
+       CAST(coalesce(shops.n, 0) AS DOUBLE) * coalesce(kinds.n, 0) AS merchant_cat_scale, coalesce(cards.m, all_mean) AS cust_mean_amt
+FROM aged a LEFT JOIN travel ON month(ts) = travel.m LEFT JOIN kinds ON a.category = kinds.category
+LEFT JOIN shops ON a.merchant IS NOT DISTINCT FROM shops.merchant LEFT JOIN cards ON a.cc_num = cards.cc_num
+LEFT JOIN {_codes_sql("category")} c ON a.category = c.category LEFT JOIN {_codes_sql("job")} j ON a.job = j.job
+LEFT JOIN {_codes_sql("merchant")} m ON a.merchant = m.merchant LEFT JOIN {_codes_sql("state")} s ON a.state = s.state
+"""
+
+SQL_DAYPART = ("CASE WHEN hour(ts) IN (22, 23, 0, 1, 2, 3) THEN 0 WHEN hour(ts) BETWEEN 4 AND 9 THEN 1 "
+               "WHEN hour(ts) BETWEEN 10 AND 17 THEN 2 ELSE 3 END")
+FRAUD_FEATURES_SQL = f"""
+WITH {SQL_ROWS},
+centre AS (SELECT median(amt) AS med, avg(amt) AS m, coalesce(nullif(stddev_samp(amt), 0), 1) AS sd, count(*) AS n,
+                  coalesce(nullif(median(date_diff('day', born, CAST(ts AS DATE)) / 365.25), 0), 40) AS age FROM train),
+spread AS (SELECT coalesce(nullif(median(abs(amt - med)), 0), 1) AS mad FROM train CROSS JOIN centre),
+kinds AS (SELECT category, avg(amt) AS m, nullif(stddev_samp(amt), 0) AS sd, median(amt) AS med FROM train GROUP BY 1),
+parts AS (SELECT category, {SQL_DAYPART} AS part, avg(amt) AS m, median(amt) AS med FROM train GROUP BY 1, 2),
+towns AS (SELECT city, count(*) AS n FROM train GROUP BY 1),
+shops AS (SELECT merchant, avg(amt) AS m FROM train GROUP BY 1),
+jobs AS (SELECT job, avg(amt) AS m FROM train GROUP BY 1),
+t AS (SELECT *, hour(ts) AS h, {SQL_DAYPART} AS part, coalesce(hour(ts) IN (22, 23, 0, 1, 2, 3), false) AS night,
+             coalesce(isodow(ts) >= 6, false) AS weekend FROM test),
+z AS (SELECT t.*, (t.amt - g.m) / g.sd AS amt_z, 0.6745 * (t.amt - g.med) / spread.mad AS amt_z_robust, (t.amt - k.m) / k.sd AS amt_z_cat,
+             t.amt / nullif(k.m, 0) AS amt_vs_cat_mean, t.amt / nullif(k.med, 0) AS amt_vs_cat_median, g.age AS usual_age, g.n AS all_rows
+      FROM t CROSS JOIN centre g CROSS JOIN spread LEFT JOIN kinds k ON t.category = k.category)
+SELECT z.trans_num, CAST(coalesce(abs(amt_z_cat) > 3, false) AS INT) AS amt_outlier_cat, CAST(abs(amt_z) > 3 AS INT) AS amt_outlier,
+       CAST(abs(amt_z_robust) > 3.5 AS INT) AS amt_outlier_robust, CAST(night AS INT) AS is_fraud_time,
+       CAST(coalesce(h >= 22, false) AS INT) AS is_peak_fraud_22_23, CAST(night AND NOT weekend AS INT) AS weekday_9pm_6am,
+       CAST(night AND weekend AS INT) AS weekend_9pm_6am, CAST(coalesce(h BETWEEN 7 AND 20, false) AS INT) AS is_daytime_7_20,
+       h AS trans_hour, cos(2 * pi() * h / 24) AS cos_hour, CAST(weekend AS INT) AS is_weekend, z.part AS hour_bin_code,
+       amt_z, amt_z_robust, amt, amt_vs_cat_mean, amt_vs_cat_median, amt_z_cat,
+       amt / nullif(parts.med, 0) AS "amt_vs_catHour_median", amt / nullif(parts.m, 0) AS "amt_vs_catHour_mean",
+       towns.n / all_rows AS city_freq, CAST(night AS INT) * amt_z AS is_fraud_time_amt_z,
+       amt_z_cat * CAST(coalesce(h >= 22, false) AS INT) AS amt_z_cat_peak, shops.m AS merchant_mean_amt, jobs.m AS job_mean_amt,
+       day(ts) AS trans_day, month(ts) AS trans_month, isodow(ts) - 1 AS trans_dayofweek, sin(2 * pi() * h / 24) AS hour_sin,
+       sin(2 * pi() * month(ts) / 12) AS month_sin, cos(2 * pi() * month(ts) / 12) AS month_cos, unix_time,
+       lat, long, merch_lat, merch_long, lat - merch_lat AS lat_diff, long - merch_long AS long_diff,
+       sqrt(pow(lat - merch_lat, 2) + pow(long - merch_long, 2)) AS distance_approx, city_pop, ln(1 + city_pop) AS city_pop_log,
+       CASE gender WHEN 'F' THEN 0.0 WHEN 'M' THEN 1.0 ELSE 0.5 END AS gender_num,
+       coalesce(date_diff('day', born, CAST(ts AS DATE)) / 365.25, usual_age) AS age, cc_num
+FROM z LEFT JOIN parts ON z.category = parts.category AND z.part = parts.part LEFT JOIN towns ON z.city IS NOT DISTINCT FROM towns.city
+LEFT JOIN shops ON z.merchant = shops.merchant LEFT JOIN jobs ON z.job = jobs.job
+"""

@@ -37,9 +37,6 @@ AMOUNT_TREES = dict(maxIter=30, maxDepth=5, stepSize=0.1, subsamplingRate=0.85,
                     minInstancesPerNode=20, maxBins=64, seed=42)
 FRAUD_TREES = dict(maxIter=30, maxDepth=5, stepSize=0.1, subsamplingRate=0.85,
                    minInstancesPerNode=20, maxBins=64, seed=42)
-# As many and as large trees as a thorough offline run grows; hours on large tables.
-FULL_AMOUNT_TREES = dict(maxIter=250, maxDepth=12, stepSize=0.0125, featureSubsetStrategy="0.85")
-FULL_FRAUD_TREES = dict(maxIter=600, maxDepth=12, stepSize=0.03, featureSubsetStrategy="0.85")
 FOREST_TREES = dict(numTrees=40, maxDepth=10, subsamplingRate=0.8, maxBins=64, seed=42)
 
 # Feature tables keep NULLs; trees get a value below every real one.

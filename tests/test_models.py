@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from swipeworks.operators.boosting import Setting
 from swipeworks.operators.metrics import macro_f1
-from swipeworks.plans import jobs, tuning
+from swipeworks.plans import full_size, jobs, tuning
 from swipeworks.plans import common
 from swipeworks.plans.models import AmountModel, FraudModel, NotTrainedError
 from swipeworks.sources.transactions import MissingColumnsError, read_table
@@ -101,3 +102,22 @@ def test_backward_elimination_laws(spark, data_root):
     assert [(r["step"], r["n_features"]) for r in out] == [(0, 44), (1, 43), (2, 42), (3, 41)]
     dropped = [r["dropped"] for r in out]
     assert dropped[0] is None and len(set(dropped)) == 4 and all(0 <= r["macro_f1"] <= 1 for r in out)
+
+
+def test_full_size_job_judges_what_it_wrote(spark, sf001, tmp_path):
+    sizes = {"regression": Setting(30, 6, 0.1, most_leaves=20, column_share=0.85),
+             "classification": Setting(20, 6, 0.1, "logistic", most_leaves=20, row_share=0.85)}
+    found = {r["task"]: r for r in full_size.full_size_evaluation_job(spark, sf001, str(tmp_path), sizes).collect()}
+    assert {t: (r["trees"], r["metric"]) for t, r in found.items()} == {"regression": (30, "rmse"), "classification": (20, "macro_f1")}
+    test = common.test_rows(spark, sf001)
+    amounts = spark.read.option("header", True).csv(str(tmp_path / "amount_predictions")).withColumnRenamed("amt", "guess")
+    labels = spark.read.option("header", True).csv(str(tmp_path / "fraud_predictions")).withColumnRenamed("is_fraud", "label")
+    assert amounts.count() == labels.count() == test.count()
+    judged = test.join(amounts, "trans_num").join(labels, "trans_num").toPandas()
+    error = ((judged["amt"] - judged["guess"].astype(float)) ** 2).mean() ** 0.5
+    assert found["regression"]["score"] == pytest.approx(error) and error < found["regression"]["baseline"]
+    f1 = []
+    for label in set(judged["is_fraud"]) | set(judged["label"].astype(int)):
+        truth, guess = judged["is_fraud"] == label, judged["label"].astype(int) == label
+        f1.append(2 * (truth & guess).sum() / (truth.sum() + guess.sum()))
+    assert found["classification"]["score"] == pytest.approx(sum(f1) / len(f1))
