@@ -6,6 +6,12 @@ surrogate of its own type.  Surrogates that meet each other or a value found
 in the documents are drawn again, so different entities stay different and
 equal ones equal across all documents.  The surrogate then takes the notation
 of the text it replaces.
+
+A surname has one surrogate wherever it stands, so "Herr Hans Schmidt" and a
+later "Herr Schmidt" stay one person.  Given names are drawn within a surname.
+Their gender follows from the title, then from the given name, then from other
+mentions of the full name; without any of these the surrogate is a man's name.
+Names are found behind a title or by a common given name.
 """
 
 from __future__ import annotations
@@ -17,6 +23,26 @@ from pyspark.sql import functions as F
 
 from swipeworks.session import store
 
+# Titles and common given names that start a person's name, and the gender they tell.
+TITLES = {
+    "female": ["Mrs", "Ms", "Miss", "Mme", "Mlle", "Madame", "Frau", "Señora", "Sra", "госпожа"],
+    "male": ["Mr", "Monsieur", "Herr", "Señor", "Sr", "господин"],
+    "either": ["Dr", "Prof", "Professor"],
+}
+COMMON_NAMES = {
+    "female": """Alice Amanda Andrea Angela Anna Anne Barbara Camille Carla Carmen Catherine Charlotte Chloé Christine Claire Clara Deborah
+        Elena Elisabeth Elizabeth Emily Emma Eva Greta Hannah Helen Inés Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda
+        Lisa Lucía María Maria Marie Martha Mary Michelle Monika Nancy Nathalie Olivia Patricia Petra Pilar Rachel Rebecca Sabine Sandra
+        Sarah Sofía Sophie Susan Ursula Анна Вера Дарья Елена Ирина Мария Наталья Ольга Светлана Татьяна""".split(),
+    "male": """Alejandro Alexander Andreas Andrew Anthony Antonio Brian Carlos Charles Christian Christopher Daniel David Diego Edward
+        Fernando François Frank George Hans Henri Jacques James Javier Jean John Jorge Joseph José Juan Jürgen Karl Kevin Klaus Luis
+        Manuel Matthew Michael Michel Miguel Nicolas Pablo Patrick Paul Pedro Peter Philippe Pierre Richard Robert Stefan Stephen Steven
+        Thomas Uwe William Wolfgang Алексей Андрей Борис Дмитрий Иван Михаил Николай Павел Сергей""".split(),
+}
+TITLE = rf"(?:{'|'.join(t for of_gender in TITLES.values() for t in of_gender)})\.? "
+COMMON = rf"(?:{'|'.join(n for of_gender in COMMON_NAMES.values() for n in of_gender)})"
+CAPITAL_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)*+"
+
 # Java patterns by type, tried in this order at each place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?![.])[\p{L}\p{N}.-]*\.\p{L}{2,}",
@@ -27,17 +53,14 @@ PATTERNS = {
     "ssn": r"(?=[0-9]{3}-)(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "phone": r"(?=[+])(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\p{L}\p{N}])"
              r"|(?=[(0-9])(?<![\p{L}\p{N}+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\p{N}])",
-    "name": r"(?=[HMFSг])(?<![\p{L}\p{N}])(?:Mr|Mrs|Ms|Miss|Mme|Mlle|Monsieur|Madame|Herr|Frau|Señor|Señora|Sr|Sra|господин|госпожа)"
-            r"\.? \p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?",
+    "name": rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{N}}])(?:(?:{TITLE})++{CAPITAL_WORD}(?: {CAPITAL_WORD})?|{COMMON} {CAPITAL_WORD})",
 }
 # Draws of a surrogate before a type counts as having no free values left.
 MOST_ATTEMPTS = 12
 # Every text with an entity holds one of these, and they are quickly ruled out.
-SIGNS = [r"[0-9@]", r"(?=[HMSFг])(?:[HMS]rs?|M[sm]e?|Miss|Mlle|Monsieur|Madame|Herr|Frau|Señora?|Sra|господин|госпожа)\.? \p{Lu}"]
+SIGNS = [r"[0-9@]", rf"(?=[\p{{Lu}}г])(?:{TITLE}|{COMMON} )\p{{Lu}}"]
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
-# Titles that tell a woman's name.
-FEMALE = r"^(Mrs|Ms|Miss|Mme|Mlle|Madame|Frau|Señora|Sra|госпожа)\b"
 GIVEN = {
     ("latin", "female"): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nina", "Sofia"],
     ("latin", "male"): ["Adam", "Daniel", "Felix", "Jonas", "Leon", "Martin", "Oscar", "Simon"],
@@ -50,6 +73,10 @@ SYLLABLES = {
 }
 
 
+# Start of the kind that the given names of one surname share.
+FAMILY = "given name of "
+
+
 def entity_type(text: Column) -> Column:
     """The type of a detected entity."""
     kind = F.lit(None).cast("string")
@@ -68,7 +95,19 @@ def canonical(kind: Column, text: Column) -> Column:
             # A number with the country code 1 is the same without it.
             .when(kind == "phone", F.regexp_replace(digits(text), r"^1(?=\d{10}$)", ""))
             .when(kind == "iban", F.regexp_replace(text, " ", ""))
-            .when(kind == "name", F.regexp_replace(text, r"^\S+ ", "")).otherwise(text))
+            .when(kind == "name", F.regexp_extract(text, r"\S+$", 0)).otherwise(text))
+
+
+def given_name(kind: Column, text: Column) -> Column:
+    """The given name in a person's name, or null."""
+    return F.when(kind == "name", F.nullif(F.regexp_extract(text, rf"^(?:{TITLE})*+(\S+) ", 1), F.lit("")))
+
+
+def is_female(text: Column, given: Column) -> Column:
+    """What the title or else a common given name tells, or null."""
+    title = F.regexp_extract(text, r"^[^\s.]+", 0)
+    return (F.when(title.isin(TITLES["female"]), True).when(title.isin(TITLES["male"]), False)
+            .when(given.isin(COMMON_NAMES["female"]), True).when(given.isin(COMMON_NAMES["male"]), False))
 
 
 def number(seed: Column, at: int, below: int) -> Column:
@@ -103,9 +142,10 @@ def draw(kind: Column, form: Column, female: Column, key: str, attempt: int) ->
     """The surrogate of a canonical form, in canonical form."""
     seed = F.sha2(F.concat_ws("\x00", F.lit(key), kind, form, F.lit(str(attempt))), 256)
     size = F.length(form)
-    person = lambda script: F.concat(
-        F.when(form.contains(" "), F.concat(F.when(female, pick(GIVEN[script, "female"], seed, 1)).otherwise(
-            pick(GIVEN[script, "male"], seed, 1)), F.lit(" "))).otherwise(""), surname(script, seed, attempt))
+    cyrillic = form.rlike(r"\p{IsCyrillic}")
+    # Large families get double names.
+    given = lambda script, gender: F.concat_ws("-", *[pick(GIVEN[script, gender], seed, 1 + 4 * i) for i in range(attempt + 1)])
+    of_gender = lambda script: F.when(female, given(script, "female")).otherwise(given(script, "male"))
     # Numbers with 555 after the area code and addresses in 10.0.0.0/8 belong to nobody.
     phone = F.concat(F.substring(form, F.lit(1), F.greatest(size - 10, F.lit(0))),
                      F.when(size >= 10, F.concat((number(seed, 1, 800) + 200).cast("string"), F.lit("555"),
@@ -118,7 +158,8 @@ def draw(kind: Column, form: Column, female: Column, key: str, attempt: int) ->
             .when(kind == "card", with_check_digit(F.concat(F.substring(form, 1, 1), digit_string(seed, size - 2))))
             .when(kind == "iban", F.concat(F.substring(form, 1, 2), digit_string(seed, size - 2)))
             .when(kind == "phone", phone)
-            .when(kind == "name", F.when(form.rlike(r"\p{IsCyrillic}"), person("cyrillic")).otherwise(person("latin")))
+            .when(kind == "name", F.when(cyrillic, surname("cyrillic", seed, attempt)).otherwise(surname("latin", seed, attempt)))
+            .when(kind.startswith(FAMILY), F.when(cyrillic, of_gender("cyrillic")).otherwise(of_gender("latin")))
             .otherwise(digit_string(seed, size)))
 
 
@@ -134,7 +175,7 @@ def in_notation(kind: Column, text: Column, form: Column) -> Column:
             (a["next"] + F.when(x.rlike("[0-9]"), 1).otherwise(0)).alias("next")), lambda a: a["done"])
     return (F.when(kind.isin("card", "ssn", "phone"), spread)
             .when(kind == "iban", F.when(text.contains(" "), F.trim(F.regexp_replace(form, "(.{4})", "$1 "))).otherwise(form))
-            .when(kind == "name", F.concat(F.regexp_extract(text, r"^\S+ ", 0), form))
+            .when(kind == "name", F.concat(F.regexp_extract(text, rf"^(?:{TITLE})*+", 0), form))
             .when(kind.isin("email", "secret") & (text == F.upper(text)), F.upper(form)).otherwise(form))
 
 
@@ -151,22 +192,23 @@ def assign(forms: DataFrame, key: str, most_attempts: int = MOST_ATTEMPTS) -> Da
     Short numbers can run out of free values.  Those still without one after
     ``most_attempts`` draws exchange their originals, so that they stay different.
     """
-    taken = forms.select("kind", F.col("form").alias("drawn"), F.lit(True).alias("original"))
+    columns = ["kind", "form", "female", "drawn"]
+    taken = forms.select("kind", F.col("form").alias("drawn"), F.lit(True).alias("original")).distinct()
     open_, done, attempt = forms, [], 0
     while True:
         new = open_.withColumn("drawn", draw(F.col("kind"), F.col("form"), F.col("female"), key, attempt))
-        first = Window.partitionBy("kind", "drawn").orderBy("form")
+        first = Window.partitionBy("kind", "drawn").orderBy("form", "female")
         new = store(new.join(taken, ["kind", "drawn"], "left").withColumn(
             "free", F.col("original").isNull() & (F.row_number().over(first) == 1)).drop("original"), "surrogates")
         done.append(new.where("free").drop("free"))
         open_ = new.where("NOT free").drop("free", "drawn")
         if open_.isEmpty():
-            return reduce(DataFrame.union, [x.select("kind", "form", "drawn") for x in done])
+            return reduce(DataFrame.union, [x.select(columns) for x in done])
         taken = taken.union(done[-1].select("kind", "drawn", F.lit(True)))
         attempt += 1
         if attempt == most_attempts:
             done.append(exchange(open_, key))
-            return reduce(DataFrame.union, [x.select("kind", "form", "drawn") for x in done])
+            return reduce(DataFrame.union, [x.select(columns) for x in done])
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
@@ -185,11 +227,20 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     # Documents with the same entities share one list, and copies cost nothing more.
     lists = store(marked.groupBy("_found").agg(F.count("*").alias("n")).select("_found"), "entity-lists")
     entities = lists.select(F.explode("_found").alias("text")).distinct().withColumn("kind", entity_type(F.col("text")))
-    entities = store(entities.select("text", "kind", canonical(F.col("kind"), F.col("text")).alias("form"),
-                                     F.col("text").rlike(FEMALE).alias("female")), "entities")
-    forms = entities.groupBy("kind", "form").agg(F.max("female").alias("female"))
-    chosen = entities.join(assign(forms, key), ["kind", "form"]).select(
-        F.col("text").alias("entity"), in_notation(F.col("kind"), F.col("text"), F.col("drawn")).alias("new"))
+    given = given_name(F.col("kind"), F.col("text"))
+    entities = entities.select("text", "kind", canonical(F.col("kind"), F.col("text")).alias("form"), given.alias("given"),
+                               is_female(F.col("text"), given).alias("female"))
+    mentions = Window.partitionBy("kind", "form", "given")
+    entities = store(entities.withColumn("female", F.coalesce("female", F.max("female").over(mentions), F.lit(False)))
+                     .withColumn("family", F.when(F.col("given").isNotNull(), F.concat(F.lit(FAMILY), "form"))), "entities")
+    forms = entities.select("kind", "form", F.lit(False).alias("female")).distinct()
+    people = entities.where("given IS NOT NULL").select(F.col("family").alias("kind"), F.col("given").alias("form"), "female").distinct()
+    given_names = assign(people, key).select(
+        F.col("kind").alias("family"), F.col("form").alias("given"), "female", F.concat("drawn", F.lit(" ")).alias("new_given"))
+    chosen = (entities.join(assign(forms, key).drop("female"), ["kind", "form"])
+              .join(given_names, ["family", "given", "female"], "left")
+              .withColumn("drawn", F.concat(F.coalesce("new_given", F.lit("")), "drawn"))
+              .select(F.col("text").alias("entity"), in_notation(F.col("kind"), F.col("text"), F.col("drawn")).alias("new")))
     placed = lists.select("_found", F.posexplode("_found").alias("place", "entity")).join(chosen, "entity")
     news = placed.groupBy("_found").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("_new"))
     between = F.split(text, ANY, -1)

@@ -411,3 +411,23 @@ def test_short_numbers_never_run_out(spark):
     forms = spark.range(100).select(F.lit("phone").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("form"), F.lit(False).alias("female"))
     found = surrogates.assign(forms, "key", most_attempts=2).collect()
     assert len({r["drawn"] for r in found}) == 100 and all(r["drawn"] != r["form"] and len(r["drawn"]) == 2 for r in found)
+
+
+def test_persons_stay_themselves(spark):
+    """The persons are made up for the test."""
+    rows = [(1, "Herr Hans Schmidt kam. Herr Schmidt ging, Frau Schmidt's Hund blieb."), (2, "Mr Kim Lee met Ms Kim Lee and Dr. Kim Lee."),
+            (3, "Prof. Dr. Anna Weber wrote to John Brown; Clara Weber did not."), (4, "Dr. Ada O'Neil, Ms Ada O'Neil"), (5, "The The Apache License"),
+            (6, "; ".join(f"Ms {chr(65 + i)}{chr(97 + i)}a Weber" for i in range(20))), (7, "Dr Ab" + "-Bb" * 20_000), (8, "госпожа Ольга Иванова")]
+    found = by_id(surrogates.replace_entities(spark.createDataFrame(rows, "doc_id int, text string"), "key"))
+    text = {i: r["text"] for i, r in found.items()}
+    women, men = ("|".join(surrogates.GIVEN["latin", g]) for g in ("female", "male"))
+    hans = re.fullmatch(rf"Herr (?:{men}) (\w+) kam\. Herr (\w+) ging, Frau (\w+)'s Hund blieb\.", text[1])
+    assert len(set(hans.groups())) == 1 and hans[1] != "Schmidt"
+    assert re.fullmatch(rf"Mr (?:{men}) (\w+) met Ms ({women}) \1 and Dr\. \2 \1\.", text[2])
+    weber = re.fullmatch(rf"Prof\. Dr\. ((?:{women})(?:-\w+)*) (\w+) wrote to (?:{men}) (\w+); ((?:{women})(?:-\w+)*) \2 did not\.", text[3])
+    assert weber and weber[2] != weber[3] and weber[1] != weber[4] and "Brown" not in text[3]
+    assert re.fullmatch(rf"Dr\. ({women}) (\w+), Ms \1 \2", text[4]) and text[5] == rows[4][1]
+    family = text[6].split("; ")
+    assert len(set(family)) == 20 and {x.split(" ")[2] for x in family} == {weber[2]}
+    assert found[7]["n_replaced"] == 1
+    assert re.fullmatch(f"госпожа (?:{'|'.join(surrogates.GIVEN['cyrillic', 'female'])}) [А-Яа-я]+", text[8]) and "Иванова" not in text[8]
