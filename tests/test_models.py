@@ -9,6 +9,7 @@ from swipeworks.operators.boosting import Setting
 from swipeworks.operators.metrics import macro_f1
 from swipeworks.plans import full_size, jobs, tuning
 from swipeworks.plans import common
+from swipeworks.plans.feature_sets import AMOUNT_FEATURES, FRAUD_FEATURES
 from swipeworks.plans.models import AmountModel, FraudModel, NotTrainedError
 from swipeworks.sources.transactions import MissingColumnsError, read_table
 
@@ -121,3 +122,35 @@ def test_full_size_job_judges_what_it_wrote(spark, sf001, tmp_path):
         truth, guess = judged["is_fraud"] == label, judged["label"].astype(int) == label
         f1.append(2 * (truth & guess).sum() / (truth.sum() + guess.sum()))
     assert found["classification"]["score"] == pytest.approx(sum(f1) / len(f1))
+
+
+def constant_rmse(spark, data_dir):
+    """The error when every held-out row gets the mean training amount."""
+    mean = common.train_rows(spark, data_dir).agg(F.avg("amt")).first()[0]
+    return common.test_rows(spark, data_dir).agg(F.sqrt(F.avg((F.col("amt") - F.lit(mean)) ** 2))).first()[0]
+
+
+def test_every_family_is_compared(spark, sf001):
+    found = {(r["task"], r["family"]): r for r in tuning.compare_models(spark, sf001).collect()}
+    assert set(found) == {(t, f) for t in ("regression", "classification") for f in tuning.FAMILIES}
+    for (task, _), r in found.items():
+        assert r["train_seconds"] > 0 and r["metric"] == ("rmse" if task == "regression" else "macro_f1")
+        assert r["score"] >= 0 if task == "regression" else 0 <= r["score"] <= 1
+    assert found["regression", "boosted_trees"]["score"] < constant_rmse(spark, sf001)
+
+
+def test_log_target_gives_repaired_amounts(spark, sf001):
+    test = common.test_rows(spark, sf001).select("trans_num", F.col("amt").alias("actual"))
+    found = jobs.log_target_regression(spark, sf001).join(test, "trans_num", "full").toPandas()
+    assert len(found) == test.count() and found["amt"].min() >= 1 and found["actual"].notna().all()
+    assert ((found["amt"] - found["actual"]) ** 2).mean() ** 0.5 < constant_rmse(spark, sf001)
+
+
+def test_importances_cover_every_feature(spark, data_root):
+    found = jobs.feature_importance(spark, os.path.join(data_root, "sf0.001")).toPandas()
+    for task, features in (("regression", AMOUNT_FEATURES), ("classification", FRAUD_FEATURES)):
+        own = found[found["task"] == task].sort_values("rank")
+        assert sorted(own["feature"]) == sorted(features) and own["rank"].tolist() == list(range(1, len(features) + 1))
+        assert own["importance"].min() >= 0 and own["importance"].sum() == pytest.approx(1)
+        order = list(zip(-own["importance"], own["feature"]))
+        assert order == sorted(order)
