@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,6 +144,28 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.try_divide("tp", "positives").alias("recall"), M.macro_f1_of_counts().alias("macro_f1"))
 
 
+def calibrated(counts: DataFrame) -> DataFrame:
+    """Add ``probability`` to ``model_name, fraud_score, n, frauds``: the closest one that never falls as the score rises.
+
+    Rows must be distinct in ``model_name`` and ``fraud_score``.  Each model
+    takes one fit, which pools neighbouring scores in value ranges first.
+    """
+    regression = IsotonicRegression(featuresCol="fraud_score", labelCol="share", weightCol="weight", predictionCol="probability")
+    shares = counts.withColumns({"share": F.col("frauds") / F.col("n"), "weight": F.col("n").cast("double")})
+    found = []
+    for row in counts.select("model_name").distinct().orderBy("model_name").collect():
+        own = shares.where(F.col("model_name") == row["model_name"])
+        found.append(regression.fit(own).transform(own))
+    table = reduce(DataFrame.union, found) if found else shares.withColumn("probability", F.col("share"))
+    return table.select("model_name", "fraud_score", "n", "frauds", "probability")
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud probability that each stored classifier's score stands for, so that models can be compared."""
+    return calibrated(materialize(matched(spark, data_dir, "fraud_score").groupBy("model_name", "fraud_score").agg(
+        F.count("*").alias("n"), F.count_if(F.col("is_fraud") == 1).alias("frauds"))))
+
+
 DISTINCT_TEST = "(SELECT DISTINCT * FROM card_txn_test)"
 DISTINCT_SCORES = "(SELECT DISTINCT * FROM model_scores)"
 

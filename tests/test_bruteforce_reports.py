@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from swipeworks.plans import profiles
+from swipeworks.plans import evaluation, profiles
 
 
 def test_density_curve_matches_numpy(spark, sf001):
@@ -43,3 +43,35 @@ def test_column_summary_matches_pandas(spark, sf001, odd_dir, folder):
             assert float(row["example_value"]) == first, c
         elif first is not None:
             assert row["example_value"] == str(first), c
+
+
+def rising_means(n, frauds):
+    """Shares of neighbours, pooled until none falls."""
+    pools = []
+    for rows, hits in zip(n, frauds):
+        pools.append([rows, hits, 1])
+        while len(pools) > 1 and pools[-2][1] / pools[-2][0] >= pools[-1][1] / pools[-1][0]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
+    return np.concatenate([np.full(size, hits / rows) for rows, hits, size in pools])
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_calibration_matches_pooling(spark, sf001, odd_dir, folder):
+    data = sf001 if folder == "sf" else odd_dir
+    scores = pd.read_parquet(os.path.join(data, "model_scores.parquet")).drop_duplicates(["model_name", "trans_num"])
+    test = pd.read_parquet(os.path.join(data, "card_txn_test.parquet")).drop_duplicates("trans_num")
+    pairs = scores.dropna(subset="fraud_score").merge(test[["trans_num", "is_fraud"]], on="trans_num")
+    got = evaluation.score_calibration(spark, data).toPandas().sort_values(["model_name", "fraud_score"])
+    want = pairs.groupby(["model_name", "fraud_score"])["is_fraud"].agg(["size", "sum"]).reset_index()
+    assert got[["model_name", "fraud_score", "n", "frauds"]].to_numpy().tolist() == want.to_numpy().tolist()
+    for name, own in got.groupby("model_name"):
+        assert np.allclose(own["probability"], rising_means(own["n"], own["frauds"]), atol=1e-9), name
+
+
+def test_calibration_of_a_small_example(spark):
+    rows = [("m", 0.1, 1, 0), ("m", 0.2, 2, 1), ("m", 0.3, 1, 0), ("m", 0.9, 1, 1)]
+    counts = spark.createDataFrame(rows, "model_name string, fraud_score double, n bigint, frauds bigint")
+    found = {r["fraud_score"]: r["probability"] for r in evaluation.calibrated(counts).collect()}
+    assert found == pytest.approx({0.1: 0, 0.2: 1 / 3, 0.3: 1 / 3, 0.9: 1})
+    assert evaluation.calibrated(counts.where("false")).count() == 0
