@@ -9,6 +9,11 @@ keys: Spark deals them out and no task sees the whole set.
 
 Copies share a fingerprint and are searched once, so large groups of copies
 cost no more than one document.
+
+Links of dense groups take little room in a file and much in memory, and a
+visit list is many times the table it comes from.  Spark would judge both by
+their files and send them through its driver, so every join here sorts both
+sides where they are.
 """
 
 from __future__ import annotations
@@ -90,7 +95,7 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     visits = homes.select(F.col("a").alias("b"), "leaf", F.explode(F.array(*map(F.lit, steps))).alias("step")).select(
         "b", "step", (F.col("leaf") + F.col("step")).alias("leaf"))
     differ = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return (homes.join(visits, "leaf").where((differ <= max_bits) & ((F.col("step") != 0) | (F.col("a") < F.col("b"))))
+    return (homes.join(visits.hint("merge"), "leaf").where((differ <= max_bits) & ((F.col("step") != 0) | (F.col("a") < F.col("b"))))
             .select("a", "b"))
 
 
@@ -106,10 +111,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("v"), F.col("u")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.join(lowest.hint("merge"), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = store(large, "links")
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        small = large.join(lowest.hint("merge"), "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = store(small.union(lowest).distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
@@ -128,9 +133,10 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     prints = store(fingerprints(docs, words), "fingerprints")
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     parts = components(near_pairs(distinct, max_bits))
-    joined = distinct.join(parts, distinct["fingerprint"] == parts["node"]).select("fingerprint", "component", "first")
-    lowest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    linked = joined.join(lowest, "component").select("fingerprint", "component_id")
-    owner = store(distinct.join(linked, "fingerprint", "left").select(
+    joined = distinct.join(parts.hint("merge"), distinct["fingerprint"] == parts["node"]).select("fingerprint", "component", "first")
+    # A stored table lets Spark split the rows of one large component among tasks.
+    lowest = store(joined.groupBy("component").agg(F.min("first").alias("component_id")), "lowest-ids")
+    linked = joined.join(lowest.hint("merge"), "component").select("fingerprint", "component_id")
+    owner = store(distinct.join(linked.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first").alias("component_id")), "components")
-    return prints.join(owner, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(owner.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")

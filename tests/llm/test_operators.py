@@ -109,6 +109,21 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 10 for i in range(10, 61)}, 100: 100, 101: 100}
 
 
+def test_near_duplicates_pass_no_table_through_the_driver(spark, monkeypatch):
+    """Files of links are small for what they hold, so their size must not lead to a broadcast."""
+    plans, write = [], simhash.store
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+    monkeypatch.setattr(simhash, "store", noted)
+    docs = spark.createDataFrame([(i, f"one two three four five {i // 2}") for i in range(20)], "doc_id bigint, text string")
+    found = simhash.near_duplicates(docs)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert found.count() == 20 and any("Join" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_leaked_items_with_edits(spark, docs, empty):
     item = sentence(9, 40, 5000).split()
     edited = item[:7] + ["new"] + item[7:20] + item[21:30] + ["other"] + item[31:]
