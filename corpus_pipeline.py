@@ -28,7 +28,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     without one stay.
     """
     groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(
         docs.columns)
 
 
