@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from swipeworks.session import store
 # Distinct values per range bucket when ranking, and the most buckets used.
 DISTINCT_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 16384
+# Most ranges of values on each axis when counting pairs in the same order.
+MAX_RANGES = 500
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -158,34 +162,79 @@ def spearman(df: DataFrame, target: str, features: list[str], method: str = "spe
     return every.join(found, "feature", "left").select("feature", F.coalesce("n", F.lit(0)).alias("n"), "rho")
 
 
+def rising_pairs(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
+    """The weight of all pairs of rows of which one has both the smaller x and the smaller y.
+
+    Two different ranks of y agree in their leading bits down to one, where
+    the smaller has 0 and the larger 1.  Rows lie by leading bits and then by
+    x, so a running sum gives each row with a 1 the rows with a 0 and a smaller x.
+    """
+    x, y = (np.unique(v, return_inverse=True)[1] for v in (x, y))
+    order, total = np.argsort(x, kind="stable"), 0.0
+    for bit in reversed(range(int(y.max()).bit_length())):
+        x, y, weight = x[order], y[order], weight[order]
+        upper, head = (y >> bit & 1) == 1, y >> bit + 1
+        lower = np.where(upper, 0.0, weight)
+        before = np.cumsum(lower) - lower
+        first = np.append(True, head[1:] != head[:-1])
+        new = first | np.append(True, x[1:] != x[:-1])
+        smaller = np.maximum.accumulate(np.where(new, before, 0.0)) - np.maximum.accumulate(np.where(first, before, 0.0))
+        total += float(weight[upper] @ smaller[upper])
+        order = np.argsort(y >> bit, kind="stable")
+    return total
+
+
 def kendall_tau(joint: DataFrame) -> DataFrame:
     """(feature, n, rho): Kendall's tau-b from counts ``w`` of value pairs ``x, y`` by feature.
 
-    Pairs in the same order are counted as a merge sort would, all levels at
-    once.  Two different y ranks agree in their leading bits down to one bit,
-    where the smaller has 0 and the larger 1.  So for every bit, rows with
-    equal leading bits form a group, and each row with a 1 there counts the
-    rows with a 0 and a smaller x: a running sum in value ranges.  Pairs in
-    opposite order are what remains after all ties.
+    Both axes are cut at approximate quantiles, each of which is a range of
+    its own.  Pairs in the same order then lie in one range of x, in one range
+    of y but two of x, or in two of each.  The first two kinds are counted
+    within a range and the last on the counts of a bounded grid.  A frequent
+    value is such a quantile: its range holds no rising pair and is left out.
+    Pairs in opposite order are what remains after all ties.
     """
-    def ties(*columns: str) -> DataFrame:
-        same = joint.groupBy("feature", *columns).agg(F.sum("w").cast("double").alias("c"))
-        return same.groupBy("feature").agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("_".join(["tied", *columns])))
-
-    ranked = rank_offsets(materialize(joint.groupBy("feature", "y").agg(F.sum("w").alias("n"))), ["feature"], "y")
-    rows = joint.join(ranked.select("feature", "y", F.col("before").alias("rank")), ["feature", "y"])
-    largest = ranked.agg(F.max("before")).first()[0] or 0
-    bits = F.explode(F.array(*[F.lit(b) for b in range(max(1, int(largest).bit_length()))])).alias("bit")
-    rows = rows.select("feature", "x", "rank", "w", bits).select(
-        "feature", "bit", F.expr("shiftright(rank, bit + 1)").alias("head"), "x", "w", F.expr("shiftright(rank, bit) & 1 = 1").alias("upper"))
-    cells = materialize(rows.groupBy("feature", "bit", "head", "x").agg(
-        F.coalesce(F.sum(F.when(~F.col("upper"), F.col("w"))), F.lit(0)).alias("n"),
-        F.coalesce(F.sum(F.when(F.col("upper"), F.col("w"))), F.lit(0)).alias("larger")))
-    rising = rank_offsets(cells, ["feature", "bit", "head"], "x").groupBy("feature").agg(
-        F.sum(F.col("larger").cast("double") * F.col("before")).alias("rising"))
-    found = joint.groupBy("feature").agg(F.sum("w").alias("n")).join(rising, "feature")
-    for columns in (("x",), ("y",), ("x", "y")):
-        found = found.join(ties(*columns), "feature")
+    def ties(column: str) -> DataFrame:
+        same = joint.groupBy("feature", column).agg(F.sum("w").cast("double").alias("c"))
+        return same.groupBy("feature").agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).alias(f"tied_{column}"))
+
+    largest = joint.groupBy("feature").count().agg(F.max("count")).first()[0] or 0
+    ranges = max(2, min(MAX_RANGES, -(-largest // max(1, DISTINCT_PER_BUCKET // 4))))
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = {r["feature"]: [np.unique(r[c]) for c in ("x", "y")] for r in joint.groupBy("feature").agg(
+        *[F.percentile_approx(c, shares, 10 * ranges).alias(c) for c in ("x", "y")]).collect()}
+
+    def place(batches):
+        """Add each value's range: even between two cuts, odd on a cut."""
+        for batch in batches:
+            names, found = batch.column("feature").dictionary_encode(), np.zeros((2, batch.num_rows), np.int64)
+            codes = names.indices.to_numpy()
+            for code, name in enumerate(names.dictionary.to_pylist()):
+                rows = np.flatnonzero(codes == code)
+                for own, side, column in zip(found, cuts[name], ("x", "y")):
+                    values = batch.column(column).to_numpy()[rows]
+                    at = np.searchsorted(side, values)
+                    own[rows] = 2 * at + (side[np.minimum(at, len(side) - 1)] == values)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], names=[*batch.schema.names, "in_x", "in_y"])
+
+    def count(table: pa.Table) -> pa.Table:
+        found = rising_pairs(*[table.column(c).to_numpy() for c in ("x", "y", "w")])
+        return pa.table({"feature": table.column("feature")[:1], "rising": [found]})
+
+    placed = joint.select("feature", "x", "y", F.col("w").cast("double").alias("w")).mapInArrow(
+        place, "feature string, x double, y double, w double, in_x bigint, in_y bigint")
+    wide = lambda c: F.col(c).cast("double")
+    # One pass deals every row to its range of x and its range of y.
+    within = placed.select("feature", "w", F.explode(F.array(
+        F.struct(F.lit("x").alias("kind"), F.col("in_x").alias("own"), F.col("x"), F.col("y")),
+        F.struct(F.lit("y").alias("kind"), F.col("in_y").alias("own"), wide("in_x").alias("x"), F.col("y")))).alias("p"))
+    within = within.where("p.own % 2 = 0").select("feature", "p.kind", "p.own", "p.x", "p.y", "w")
+    grid = placed.groupBy("feature", "in_x", "in_y").agg(F.sum("w").alias("w")).select(
+        "feature", F.lit("grid").alias("kind"), F.lit(0).cast("bigint").alias("own"), wide("in_x").alias("x"), wide("in_y").alias("y"), "w")
+    rising = within.union(grid).groupBy("feature", "kind", "own").applyInArrow(count, "feature string, rising double")
+    found = joint.groupBy("feature").agg(F.sum("w").alias("n"), F.sum(wide("w") * (wide("w") - 1) / 2).alias("tied_x_y"))
+    for more in (rising.groupBy("feature").agg(F.sum("rising").alias("rising")), ties("x"), ties("y")):
+        found = found.join(more, "feature")
     pairs = F.col("n").cast("double") * (F.col("n") - 1) / 2
     by_x, by_y = pairs - F.col("tied_x"), pairs - F.col("tied_y")
     falling = by_x - F.col("tied_y") + F.col("tied_x_y") - F.col("rising")

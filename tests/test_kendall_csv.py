@@ -29,6 +29,15 @@ def test_kendall_matches_all_pairs(spark, monkeypatch, bucket):
     assert ranks.spearman(small, "t", ["x"], "kendall").first()["rho"] == pytest.approx(5 / np.sqrt(30))
 
 
+def test_rising_pairs_match_all_pairs():
+    random = np.random.default_rng(2)
+    for rows, values in ((1, 5), (60, 1), (200, 9), (300, 10 ** 6)):
+        x, y = random.integers(0, values, (2, rows)).astype(float)
+        weight = random.integers(1, 5, rows).astype(float)
+        both = (x[:, None] < x) & (y[:, None] < y)
+        assert ranks.rising_pairs(x, y, weight) == weight @ both @ weight
+
+
 def test_unknown_method_is_refused(spark):
     with pytest.raises(ValueError):
         ranks.spearman(spark.createDataFrame([(1.0, 1.0)], "t double, x double"), "t", ["x"], "kendal")
