@@ -70,3 +70,28 @@ def test_without_rows_or_differences(spark):
     for data, margin in ((rows.where("false"), 0.0), (flat, 2.0)):
         model = boosting.train_boosted([TrainingSet(data, "y", FEATURES, [Setting(2, 3, 0.1)])])[0][0]
         assert {round(r["margins"][0], 9) for r in boosting.predict_boosted(rows, [model], ["y"]).collect()} == {margin}
+
+
+def test_weights_count_as_copies(spark):
+    rows = table(spark, label="logistic").selectExpr("*", "CAST(1 + 2 * y AS DOUBLE) AS w")
+    copied = rows.selectExpr("y", *FEATURES, "explode(sequence(1, CAST(w AS INT))) AS copy").coalesce(1)
+    size = Setting(1, 1, 0.5, "logistic", least_rows=1, curvature=0.125, first_rate=0.5)
+    weighted, whole = (boosting.train_boosted([TrainingSet(data, "y", FEATURES, [size], 64, weight)])[0][0]
+                       for data, weight in ((rows, "w"), (copied, None)))
+    data = rows.toPandas()
+    for model in (weighted, whole):
+        tree = model.trees[0]
+        left = data[FEATURES[tree.feature[0]]] <= model.edges[tree.feature[0]][tree.cut[0]]
+        for side, value in zip((left, ~left), tree.value[1:]):
+            slope = ((data.y - 0.5) * data.w)[side].sum() / (data.w[side].sum() * 0.125 + 1)
+            assert value == pytest.approx(0.5 * slope)
+
+
+def test_a_pass_sends_trees_and_not_the_module(spark, monkeypatch):
+    sent, dumps = [], boosting.cloudpickle.dumps
+    monkeypatch.setattr(boosting, "ALONE_ROWS", 100)
+    monkeypatch.setattr(boosting.cloudpickle, "dumps", lambda *a, **k: sent.append(dumps(*a, **k)) or sent[-1])
+    import pyspark.serializers
+    monkeypatch.setattr(pyspark.serializers.cloudpickle, "dumps", boosting.cloudpickle.dumps)
+    boosting.train_boosted([TrainingSet(table(spark), "y", FEATURES, [Setting(6, 3, 0.3)])])
+    assert len(sent) > 18 and sorted(map(len, sent))[len(sent) // 2] < 10_000
