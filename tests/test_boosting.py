@@ -18,12 +18,14 @@ def table(spark, rows=2000, seed=0, label="squared"):
     return spark.createDataFrame(pd.DataFrame(np.column_stack([y, x]), columns=["y", *FEATURES])).coalesce(1)
 
 
-def test_many_blocks_give_the_trees_of_one(spark, monkeypatch):
+@pytest.mark.parametrize("collected", [0, boosting.COLLECTED_BYTES])
+def test_many_blocks_give_the_trees_of_one(spark, monkeypatch, collected):
     settings = [Setting(6, 4, 0.3), Setting(3, 2, 0.5, column_share=0.7)]
     sets = [TrainingSet(table(spark), "y", FEATURES, settings),
             TrainingSet(table(spark, seed=1, label="logistic"), "y", FEATURES, [Setting(4, 3, 0.3, "logistic")])]
     whole = boosting.train_boosted(sets)
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(boosting, "COLLECTED_BYTES", collected)
     monkeypatch.setattr(boosting, "CHECKPOINT_EVERY", 2)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
     try:
@@ -95,3 +97,22 @@ def test_a_pass_sends_trees_and_not_the_module(spark, monkeypatch):
     monkeypatch.setattr(pyspark.serializers.cloudpickle, "dumps", boosting.cloudpickle.dumps)
     boosting.train_boosted([TrainingSet(table(spark), "y", FEATURES, [Setting(6, 3, 0.3)])])
     assert len(sent) > 18 and sorted(map(len, sent))[len(sent) // 2] < 10_000
+
+
+def test_only_the_smaller_child_is_counted(spark, monkeypatch):
+    counted, histograms = [], boosting.histograms
+
+    def watch(block, growing):
+        found = histograms(block, growing)
+        counted.append([sums[2, :, 0].sum() for _, sums in found])
+        return found
+    monkeypatch.setattr(boosting, "histograms", watch)
+    rows = table(spark).toPandas()
+    edges = [np.quantile(rows[name], np.arange(1, 32) / 32) for name in FEATURES]
+    bins = np.stack([np.searchsorted(own, rows[name]) for own, name in zip(edges, FEATURES)]).astype(np.uint8)
+    model = boosting.BoostedModel(Setting(1, 4, 1.0, ridge=0.0), FEATURES, edges, 0.0, gains=np.zeros(3))
+    tree = boosting.boost_in_place((0, bins, rows.y.to_numpy(), None, np.zeros((1, len(rows)))), (0, 0), model, 1).trees[0]
+    assert counted[0] == [2000] and len(counted) == 4 and all(n <= 1000 for n, in counted[1:])
+    leaf = tree.leaf_of(bins)
+    for own in np.unique(leaf):
+        assert tree.value[own] == pytest.approx(rows.y[leaf == own].mean())
