@@ -1,7 +1,8 @@
-"""Amount regression and fraud classification with Spark ML boosted trees.
+"""Amount regression and fraud classification with boosted trees.
 
-A model object owns its fitted feature statistics and its Spark ML
-pipeline, so scoring never refits anything on the rows it scores.  The
+A model object owns its fitted feature statistics and its learner, so
+scoring never refits anything on the rows it scores.  Boosted trees come
+from ``operators.boosting``, forests and linear models from Spark ML.  The
 assembled training vectors are persisted for the many passes tree
 learning makes, and released after fitting.
 """
@@ -12,13 +13,14 @@ import time
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipeworks.operators.boosting import Setting, TrainingSet, predict_boosted, train_boosted
 from swipeworks.operators.lookup import kept
 from swipeworks.operators.repair import REPAIR_KEYS, repair_predictions
 from swipeworks.session import checkpoint_root
@@ -30,9 +32,8 @@ from swipeworks.plans.feature_sets import (
     _prepared,
 )
 
-# Tree settings used by the shipped jobs.  MLlib grows trees level by
-# level, so depth replaces a leaf cap; its update rule differs from other
-# boosting libraries, so the step size is tuned for MLlib.
+# Tree settings used by the shipped jobs, under Spark ML's parameter names.
+# Trees grow level by level, so depth replaces a leaf cap.
 AMOUNT_TREES = dict(maxIter=30, maxDepth=5, stepSize=0.1, subsamplingRate=0.85,
                     minInstancesPerNode=20, maxBins=64, seed=42)
 FRAUD_TREES = dict(maxIter=30, maxDepth=5, stepSize=0.1, subsamplingRate=0.85,
@@ -52,22 +53,32 @@ def estimator(task: str, family: str, label: str, params: dict | None = None):
     """A Spark ML estimator for (task, family) reading ``features``."""
     p = dict(params or {})
     if task == "regression":
-        if family == "boosted_trees":
-            return GBTRegressor(featuresCol="features", labelCol=label, lossType="squared",
-                                **{**AMOUNT_TREES, **p})
         if family == "random_forest":
             return RandomForestRegressor(featuresCol="features", labelCol=label, **{**FOREST_TREES, **p})
         return LinearRegression(featuresCol="features", labelCol=label, regParam=p.get("regParam", 0.01),
                                 elasticNetParam=0.0, standardization=True)
-    if family == "boosted_trees":
-        return GBTClassifier(featuresCol="features", labelCol=label, lossType="logistic",
-                             **{**FRAUD_TREES, **p})
     if family == "random_forest":
         return RandomForestClassifier(featuresCol="features", labelCol=label, **{**FOREST_TREES, **p})
     return LogisticRegression(featuresCol="features", labelCol=label, regParam=p.get("regParam", 0.01),
                               elasticNetParam=0.0, standardization=True, maxIter=100)
 
 
+def boosted_setting(task: str, params: dict | None = None) -> tuple[Setting, dict]:
+    """Boosted trees with Spark ML's parameters and update rule, and what else training takes.
+
+    Leaves follow the mean slope of their rows, and the first tree, fitted to
+    the labels themselves, counts in full.
+    """
+    p = {**(AMOUNT_TREES if task == "regression" else FRAUD_TREES), **(params or {})}
+    loss, curvature = ("squared", 0.5) if task == "regression" else ("logistic", 0.125)
+    size = Setting(p.pop("maxIter"), p.pop("maxDepth"), p.pop("stepSize"), loss, row_share=p.pop("subsamplingRate"),
+                   least_rows=p.pop("minInstancesPerNode"), ridge=0.0, curvature=curvature, first_rate=0.5)
+    rest = {"bins": p.pop("maxBins"), "seed": p.pop("seed"), "weight": p.pop("weightCol", None)}
+    if p:
+        raise ValueError(f"unknown tree settings: {', '.join(sorted(p))}")
+    return size, rest
+
+
 def vectors(df: DataFrame, features: list[str], fill: float, keep: list[str]) -> DataFrame:
     """Feature columns as doubles with NULLs filled, plus the ``keep`` columns."""
     filled = [F.coalesce(F.col(c).cast("double"), F.lit(fill)).alias(c) for c in features]
@@ -146,8 +157,15 @@ class _TabularModel:
         return sized_for_training(data.where(F.col("__label").isNotNull()))
 
     def fit_learner(self, data: DataFrame) -> "_TabularModel":
-        """Fit only the Spark ML pipeline on prepared training vectors."""
+        """Fit only the learner on prepared training vectors."""
         self.train_rows = data.count()
+        if self.family == "boosted_trees":
+            size, rest = boosted_setting(self.task, self.params)
+            start = time.time()
+            found = train_boosted([TrainingSet(data, "__label", self.features, [size], rest["bins"], rest["weight"])], rest["seed"])
+            self.model = found[0][0]
+            self.train_seconds = time.time() - start
+            return self
         pipeline = Pipeline(stages=[
             VectorAssembler(inputCols=self.features, outputCol="features", handleInvalid="keep"),
             estimator(self.task, self.family, "__label", self.params)])
@@ -161,18 +179,28 @@ class _TabularModel:
             raise NotTrainedError(f"the {self.task} model has not been trained")
 
     def raw_scores(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """Model output columns for ``df`` with the ``keep`` columns."""
+        """The ``keep`` columns of ``df`` with ``prediction`` and, from classifiers, ``probability`` of fraud."""
         self._require()
-        table = self.fitted_features.transform(df, extra=tuple(keep))
-        return self.model.transform(vectors(table, self.features, self.fill, ["trans_num", *keep]))
+        keep = ["trans_num", *keep]
+        rows = vectors(self.fitted_features.transform(df, extra=tuple(keep)), self.features, self.fill, keep)
+        if self.family == "boosted_trees":
+            scored, margin = predict_boosted(rows, [self.model], keep), F.col("margins")[0]
+            if self.task == "regression":
+                return scored.select(*keep, margin.alias("prediction"))
+            return scored.select(*keep, (margin > 0).cast("double").alias("prediction"), (1 / (1 + F.exp(-margin))).alias("probability"))
+        scored = self.model.transform(rows)
+        chance = [vector_to_array("probability")[1].alias("probability")] if self.task == "classification" else []
+        return scored.select(*keep, "prediction", *chance)
 
     def estimator_model(self):
         self._require()
-        return self.model.stages[-1]
+        return self.model if self.family == "boosted_trees" else self.model.stages[-1]
 
     def importances(self) -> list[tuple[str, float]]:
         """Feature names with the model's normalised split-gain importances."""
         m = self.estimator_model()
+        if self.family == "boosted_trees":
+            return m.importances()
         imp = m.featureImportances.toArray() if hasattr(m, "featureImportances") else None
         if imp is None:
             return [(f, 0.0) for f in self.features]
@@ -220,6 +248,5 @@ class FraudModel(_TabularModel):
 
     def predict_proba(self, df: DataFrame) -> DataFrame:
         out = self.raw_scores(df, [])
-        p1 = vector_to_array("probability")[1]
-        return out.select("trans_num", p1.alias("fraud_score"),
+        return out.select("trans_num", F.col("probability").alias("fraud_score"),
                           F.col("prediction").cast("int").alias("is_fraud"))

@@ -154,3 +154,13 @@ def test_importances_cover_every_feature(spark, data_root):
         assert own["importance"].min() >= 0 and own["importance"].sum() == pytest.approx(1)
         order = list(zip(-own["importance"], own["feature"]))
         assert order == sorted(order)
+
+
+def test_small_training_sets_need_no_pass_for_each_level(spark):
+    rows = spark.range(3000).selectExpr("CAST(id % 10 < 3 AS DOUBLE) AS __label", "CAST(id % 10 AS DOUBLE) AS a", "CAST(id % 7 AS DOUBLE) AS b")
+    jobs_so_far = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
+    rows.count()
+    start = jobs_so_far()
+    model = FraudModel(features=["a", "b"]).fit_learner(rows)
+    assert 0 < jobs_so_far() - start < 30 and len(model.model.trees) == 30
+    assert max(model.model.importances(), key=lambda x: x[1])[0] == "a"
