@@ -38,6 +38,11 @@ HIDDEN = 32
 MASK_EVERY = 8
 ROUNDS = 2
 BATCH = 512
+# Words that are sorted by node together to be scored.
+SCORED = 1 << 18
+# Nodes that learn at once, and words that are scored at once, so that their numbers stay in the processor's cache.
+NODES_AT_ONCE = 32
+CACHED = 8192
 RATE = 0.05
 # Weights that are averaged as one row.
 PAGE = 1 << 16
@@ -72,9 +77,11 @@ class WordTree:
         self.bias[up[inner] - leaves, branch[inner]] = np.log(total[inner] / total[up[inner]])
         # (node, branch) of every word from its leaf upwards; -1 above the root.
         self.levels, at = [], np.arange(self.words)
+        # Small numbers are sorted faster.
+        small = np.min_scalar_type(-self.nodes - 1)
         while (up[at] >= 0).any():
             above = up[at]
-            self.levels.append((np.where(above >= 0, above - leaves, -1).astype(np.int32), branch[at]))
+            self.levels.append((np.where(above >= 0, above - leaves, -1).astype(small), branch[at]))
             at = np.where(above >= 0, above, at)
 
 
@@ -83,16 +90,19 @@ class WindowNetwork:
 
     def __init__(self, tree: WordTree, flat: np.ndarray | None = None):
         self.tree = tree
+        # The last line of a node's weights belongs to a constant, so it is the node's bias.
         self.shapes = {"words": (tree.words + 1, EMBEDDING), "sides": (2 * WINDOW * EMBEDDING, HIDDEN), "bias": (HIDDEN,),
-                       "members": (tree.nodes, HIDDEN, BRANCHES), "member_bias": (tree.nodes, BRANCHES)}
+                       "members": (tree.nodes, HIDDEN + 1, BRANCHES)}
         random = np.random.default_rng(0)
         at = 0
         for name, shape in self.shapes.items():
             size = int(np.prod(shape))
             if flat is not None:
                 value = flat[at:at + size].reshape(shape)
+            elif name == "members":
+                value = np.concatenate([random.normal(0, 0.1, (tree.nodes, HIDDEN, BRANCHES)), tree.bias[:, None]], axis=1)
             else:
-                value = tree.bias if name == "member_bias" else random.normal(0, 0.1, shape)
+                value = random.normal(0, 0.1, shape)
             setattr(self, name, np.array(value, np.float32))
             at += size
         self.seen: dict[str, np.ndarray] = {}
@@ -101,44 +111,64 @@ class WindowNetwork:
         return np.concatenate([getattr(self, name).ravel() for name in self.shapes])
 
     def hidden(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seen = self.words[context].reshape(len(context), -1)
-        return seen, np.tanh(seen @ self.sides + self.bias)
+        """What the network sees around each place, and what it makes of it, with a constant at the end."""
+        seen = self.words.take(context, axis=0).reshape(len(context), -1)
+        hidden = np.ones((len(context), HIDDEN + 1), np.float32)
+        hidden[:, :-1] = np.tanh(seen @ self.sides + self.bias)
+        return seen, hidden
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Log-probability of every target; targets are sorted by node for whole-matrix work."""
-        _, hidden = self.hidden(context)
+        hidden = np.concatenate([self.hidden(context[a:a + CACHED])[1] for a in range(0, max(len(target), 1), CACHED)])
         out = np.zeros(len(target))
         for nodes, branches in self.tree.levels:
-            node, branch = nodes[target], branches[target]
+            node = nodes.take(target)
             order = np.argsort(node, kind="stable")
-            order = order[np.searchsorted(node[order], 0):]
-            starts = np.flatnonzero(np.diff(node[order], prepend=-1))
-            for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
-                rows = order[a:b]
-                inner = log_softmax(hidden[rows] @ self.members[node[rows[0]]] + self.member_bias[node[rows[0]]])
-                out[rows] += inner[np.arange(len(rows)), branch[rows]]
+            for a in range(int((node < 0).sum()), len(order), CACHED):
+                rows = order[a:a + CACHED]
+                own = node.take(rows)
+                starts = np.flatnonzero(np.diff(own, prepend=-1))
+                # One column for each target, so that sums over branches add whole lines.
+                some, inner = hidden.take(rows, axis=0).T, np.empty((BRANCHES, len(rows)), np.float32)
+                for one, first, last in zip(own[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(rows)]):
+                    np.matmul(self.members[one].T, some[:, first:last], out=inner[:, first:last])
+                inner -= inner.max(axis=0)
+                chosen = inner[branches.take(target.take(rows)), np.arange(len(rows))]
+                out[rows] += chosen - np.log(np.exp(inner, out=inner).sum(axis=0))
         return out
 
     def learn(self, context: np.ndarray, target: np.ndarray) -> None:
         """One step of gradient descent on a batch."""
         seen, hidden = self.hidden(context)
-        node = np.concatenate([nodes[target] for nodes, _ in self.tree.levels])
-        branch = np.concatenate([branches[target] for _, branches in self.tree.levels])
-        order = np.argsort(node, kind="stable")
-        order = order[np.searchsorted(node[order], 0):]
-        node, branch, rows = node[order], branch[order], order % len(target)
+        node = np.concatenate([nodes.take(target) for nodes, _ in self.tree.levels])
+        places = np.flatnonzero(node >= 0)
+        # Most nodes are met by few words of a batch; those met equally often stand together and are worked on together.
+        met = np.bincount(node.take(places))
+        places = places[np.argsort(met[node[places]] * len(met) + node[places])]
+        node, rows = node[places], places % len(target)
+        branch = np.concatenate([branches.take(target) for _, branches in self.tree.levels])[places]
         starts = np.flatnonzero(np.diff(node, prepend=-1))
         used = node[starts]
-        inner, back = np.empty((len(node), BRANCHES), np.float32), np.zeros_like(hidden)
-        members = np.empty((len(used), HIDDEN, BRANCHES), np.float32)
-        for i, (a, b) in enumerate(zip(starts.tolist(), [*starts[1:].tolist(), len(node)])):
-            own, some = self.members[used[i]], hidden[rows[a:b]]
-            slope = np.exp(log_softmax(some @ own + self.member_bias[used[i]]))
-            slope[np.arange(b - a), branch[a:b]] -= 1
-            inner[a:b], members[i] = slope, some.T @ slope
-            # A word passes a node once, so no row comes twice.
-            back[rows[a:b]] += slope @ own.T
-        back *= 1 - hidden ** 2
+        sizes, groups = met[used], []
+        for first, last in zip(*(np.searchsorted(sizes, np.unique(sizes), side).tolist() for side in ("left", "right"))):
+            for a in range(first, last, NODES_AT_ONCE):
+                nodes, size = used[a:min(a + NODES_AT_ONCE, last)], int(sizes[first])
+                part = slice(int(starts[a]), int(starts[a]) + len(nodes) * size)
+                groups.append((nodes, part, (len(nodes), size, -1), self.members.take(nodes, axis=0)))
+        some, slope = hidden.take(rows, axis=0), np.empty((len(rows), BRANCHES), np.float32)
+        for _, part, shape, own in groups:
+            np.matmul(some[part].reshape(shape), own, out=slope[part].reshape(shape))
+        np.exp(slope - slope.max(axis=1, keepdims=True), out=slope)
+        slope /= slope.sum(axis=1, keepdims=True)
+        slope[np.arange(len(rows)), branch] -= 1
+        passed = np.empty_like(some)
+        for nodes, part, shape, own in groups:
+            across, each = some[part].reshape(shape).transpose(0, 2, 1), slope[part].reshape(shape)
+            np.matmul(each, own.transpose(0, 2, 1), out=passed[part].reshape(shape))
+            self.step("members", across * each if shape[1] == 1 else across @ each, nodes, own)
+        back = np.zeros((len(self.tree.levels) * len(target), HIDDEN + 1), np.float32)
+        back[places] = passed
+        back = (back.reshape(-1, len(target), HIDDEN + 1).sum(0) * (1 - hidden ** 2))[:, :-1]
         to_words = (back @ self.sides.T).reshape(-1, EMBEDDING)
         around = context.ravel()
         order = np.argsort(around, kind="stable")
@@ -146,33 +176,35 @@ class WindowNetwork:
         self.step("words", np.add.reduceat(to_words[order], firsts), around[order][firsts])
         self.step("sides", seen.T @ back)
         self.step("bias", back.sum(0))
-        self.step("members", members, used)
-        self.step("member_bias", np.add.reduceat(inner, starts), used)
 
-    def step(self, name: str, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
-        """Steps shrink with the slopes a weight has seen, so that frequent words don't overshoot."""
+    def step(self, name: str, slope: np.ndarray, rows: np.ndarray | None = None, own: np.ndarray | None = None) -> None:
+        """Steps shrink with the slopes a weight has seen, so that frequent words don't overshoot.
+
+        ``own`` holds the weights of ``rows`` if they have been read already.
+        """
         if name not in self.seen:
             self.seen[name] = np.ones(self.shapes[name], np.float32)
-        total = self.seen[name][rows] + slope * slope
-        self.seen[name][rows] = total
-        getattr(self, name)[rows] -= np.float32(RATE) * slope / np.sqrt(total)
-
-
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
-
-
-def contexts(words: np.ndarray, ends: np.ndarray, outside: int) -> np.ndarray:
-    """The words around each place, ``outside`` beyond the document's ends."""
-    lengths = np.diff(np.concatenate([[0], ends]))
-    start, stop, place = np.repeat(ends - lengths, lengths), np.repeat(ends, lengths), np.arange(len(words))
-    out = np.empty((len(words), 2 * WINDOW), np.int64)
-    for i, step in enumerate([s for s in range(-WINDOW, WINDOW + 1) if s]):
-        at = place + step
-        inside = (at >= start) & (at < stop)
-        out[:, i] = np.where(inside, words[np.where(inside, at, 0)], outside)
-    return out
+        weights, total = getattr(self, name), slope * slope
+        total += self.seen[name] if rows is None else self.seen[name].take(rows, axis=0)
+        self.seen[name][... if rows is None else rows] = total
+        slope *= np.float32(RATE)
+        slope /= np.sqrt(total, out=total)
+        if rows is None:
+            weights -= slope
+        else:
+            weights[rows] = (weights.take(rows, axis=0) if own is None else own) - slope
+
+
+def contexts(words: np.ndarray, ends: np.ndarray, outside: int, places: np.ndarray | None = None) -> np.ndarray:
+    """The words around each place, or around ``places`` alone; ``outside`` beyond the document's ends."""
+    # Between documents stand as many outside words as a window reaches.
+    lengths = np.diff(ends, prepend=0)
+    at = np.arange(len(words)) + np.repeat(WINDOW * np.arange(1, len(ends) + 1), lengths)
+    apart = np.full(len(words) + WINDOW * (len(ends) + 1), outside, np.int64)
+    apart[at] = words
+    if places is not None:
+        at = at[places]
+    return np.stack([apart.take(at + step) for step in range(-WINDOW, WINDOW + 1) if step], axis=1)
 
 
 def hashes_and_endings(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -243,9 +275,9 @@ def train(numbered: DataFrame, counts: np.ndarray, rounds: int = ROUNDS) -> Wind
             for piece in slices(batches, "numbers", 2 << 20):
                 words, ends = unpack(piece)
                 masked = np.random.default_rng(turn).permutation(np.arange(turn, len(words), MASK_EVERY))
-                around = contexts(words, ends, network.tree.words)
+                around, targets = contexts(words, ends, network.tree.words, masked), words[masked]
                 for a in range(0, len(masked), BATCH):
-                    network.learn(around[masked[a:a + BATCH]], words[masked[a:a + BATCH]])
+                    network.learn(around[a:a + BATCH], targets[a:a + BATCH])
                 seen += len(masked)
             if seen:
                 change = (network.flat() - before).astype("<f2")
@@ -287,7 +319,7 @@ def score_texts(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         for piece in slices(batches, "numbers", 2 << 20):
             words, ends = unpack(piece)
             around = contexts(words, ends, network.tree.words)
-            each = [network.log_probabilities(around[a:a + 131072], words[a:a + 131072]) for a in range(0, len(words), 131072)]
+            each = [network.log_probabilities(around[a:a + SCORED], words[a:a + SCORED]) for a in range(0, len(words), SCORED)]
             total = np.concatenate([[0.0], np.cumsum(np.concatenate([np.empty(0), *each]) + share[words])])
             sums = total[ends] - total[np.concatenate([[0], ends[:-1]])]
             yield pa.RecordBatch.from_arrays([piece.column("row"), piece.column("doc_id"), piece.column("n_words"), pa.array(sums)],
