@@ -139,6 +139,28 @@ def test_every_family_is_compared(spark, sf001):
     assert found["regression", "boosted_trees"]["score"] < constant_rmse(spark, sf001)
 
 
+def test_model_families_share_the_features_of_their_task(spark, monkeypatch):
+    """Statistics are fitted once for a task, not once for each family."""
+    prepared = []
+
+    def training_table(self, train):
+        prepared.append(self.task)
+        self.fitted_features = self.task
+        return train.select(*[F.lit(1.0).alias(c) for c in dict.fromkeys([*self.features, self.label])])
+
+    def fit_learner(self, data):
+        assert self.fitted_features == self.task and data.count() == 20
+        self.train_seconds = 0.5
+    for model in (AmountModel, FraudModel):
+        monkeypatch.setattr(model, "training_table", training_table)
+        monkeypatch.setattr(model, "fit_learner", fit_learner)
+    monkeypatch.setattr(tuning, "train_rows", lambda spark, data_dir: spark.range(20))
+    monkeypatch.setattr(tuning, "test_rows", lambda spark, data_dir: spark.range(5))
+    monkeypatch.setattr(tuning, "score", lambda model, test: ("any", 1.0))
+    assert tuning.compare_models(spark, "").count() == 6
+    assert sorted(prepared) == ["classification", "regression"]
+
+
 def test_log_target_gives_repaired_amounts(spark, sf001):
     test = common.test_rows(spark, sf001).select("trans_num", F.col("amt").alias("actual"))
     found = jobs.log_target_regression(spark, sf001).join(test, "trans_num", "full").toPandas()
